@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,15 +38,20 @@ def work_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Jobs that must write state or snapshots and are given no explicit output
-    folder write below it, never to a machine-local temporary folder.
+    folder write below it.  Only a local-mode session with no such setting
+    gets a fresh folder of its own on the one machine it runs on; on a
+    cluster the setting is required, never a machine-local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("no shared work folder: set spark.checkpoint.dir to a folder "
+                               "every executor can reach")
+        path = tempfile.mkdtemp(prefix="supplydesk-work-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
