@@ -12,13 +12,13 @@ def parse_ru_date(c: Column) -> Column:
     Anything else, impossible dates such as ``31.02.2025`` and ``''`` give NULL.
     """
     ok = c.rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$")
-    return F.when(ok, F.try_to_date(c, F.lit("d.M.yyyy")))
+    return F.when(ok, F.try_to_date(c, "d.M.yyyy"))
 
 
 def parse_iso_date(c: Column) -> Column:
     """``yyyy-MM-dd`` to a date; anything else gives NULL."""
     ok = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(ok, F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def _clock(c: Column, pattern: str, with_seconds: bool) -> Column:
