@@ -269,3 +269,10 @@ def turnaround_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     clock, _, _ = _clock(spark)
     r = _requests(spark, tables_dir).select("date_submitted", "actual_time", "status", "executor")
     return A.turnaround_percentiles(r, clock)
+
+
+def late_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-risk score of every open line, learned from finished lines."""
+    from supplydesk.operators.risk import late_risk_scores as score
+    clock, _, _ = _clock(spark)
+    return score(_requests(spark, tables_dir), clock)

@@ -60,3 +60,18 @@ def comment_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
 COMMENT_THREADS_SQL = """SELECT position_id,
   row_number() OVER (PARTITION BY position_id ORDER BY id DESC) AS thread_pos, id, username,
   comment, strftime(created_at, '%d.%m.%Y %H:%M') AS created_text FROM comments"""
+
+
+def append_comment_batch(spark: SparkSession, comments: DataFrame, new: DataFrame,
+                         out_dir: str | None = None) -> DataFrame:
+    """Append a batch of new comments and write the new comments snapshot.
+
+    Returns the appended rows as written (with ``source_id``, the id each new
+    comment arrived with).
+    """
+    added = I.append_comments(comments, new)
+    target = sinks.output_dir(spark, "append_comments", out_dir)
+    sinks.write_parquet(added, f"{target}/new_comments")
+    written = spark.read.parquet(f"{target}/new_comments")
+    sinks.write_parquet(comments.unionByName(written.drop("source_id")), f"{target}/comments")
+    return written

@@ -181,7 +181,7 @@ QUALIFY row_number() OVER (PARTITION BY id, field ORDER BY seq DESC) = 1"""
 
 
 def _filing_state(spark: SparkSession, tables_dir: str, state_dir: str | None):
-    return state_dir_for(spark, "file_requests", tables_dir, state_dir)
+    return state_dir_for(spark, "file_requests", tables_dir, state_dir, snapshot="requests")
 
 
 def _committed_runs(spark: SparkSession, state: str) -> list[str]:

@@ -36,6 +36,16 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder, identifying one version of a table."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return "missing"
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return f"{summary.getLength()}-{summary.getFileCount()}-{status.getModificationTime()}"
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a dataset folder was fully written (its ``_SUCCESS`` marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
