@@ -173,9 +173,13 @@ def expand_to_lines(changes: DataFrame, r: DataFrame, u: DataFrame) -> DataFrame
     targets = confirm.join(lines.select(F.col("line_id").alias("_t"),
                                         F.col("line_group").alias("_g")),
                            confirm["target_id"] == F.col("_t"), "inner")
-    confirm_hits = (targets.join(lines, F.coalesce(F.col("_g") == lines["line_group"],
-                                                   F.col("_t") == lines["line_id"]), "inner")
-                    .drop("_t", "_g"))
+    # A grouped target confirms its whole group; an ungrouped one only itself.
+    grouped = targets.where(F.col("_g").isNotNull())
+    confirm_hits = (grouped.join(lines, grouped["_g"] == lines["line_group"], "inner")
+                    .drop("_t", "_g")
+                    .unionByName(targets.where(F.col("_g").isNull())
+                                 .select(*confirm.columns, F.col("_t").alias("line_id"),
+                                         F.col("_g").alias("line_group"))))
     hits = (direct_hits.unionByName(group_hits).unionByName(confirm_hits)
             .dropDuplicates(["line_id", "seq"]))
     by_id = broadcast_if_small(u.groupBy("id").agg(F.min("username").alias("id_name")))

@@ -72,14 +72,15 @@ def write_spreadsheet_csv(df: DataFrame, path: str, partition_by: list[str] | No
     """CSV that spreadsheet tools open with Cyrillic intact.
 
     UTF-8 with a byte-order mark at the start of every part file (it is
-    carried by the first header name), a header row, every value quoted
-    and quotes doubled, so newlines and quotes inside text survive.
+    carried by the first header name), a header row, and values holding
+    separators, quotes or newlines quoted with quotes doubled, so such text
+    survives.
     """
     first = [c for c in df.columns if not partition_by or c not in partition_by][0]
     marked = df.withColumnRenamed(first, "\ufeff" + first)
+    # Rows end in LF: a CR LF separator would also rewrite newlines inside quoted text.
     writer = (marked.write.mode("errorifexists").option("header", True)
-              .option("encoding", "UTF-8").option("quoteAll", True).option("escape", '"')
-              .option("lineSep", "\r\n"))
+              .option("encoding", "UTF-8").option("escape", '"'))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
