@@ -22,12 +22,22 @@ def inboxes(notifications: DataFrame) -> DataFrame:
     return number_within_groups(notifications, ["username"], order, "inbox_pos")
 
 
-def mark_read(notifications: DataFrame, usernames: DataFrame) -> DataFrame:
-    """Set ``is_read`` on every notification of the given users (names match ignoring
-    case and trailing spaces); others keep their value, NULL included."""
-    keys = broadcast_if_small(usernames.select(name_key(F.col(usernames.columns[0])).alias("_k"))
-                              .distinct())
-    marked = notifications.join(keys, name_key(F.col("username")) == F.col("_k"), "left")
+def mark_read(notifications: DataFrame, keys: DataFrame, by: str = "username") -> DataFrame:
+    """Set ``is_read`` on the notifications named by the one-column key table.
+
+    ``by="username"``: every notification of those users (names match
+    ignoring case and trailing spaces); ``by="id"``: those notifications.
+    Others keep their value, NULL included.
+    """
+    if by == "id":
+        ids = keys.select(F.col(keys.columns[0]).alias("_k")).distinct()
+        marked = notifications.join(ids, F.col("id") == F.col("_k"), "left")
+        return marked.withColumn(
+            "is_read", F.when(F.col("_k").isNotNull(), F.lit(True)).otherwise(F.col("is_read"))
+        ).drop("_k")
+    names = broadcast_if_small(keys.select(name_key(F.col(keys.columns[0])).alias("_k"))
+                               .distinct())
+    marked = notifications.join(names, name_key(F.col("username")) == F.col("_k"), "left")
     return marked.withColumn(
         "is_read", F.when(F.col("_k").isNotNull(), F.lit(True)).otherwise(F.col("is_read"))
     ).drop("_k")

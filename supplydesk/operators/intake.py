@@ -21,6 +21,9 @@ FORM_TEXT_FIELDS = ("shift", "cdng", "ceh_krs", "brigade", "master", "kust", "sk
 
 # Fields an inline edit may change.
 PATCHABLE_FIELDS = HEADER_FIELDS + ("type", "description", "note")
+# The narrower set of the older row editor.
+ROW_EDITOR_FIELDS = ("shift", "brigade", "master", "kust", "skvazhina", "required_date",
+                     "required_time", "note")
 PATCH_DATE_FIELDS = ("date_submitted", "required_date")
 
 
@@ -146,7 +149,8 @@ def update_headers(r: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame
     return snapshot.drop("_edited"), snapshot.where("_edited").drop("_edited"), skipped
 
 
-def screen_patches(r: DataFrame, patches: DataFrame) -> DataFrame:
+def screen_patches(r: DataFrame, patches: DataFrame,
+                   allowed: tuple[str, ...] = PATCHABLE_FIELDS) -> DataFrame:
     """Every distinct patch with its stored text ``stored`` and, if ignored, ``reason``.
 
     Ignored: fields outside the editable set, NULL values, dates that do not
@@ -161,7 +165,7 @@ def screen_patches(r: DataFrame, patches: DataFrame) -> DataFrame:
               .otherwise(value))
     known = r.select("id").distinct().withColumn("_known", F.lit(True))
     checked = once.join(known, "id", "left").withColumn("stored", stored)
-    reason = (F.when(~field.isin(*PATCHABLE_FIELDS), F.lit("field_not_editable"))
+    reason = (F.when(~field.isin(*allowed), F.lit("field_not_editable"))
               .when(value.isNull(), F.lit("null_value"))
               .when(F.col("stored").isNull(), F.lit("invalid_value"))
               .when(F.col("_known").isNull(), F.lit("unknown_line")))

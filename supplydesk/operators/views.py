@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from supplydesk.functions import days
 from supplydesk.functions.statuses import (CLOSED, FINISHED, LIST_LABELS, REPORT_LABELS, is_in,
                                            not_in, relabel)
-from supplydesk.functions.text import contains_ci, like_pattern
+from supplydesk.functions.text import contains_ci, like_pattern, name_key
 from supplydesk.settings import OVERDUE_DAYS, PAGE_SIZE
 
 # The named views of the list, as (view, role) pairs of the screens.
@@ -27,43 +27,117 @@ LIST_VIEWS = ("default", "chief", "archive", "waiting_technologist", "waiting_ot
 TEXT_FILTER_FIELDS = ("shift", "cdng", "ceh_krs", "brigade", "master", "kust", "skvazhina", "type")
 
 
-def list_rules(as_of: dt.datetime) -> dict[str, Column]:
-    """Predicate of each named view under the list's rules.  NULL status fails every status test."""
+def list_predicate(as_of: dt.datetime, view: str | None = None, role: str | None = None,
+                   user: str | None = None) -> Column:
+    """Which lines the list shows for a view and a viewer.
+
+    Open lines (not closed) unless the view is ``archive`` or ``overdue``;
+    ``archive``: closed lines; ``waiting``: for a technologist, assigned open
+    lines, for other roles ``new`` or ``pending`` ones; ``overdue``: more than
+    10 turnaround days and not cancelled by a technologist; no view for a
+    chief: ``new`` lines only.  An executor sees only lines assigned to them
+    (names compared ignoring case and trailing spaces).  NULL status fails
+    every status test.
+    """
     st = F.col("status")
-    open_ = not_in(st, CLOSED)
-    turnaround = days.turnaround_days(F.col("date_submitted"), F.col("actual_time"), as_of)
-    return {
-        "default": open_,
-        "chief": open_ & (st == "new"),
-        "archive": is_in(st, CLOSED),
-        "waiting_technologist": F.col("executor").isNotNull() & open_,
-        "waiting_other": is_in(st, ("new", "pending")),
-        "overdue": F.coalesce((turnaround > OVERDUE_DAYS) & (st != "отмененная"), F.lit(False)),
-    }
+    cond = F.lit(True)
+    if view not in ("archive", "overdue"):
+        cond = cond & not_in(st, CLOSED)
+    if view == "archive":
+        cond = cond & is_in(st, CLOSED)
+    elif view == "waiting":
+        if role == "technologist":
+            cond = cond & F.col("executor").isNotNull() & not_in(st, CLOSED)
+        else:
+            cond = cond & is_in(st, ("new", "pending"))
+    elif view == "overdue":
+        turnaround = days.turnaround_days(F.col("date_submitted"), F.col("actual_time"), as_of)
+        cond = cond & F.coalesce((turnaround > OVERDUE_DAYS) & (st != "отмененная"), F.lit(False))
+    elif view is None and role == "chief":
+        cond = cond & (st == "new")
+    if role == "executor" and user:
+        cond = cond & (name_key(F.col("executor")) == user.lower().rstrip(" "))
+    return cond
+
+
+def count_predicate(as_of: dt.datetime, view: str | None = None, role: str | None = None,
+                    user: str | None = None) -> Column:
+    """Which lines the list's count query counts; its rules differ from the list's.
+
+    Not deleted (and a status present) unless the view is ``deleted``;
+    ``archive``: closed; ``waiting``: for a technologist, assigned and not
+    finished, else ``new`` or ``pending``; ``overdue``: filed more than 10
+    days ago; no view for a technologist: not closed; an executor's own lines.
+    """
+    st = F.col("status")
+    cond = F.lit(True)
+    if view != "deleted":
+        cond = cond & not_in(st, ("deleted",))
+    if view == "archive":
+        cond = cond & is_in(st, CLOSED)
+    elif view == "waiting":
+        if role == "technologist":
+            cond = cond & F.col("executor").isNotNull() & not_in(st, FINISHED)
+        else:
+            cond = cond & is_in(st, ("new", "pending"))
+    elif view == "overdue":
+        cond = cond & F.coalesce(days.filed_before(F.col("date_submitted"), as_of, OVERDUE_DAYS),
+                                 F.lit(False))
+    elif view is None and role == "technologist":
+        cond = cond & not_in(st, CLOSED)
+    if role == "executor" and user:
+        cond = cond & (name_key(F.col("executor")) == user.lower().rstrip(" "))
+    return cond
+
+
+# The named views as (view, viewer role) pairs.
+NAMED_VIEWS = {
+    "default": (None, None),
+    "chief": (None, "chief"),
+    "archive": ("archive", None),
+    "waiting_technologist": ("waiting", "technologist"),
+    "waiting_other": ("waiting", "cits"),
+    "overdue": ("overdue", None),
+}
+
+
+def list_rules(as_of: dt.datetime) -> dict[str, Column]:
+    """Predicate of each named view under the list's rules."""
+    return {name: list_predicate(as_of, v, role) for name, (v, role) in NAMED_VIEWS.items()}
 
 
 def count_rules(as_of: dt.datetime) -> dict[str, Column]:
     """Predicate of each named view under the count query's own rules."""
-    st = F.col("status")
-    base = not_in(st, ("deleted",))
-    return {
-        "default": base,
-        "chief": base,
-        "archive": base & is_in(st, CLOSED),
-        "waiting_technologist": base & F.col("executor").isNotNull() & not_in(st, FINISHED),
-        "waiting_other": base & is_in(st, ("new", "pending")),
-        "overdue": base & F.coalesce(
-            days.filed_before(F.col("date_submitted"), as_of, OVERDUE_DAYS), F.lit(False)),
-    }
+    return {name: count_predicate(as_of, v, role) for name, (v, role) in NAMED_VIEWS.items()}
 
 
 def filter_view(r: DataFrame, view: str, as_of: dt.datetime, user: str | None = None,
                 role: str | None = None) -> DataFrame:
-    """Rows of one named view; an executor sees only lines assigned to them."""
-    out = r.where(list_rules(as_of)[view])
-    if role == "executor" and user:
-        out = out.where(F.col("executor") == user)
-    return out
+    """Rows of a named view (``default``, ``chief``, ...) or of a (view, role, user) triple."""
+    if view in NAMED_VIEWS:
+        v, named_role = NAMED_VIEWS[view]
+        return r.where(list_predicate(as_of, v, role or named_role, user))
+    return r.where(list_predicate(as_of, view, role, user))
+
+
+def list_requests(r: DataFrame, as_of: dt.datetime, view: str | None = None,
+                  filters: Mapping[str, object] | None = None, role: str | None = None,
+                  user: str | None = None, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One page of the list, id descending, with row numbers and the cumulative age flags."""
+    from supplydesk.operators.lines import with_age_flags
+    from supplydesk.operators.numbering import number_page
+    rows = filter_fields(r, filters or {}).where(list_predicate(as_of, view, role, user))
+    page_rows = number_page(rows, [F.desc("id")], (max(page, 1) - 1) * page_size, page_size)
+    return with_age_flags(page_rows, as_of, "cumulative")
+
+
+def count_requests(r: DataFrame, as_of: dt.datetime, view: str | None = None,
+                   filters: Mapping[str, object] | None = None, role: str | None = None,
+                   user: str | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One row: the count query's ``n`` for a view and viewer, and ``pages = ceil(n / size)``."""
+    rows = filter_fields(r, filters or {}).where(count_predicate(as_of, view, role, user))
+    return rows.agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "pages", F.ceil(F.col("n") / page_size).cast("long"))
 
 
 def list_views(r: DataFrame, as_of: dt.datetime, views=LIST_VIEWS) -> DataFrame:

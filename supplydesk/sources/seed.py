@@ -1,0 +1,48 @@
+"""Bulk generation of fresh request lines for load tests of a new installation.
+
+Creates ``n`` unassigned ``new`` lines filed on ``as_of``'s date, each its
+own request, with crew, foreman, pad and well numbered 0-99, removal or
+delivery in equal shares, and a due time 1-10 days ahead between 00:00 and
+11:59.  Every draw comes from a hash of the seed and the line number, so
+the rows do not depend on how Spark partitions the range.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from supplydesk.sources.schemas import REQUESTS
+
+
+def _draw(seed: int, n: Column, salt: str, modulo: int) -> Column:
+    """A value in ``0 .. modulo - 1`` drawn from the hash of (seed, salt, n)."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), n), F.lit(modulo))
+
+
+def generate_requests(spark: SparkSession, n: int, as_of: dt.datetime, seed: int = 0,
+                      partitions: int | None = None) -> DataFrame:
+    """``n`` generated request lines with ids 1..n in the requests schema."""
+    ids = spark.range(1, n + 1, numPartitions=partitions) if partitions else spark.range(1, n + 1)
+    i = F.col("id")
+    today = F.lit(as_of.date())
+    hour, minute = _draw(seed, i, "hour", 12), _draw(seed, i, "minute", 60)
+    rows = ids.select(
+        i.alias("id"), i.alias("group_id"), F.lit(None).cast("string").alias("created_by"),
+        today.alias("date_submitted"), F.lit("1").alias("shift"), F.lit("1").alias("cdng"),
+        F.lit("Цех КРС-1").alias("ceh_krs"),
+        F.concat(F.lit("Бригада-"), _draw(seed, i, "brigade", 100).cast("string")).alias("brigade"),
+        F.concat(F.lit("Мастер-"), _draw(seed, i, "master", 100).cast("string")).alias("master"),
+        F.concat(F.lit("Куст-"), _draw(seed, i, "kust", 100).cast("string")).alias("kust"),
+        F.concat(F.lit("Скважина-"), _draw(seed, i, "well", 100).cast("string")).alias("skvazhina"),
+        F.when(_draw(seed, i, "type", 2) == 0, F.lit("вывоз")).otherwise(F.lit("завоз"))
+        .alias("type"),
+        F.concat(F.lit("Описание запроса № "), i.cast("string")).alias("description"),
+        F.date_add(today, (_draw(seed, i, "due", 10) + 1).cast("int")).alias("required_date"),
+        F.format_string("%02d:%02d:00", hour, minute).alias("required_time"),
+        F.lit("new").alias("status"), F.lit(False).alias("archived"),
+        F.lit(False).alias("deletion_request"))
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None))
+                         .cast(f.dataType).alias(f.name) for f in REQUESTS.fields])
