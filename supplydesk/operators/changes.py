@@ -83,7 +83,8 @@ def normalize_changes(raw: DataFrame) -> DataFrame:
     other capitalisations included, stays as trimmed); other kinds keep the
     trimmed status, '' and NULL included.
     """
-    once = raw.dropDuplicates(["seq"])
+    # Rows with equal seq are copies of one delivery, so a hash distinct keeps one of each.
+    once = raw.distinct()
     trimmed = form_trim(F.col("status"))
     mapped = F.coalesce(F.try_element_at(label_map(PROGRESS_PHRASES), trimmed), trimmed)
     return once.withColumn(

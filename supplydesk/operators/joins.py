@@ -7,15 +7,26 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that the jobs broadcast on purpose.
 BROADCAST_ROW_LIMIT = 2_000_000
+# A side whose planned size (from file sizes, before any job runs) is below this is broadcast.
+BROADCAST_PLANNED_BYTES = 8 * 1024 * 1024
+
+
+def planned_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``, derived from the sizes of the files it reads."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+    """``broadcast(df)`` when ``df`` is checked to be small, else ``df`` unchanged.
 
-    The check counts at most ``max_rows + 1`` rows.  A larger side is left to
-    the planner, which then shuffles both sides (sort-merge join, with
-    adaptive skew splitting).
+    Small means a planned size under ``BROADCAST_PLANNED_BYTES`` (no job
+    needed) or, failing that, at most ``max_rows`` rows by a count that stops
+    at ``max_rows + 1``.  A larger side is left to the planner, which then
+    shuffles both sides (sort-merge join, with adaptive skew splitting).
     """
+    if planned_bytes(df) <= BROADCAST_PLANNED_BYTES:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
