@@ -255,29 +255,32 @@ def nightly_rollforward(spark: SparkSession, tables_dir: str,
     ok = parse_ru_date(form_trim(F.col("date_submitted"))).isNotNull()
     sinks.write_parquet(forms.where(~ok).withColumn("reason", F.lit("unparseable_date")),
                         f"{target}/rejected/forms")
-    filed = I.append_requests(r0, I.normalize_submissions(forms))
-    r1 = r0.unionByName(filed.select(*REQUESTS.fieldNames()))
+    # Only the new lines are materialised between steps; the full snapshot is written once.
+    cols = REQUESTS.fieldNames()
+    sinks.write_parquet(I.append_requests(r0, I.normalize_submissions(forms)).select(*cols),
+                        f"{target}/new_lines/filed")
+    r1 = r0.unionByName(spark.read.parquet(f"{target}/new_lines/filed"))
 
     added, skipped_lines = I.append_group_lines(r1, load_table(spark, tables_dir, "added_lines"))
     sinks.write_parquet(skipped_lines, f"{target}/rejected/added_lines")
-    sinks.write_parquet(r1.unionByName(added.select(*REQUESTS.fieldNames())),
-                        f"{target}/steps/appended")
-    r2 = spark.read.parquet(f"{target}/steps/appended")
+    sinks.write_parquet(added.select(*cols), f"{target}/new_lines/added")
+    r2 = r1.unionByName(spark.read.parquet(f"{target}/new_lines/added"))
 
     r3, _, skipped_edits = I.update_headers(r2, load_table(spark, tables_dir, "header_edits"))
     sinks.write_parquet(skipped_edits, f"{target}/rejected/header_edits")
 
     screened = I.screen_patches(r3, load_table(spark, tables_dir, "field_patches"))
     sinks.write_parquet(screened.where(F.col("reason").isNotNull()), f"{target}/rejected/patches")
-    sinks.write_parquet(I.patch_fields(r3, I.latest_patches(screened)), f"{target}/steps/edited")
-    r4 = spark.read.parquet(f"{target}/steps/edited")
+    sinks.write_parquet(I.latest_patches(screened), f"{target}/applied_patches")
+    r4 = I.patch_fields(r3, spark.read.parquet(f"{target}/applied_patches"))
 
     actions = C.screen_changes(
         C.normalize_changes(load_table(spark, tables_dir, "request_changes")), u)
     sinks.write_parquet(actions.where(~F.col("accepted")).drop("accepted"),
                         f"{target}/rejected/actions")
     accepted = actions.where("accepted").drop("accepted", "reason")
-    updated = C.fold_effects(r4, C.expand_to_lines(accepted, r0, u))
-    sinks.write_parquet(C.apply_to_snapshot(r4, updated).select(*REQUESTS.fieldNames()),
-                        f"{target}/requests")
+    sinks.write_parquet(C.fold_effects(r0, C.expand_to_lines(accepted, r0, u)),
+                        f"{target}/action_results")
+    updated = spark.read.parquet(f"{target}/action_results")
+    sinks.write_parquet(C.apply_to_snapshot(r4, updated).select(*cols), f"{target}/requests")
     return spark.read.parquet(f"{target}/requests")
