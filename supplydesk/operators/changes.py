@@ -165,11 +165,17 @@ def expand_to_lines(changes: DataFrame, r: DataFrame, u: DataFrame) -> DataFrame
     """
     acts = changes.where(~(F.col("kind").isin(*STATUS_KINDS) & F.col("status").isNull()))
     lines = r.select(F.col("id").alias("line_id"), F.col("group_id").alias("line_group"))
-    group_kinds = ("confirm_group", "cancel_group", "delete_group")
-    direct = acts.where(~F.col("kind").isin(*group_kinds) | (F.col("kind") == "cancel_group"))
+    line_kinds = [k for k in KINDS if k not in ("confirm_group", "cancel_group", "delete_group")]
+    direct = acts.where(F.col("kind").isin(*line_kinds))
     direct_hits = direct.join(lines, direct["target_id"] == lines["line_id"], "inner")
-    by_group = acts.where(F.col("kind").isin("cancel_group", "delete_group"))
-    group_hits = by_group.join(lines, by_group["target_id"] == lines["line_group"], "inner")
+    deletes = acts.where(F.col("kind") == "delete_group")
+    delete_hits = deletes.join(lines, deletes["target_id"] == lines["line_group"], "inner")
+    # A group cancel hits lines whose group or whose own id is the target, each once.
+    cancels = acts.where(F.col("kind") == "cancel_group")
+    cancel_hits = (cancels.join(lines, cancels["target_id"] == lines["line_group"], "inner")
+                   .unionByName(cancels.join(lines, cancels["target_id"] == lines["line_id"],
+                                             "inner"))
+                   .dropDuplicates(["line_id", "seq"]))
     confirm = acts.where(F.col("kind") == "confirm_group")
     targets = confirm.join(lines.select(F.col("line_id").alias("_t"),
                                         F.col("line_group").alias("_g")),
@@ -181,8 +187,8 @@ def expand_to_lines(changes: DataFrame, r: DataFrame, u: DataFrame) -> DataFrame
                     .unionByName(targets.where(F.col("_g").isNull())
                                  .select(*confirm.columns, F.col("_t").alias("line_id"),
                                          F.col("_g").alias("line_group"))))
-    hits = (direct_hits.unionByName(group_hits).unionByName(confirm_hits)
-            .dropDuplicates(["line_id", "seq"]))
+    hits = (direct_hits.unionByName(delete_hits).unionByName(cancel_hits)
+            .unionByName(confirm_hits))
     by_id = broadcast_if_small(u.groupBy("id").agg(F.min("username").alias("id_name")))
     by_name = broadcast_if_small(u.groupBy("username").agg(F.min("id").alias("actor_uid")))
     hits = (hits.join(by_id, hits["executor_id"] == by_id["id"], "left").drop(by_id["id"])

@@ -20,6 +20,18 @@ from supplydesk.session import ensure_checkpoint_dir
 _PARTITION_SHIFT = 1 << 33
 
 
+# Planned input bytes per numbered range, and the most ranges one numbering uses.
+BYTES_PER_RANGE = 128 * 1024 * 1024
+MAX_RANGES = 100_000
+
+
+def range_count(df: DataFrame) -> int:
+    """Ranges for numbering ``df``: the shuffle partition count, more for large inputs."""
+    from supplydesk.operators.joins import planned_bytes
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(base, min(MAX_RANGES, planned_bytes(df) // BYTES_PER_RANGE + 1))
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
                 ranges: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... N in ``order``, without gaps or repeats.
@@ -29,7 +41,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = ranges or range_count(df)
     part = F.spark_partition_id().cast("long")
     local = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
              .withColumn("_range", part)

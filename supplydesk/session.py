@@ -8,14 +8,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for large inputs.  Shuffles start
+# with many partitions and adaptive execution coalesces them to about the advisory size;
+# scans split files into 256 MiB partitions.
+CLUSTER_DEFAULTS = {
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "supplydesk",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at
     run time, and splits skewed join partitions (one executor can hold a
     large share of all lines).  Timestamps are zone-less wall-clock values,
-    so the session zone is pinned to UTC.
+    so the session zone is pinned to UTC.  ``settings`` override any of these.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,8 +40,12 @@ def build_session(master: str | None = None, app_name: str = "supplydesk",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    conf = dict(CLUSTER_DEFAULTS)
     if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.update(settings or {})
+    for key, value in conf.items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
