@@ -17,6 +17,20 @@ def planned_bytes(df: DataFrame) -> int:
     return int(size if isinstance(size, int) else size.toString())
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the tables ``df`` reads (the sum over the plan's leaf scans).
+
+    Unlike the estimate of the whole plan, which multiplies the sides of a
+    join, this bounds the data a job starts from.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = 0
+    for i in range(leaves.length()):
+        size = leaves.apply(i).stats().sizeInBytes()
+        total += int(size if isinstance(size, int) else size.toString())
+    return total
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when ``df`` is checked to be small, else ``df`` unchanged.
 

@@ -27,9 +27,9 @@ MAX_RANGES = 100_000
 
 def range_count(df: DataFrame) -> int:
     """Ranges for numbering ``df``: the shuffle partition count, more for large inputs."""
-    from supplydesk.operators.joins import planned_bytes
+    from supplydesk.operators.joins import input_bytes
     base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(base, min(MAX_RANGES, planned_bytes(df) // BYTES_PER_RANGE + 1))
+    return max(base, min(MAX_RANGES, input_bytes(df) // BYTES_PER_RANGE + 1))
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
