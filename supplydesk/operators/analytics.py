@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplydesk.functions import days
+from supplydesk.functions import days, literal_rows
 from supplydesk.functions.statuses import CANCELLED, CLOSED, is_in, not_in
 from supplydesk.functions.text import OTHERS, executor_label, null_label
 from supplydesk.operators.lines import analytics_outcome, dashboard_outcome
@@ -114,13 +114,19 @@ DASHBOARD_DIMENSIONS = ("status", "shift", "type", "executor", "brigade")
 DASHBOARD_OUTCOMES = ("overdue", "ontime", "other")
 
 
-def _dimension_rows(r: DataFrame, as_of: dt.datetime, keep: list[str]) -> DataFrame:
-    """Each line once per dashboard dimension: ``(dimension, label)`` plus ``keep`` columns."""
+def _dimension_rows(r: DataFrame, as_of: dt.datetime, keep: list[str],
+                    with_total: bool = False) -> DataFrame:
+    """Each line once per dashboard dimension: ``(dimension, label)`` plus ``keep`` columns.
+
+    ``with_total`` adds one ``('total', 'total')`` pair per line.
+    """
     elapsed = days.elapsed_days(F.col("date_submitted"), F.col("actual_time"), as_of)
     outcome = dashboard_outcome(F.col("status"), elapsed)
     pairs = [F.struct(F.lit(d).alias("dimension"), null_label(F.col(d)).alias("label"))
              for d in DASHBOARD_DIMENSIONS]
     pairs.append(F.struct(F.lit("outcome").alias("dimension"), outcome.alias("label")))
+    if with_total:
+        pairs.append(F.struct(F.lit("total").alias("dimension"), F.lit("total").alias("label")))
     return (r.select(*keep, F.explode(F.array(*pairs)).alias("p"))
             .select("p.dimension", "p.label", *keep))
 
@@ -130,25 +136,26 @@ def dashboard_breakdown(r: DataFrame, as_of: dt.datetime, start: dt.date | None
     """Counts by status, shift, type, executor, brigade and dashboard outcome, in one scan.
 
     Labels are the stored values with only NULL shown as a dash.  All three
-    outcome classes are present even at 0.  Adds ``('total', 'total', n)``
-    and ``('alert', 'overdue', 1 or 0)``: the alert is raised when more than
-    10 lines are overdue.
+    outcome classes are present even at 0, and ``('total', 'total', n)``
+    counts the lines; zero rows for those are added before the one
+    aggregation, so they exist even for an empty period.  The alert row
+    ``('alert', 'overdue', 1 or 0)`` is raised when more than 10 lines are
+    overdue and is read off the aggregated overdue row.
     """
     rows = in_period(r, start, end) if (start or end) else r
-    counts = (_dimension_rows(rows, as_of, []).groupBy("dimension", "label")
-              .agg(F.count(F.lit(1)).alias("n")))
-    outcome_zeros = rows.sparkSession.createDataFrame(
-        [("outcome", o, 0) for o in DASHBOARD_OUTCOMES], "dimension string, label string, n long")
-    outcome = (counts.where(F.col("dimension") == "outcome").unionByName(outcome_zeros)
-               .groupBy("dimension", "label").agg(F.sum("n").alias("n")))
-    totals = counts.where(F.col("dimension") == "status").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
-    total = totals.select(F.lit("total").alias("dimension"), F.lit("total").alias("label"), "n")
-    alert = outcome.where(F.col("label") == "overdue").select(
-        F.lit("alert").alias("dimension"), F.lit("overdue").alias("label"),
-        (F.col("n") > OVERDUE_DAYS).cast("long").alias("n"))
-    return (counts.where(F.col("dimension") != "outcome").unionByName(outcome)
-            .unionByName(total).unionByName(alert))
+    pairs = _dimension_rows(rows, as_of, [], with_total=True)
+    zeros = literal_rows(rows.sparkSession,
+                         [("outcome", o, 0) for o in DASHBOARD_OUTCOMES] + [("total", "total", 0)],
+                         "dimension string, label string, n long")
+    counts = (pairs.withColumn("n", F.lit(1).cast("long"))
+              .unionByName(zeros).groupBy("dimension", "label").agg(F.sum("n").alias("n")))
+    is_overdue = (F.col("dimension") == "outcome") & (F.col("label") == "overdue")
+    row = F.struct("dimension", "label", "n")
+    alert = F.struct(F.lit("alert").alias("dimension"), F.lit("overdue").alias("label"),
+                     (F.col("n") > OVERDUE_DAYS).cast("long").alias("n"))
+    return (counts.select(F.explode(F.when(is_overdue, F.array(row, alert))
+                                    .otherwise(F.array(row))).alias("c"))
+            .select("c.dimension", "c.label", "c.n"))
 
 
 def drill_dimension(r: DataFrame, as_of: dt.datetime) -> DataFrame:
