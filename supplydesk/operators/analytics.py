@@ -16,6 +16,7 @@ from supplydesk.functions import days, literal_rows
 from supplydesk.functions.statuses import CANCELLED, CLOSED, is_in, not_in
 from supplydesk.functions.text import OTHERS, executor_label, null_label
 from supplydesk.operators.lines import analytics_outcome, dashboard_outcome
+from supplydesk.session import ensure_checkpoint_dir
 from supplydesk.settings import OVERDUE_DAYS, TOP_EXECUTORS
 
 
@@ -85,30 +86,59 @@ def open_outcome_summary(r: DataFrame, start: dt.date, end: dt.date, as_of: dt.d
     )
 
 
-def top_executors(r: DataFrame, start: dt.date, end: dt.date, k: int = TOP_EXECUTORS) -> DataFrame:
-    """The ``k`` busiest executor labels of the period and one remainder row.
+def executor_tallies(r: DataFrame, start: dt.date, end: dt.date, as_of: dt.datetime) -> DataFrame:
+    """Per executor label in the period: lines, latest filing and the analytics outcomes.
 
-    Ties go to the label whose latest filing in the period is later, then to
-    the smaller label.  The top ``k`` come from a distributed top-k
-    (``TakeOrderedAndProject``); the remainder is the sum over the other
-    labels, found by an anti join against those ``k`` rows, so nothing
-    unbounded is sorted in one task.
+    One scan and one aggregation, materialised to the shared work folder:
+    the ranking and the headline tallies are both read off this small table.
+    """
+    turnaround = days.turnaround_days(F.col("date_submitted"), F.col("actual_time"), as_of)
+    o = analytics_outcome(F.col("status"), turnaround)
+    tallies = (in_period(r, start, end)
+               .select(executor_label(F.col("executor")).alias("label"), "date_submitted",
+                       o.alias("o"))
+               .groupBy("label")
+               .agg(F.count(F.lit(1)).alias("n"), F.max("date_submitted").alias("latest"),
+                    F.count_if(F.col("o") == "ontime").alias("ontime"),
+                    F.count_if(F.col("o") == "late").alias("late"),
+                    F.count_if(F.col("o") == "cancel").alias("cancel")))
+    ensure_checkpoint_dir(r.sparkSession)
+    return tallies.checkpoint(eager=True)
+
+
+def rank_executors(tallies: DataFrame, k: int = TOP_EXECUTORS) -> DataFrame:
+    """The ``k`` busiest labels of ``tallies`` and one remainder row.
+
+    Ties go to the label whose latest filing is later, then to the smaller
+    label.  The top ``k`` come from a distributed top-k
+    (``TakeOrderedAndProject``); the remainder sums the other labels, found by
+    an anti join against those ``k`` rows.
     """
-    counts = (in_period(r, start, end)
-              .select(executor_label(F.col("executor")).alias("label"), "date_submitted")
-              .groupBy("label")
-              .agg(F.count(F.lit(1)).alias("n"), F.max("date_submitted").alias("latest")))
     order = [F.desc("n"), F.desc("latest"), F.asc("label")]
-    top = counts.orderBy(*order).limit(k)
+    top = tallies.orderBy(*order).limit(k)
     ranked = top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "label", "n")
-    rest = (counts.join(F.broadcast(top.select("label")), "label", "left_anti")
+    rest = (tallies.join(F.broadcast(top.select("label")), "label", "left_anti")
             .agg(F.count(F.lit(1)).alias("labels"), F.sum("n").alias("n"))
             .where(F.col("labels") > 0)
             .select(F.lit(k + 1).cast("int").alias("rank"), F.lit(OTHERS).alias("label"), "n"))
     return ranked.unionByName(rest)
 
 
+def top_executors(r: DataFrame, start: dt.date, end: dt.date, k: int = TOP_EXECUTORS,
+                  as_of: dt.datetime | None = None) -> DataFrame:
+    """The ``k`` busiest executor labels of the period and one remainder row."""
+    clock = as_of or dt.datetime.combine(end, dt.time())
+    return rank_executors(executor_tallies(r, start, end, clock), k)
+
+
+def summary_from_tallies(tallies: DataFrame) -> DataFrame:
+    """The headline tallies (total, ontime, late, cancel) summed over executor labels."""
+    return tallies.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(a)
+                         for c, a in (("n", "total"), ("ontime", "ontime"), ("late", "late"),
+                                      ("cancel", "cancel"))])
+
+
 # Dimensions of the dashboard breakdown, in display order.
 DASHBOARD_DIMENSIONS = ("status", "shift", "type", "executor", "brigade")
 DASHBOARD_OUTCOMES = ("overdue", "ontime", "other")

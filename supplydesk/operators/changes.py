@@ -134,7 +134,8 @@ def _effects(expanded: DataFrame) -> DataFrame:
     archives = (((kind == "dispatcher_status") & new_status.isin(*DISPATCHER_STAMPS))
                 | kind.isin(*CONFIRM_KINDS) | kind.isin(*CANCEL_KINDS))
     return expanded.select(
-        "line_id", "seq",
+        "line_id", F.struct(*[F.col(f"_s_{c}").alias(c) for c in STATE_COLUMNS]).alias("start"),
+        "seq",
         F.when(kind == "claim", F.lit(1)).when(kind == "cancel_group", F.lit(2))
         .otherwise(F.lit(0)).alias("guard"),
         "new_status",
@@ -162,37 +163,50 @@ def expand_to_lines(changes: DataFrame, r: DataFrame, u: DataFrame) -> DataFrame
     group); ``cancel_group`` the lines whose group or id equals the target,
     each once; ``delete_group`` the lines of the target group.  Status
     actions without a status alter nothing and are dropped.
+
+    The plan is one pipeline, so the action log is read once and the lines
+    twice (by id, then by group): actions are joined to their target line,
+    each action lists the lines it asks for (the target itself, or a group),
+    and a left join by group resolves the group requests.  Each hit carries
+    its line's stored state columns, which the fold starts from.
     """
     acts = changes.where(~(F.col("kind").isin(*STATUS_KINDS) & F.col("status").isNull()))
-    lines = r.select(F.col("id").alias("line_id"), F.col("group_id").alias("line_group"))
+    state = [F.col(c).alias(f"_s_{c}") for c in STATE_COLUMNS]
+    by_id = r.select(F.col("id").alias("_t_id"), F.col("group_id").alias("_t_group"), *state)
+    first = acts.join(by_id, acts["target_id"] == by_id["_t_id"], "left")
+    kind, target = F.col("kind"), F.col("target_id")
+    found = F.col("_t_id").isNotNull()
     line_kinds = [k for k in KINDS if k not in ("confirm_group", "cancel_group", "delete_group")]
-    direct = acts.where(F.col("kind").isin(*line_kinds))
-    direct_hits = direct.join(lines, direct["target_id"] == lines["line_id"], "inner")
-    deletes = acts.where(F.col("kind") == "delete_group")
-    delete_hits = deletes.join(lines, deletes["target_id"] == lines["line_group"], "inner")
-    # A group cancel hits lines whose group or whose own id is the target, each once.
-    cancels = acts.where(F.col("kind") == "cancel_group")
-    cancel_hits = (cancels.join(lines, cancels["target_id"] == lines["line_group"], "inner")
-                   .unionByName(cancels.join(lines, cancels["target_id"] == lines["line_id"],
-                                             "inner"))
-                   .dropDuplicates(["line_id", "seq"]))
-    confirm = acts.where(F.col("kind") == "confirm_group")
-    targets = confirm.join(lines.select(F.col("line_id").alias("_t"),
-                                        F.col("line_group").alias("_g")),
-                           confirm["target_id"] == F.col("_t"), "inner")
-    # A grouped target confirms its whole group; an ungrouped one only itself.
-    grouped = targets.where(F.col("_g").isNotNull())
-    confirm_hits = (grouped.join(lines, grouped["_g"] == lines["line_group"], "inner")
-                    .drop("_t", "_g")
-                    .unionByName(targets.where(F.col("_g").isNull())
-                                 .select(*confirm.columns, F.col("_t").alias("line_id"),
-                                         F.col("_g").alias("line_group"))))
-    hits = (direct_hits.unionByName(delete_hits).unionByName(cancel_hits)
-            .unionByName(confirm_hits))
-    by_id = broadcast_if_small(u.groupBy("id").agg(F.min("username").alias("id_name")))
-    by_name = broadcast_if_small(u.groupBy("username").agg(F.min("id").alias("actor_uid")))
-    hits = (hits.join(by_id, hits["executor_id"] == by_id["id"], "left").drop(by_id["id"])
-            .join(by_name, hits["actor"] == by_name["username"], "left").drop(by_name["username"]))
+
+    def ask(mode: str, key):
+        return F.struct(F.lit(mode).alias("mode"), key.cast("long").alias("key"))
+
+    direct = ask("direct", F.lit(None))
+    target_outside = F.col("_t_group").isNull() | (F.col("_t_group") != target)
+    asks = (F.when(kind.isin(*line_kinds), F.when(found, F.array(direct)))
+            .when(kind == "delete_group", F.array(ask("group", target)))
+            .when(kind == "cancel_group",
+                  F.when(found & target_outside, F.array(ask("group", target), direct))
+                  .otherwise(F.array(ask("group", target))))
+            .when(kind == "confirm_group",
+                  F.when(found & F.col("_t_group").isNotNull(),
+                         F.array(ask("group", F.col("_t_group"))))
+                  .when(found, F.array(direct))))
+    asked = first.withColumn("_ask", F.explode(F.coalesce(asks, F.array().cast(
+        "array<struct<mode:string,key:bigint>>"))))
+    by_group = r.select(F.col("id").alias("_g_id"), F.col("group_id").alias("_g_group"),
+                        *[F.col(c).alias(f"_g_{c}") for c in STATE_COLUMNS])
+    joined = asked.join(by_group, F.col("_ask.key") == by_group["_g_group"], "left")
+    is_group = F.col("_ask.mode") == "group"
+    hits = joined.where(~is_group | F.col("_g_id").isNotNull()).select(
+        *acts.columns,
+        F.when(is_group, F.col("_g_id")).otherwise(F.col("_t_id")).alias("line_id"),
+        *[F.when(is_group, F.col(f"_g_{c}")).otherwise(F.col(f"_s_{c}")).alias(f"_s_{c}")
+          for c in STATE_COLUMNS])
+    names = broadcast_if_small(u.groupBy("id").agg(F.min("username").alias("id_name")))
+    uids = broadcast_if_small(u.groupBy("username").agg(F.min("id").alias("actor_uid")))
+    hits = (hits.join(names, hits["executor_id"] == names["id"], "left").drop(names["id"])
+            .join(uids, hits["actor"] == uids["username"], "left").drop(uids["username"]))
     return _effects(hits.withColumn("new_status", _new_status()))
 
 
@@ -236,17 +250,22 @@ _FINAL = (f"aggregate(blocks, {_START}, (s, b) -> "
           f"x -> {_APPLY})[0])")
 
 
-def fold_effects(r: DataFrame, effects: DataFrame, seq_block: int = SEQ_BLOCK) -> DataFrame:
-    """Final state columns of every line in ``effects`` (rows of ``expand_to_lines``)."""
+def fold_effects(effects: DataFrame, seq_block: int = SEQ_BLOCK) -> DataFrame:
+    """Final state columns of every line in ``effects`` (rows of ``expand_to_lines``).
+
+    Each effect row carries its line's stored values (``start``), so no
+    further join with the snapshot is needed.
+    """
     blocks = (effects.withColumn("block", F.floor(F.col("seq") / seq_block))
               .groupBy("line_id", "block")
-              .agg(F.array_sort(F.collect_list(F.struct(*EFFECT_FIELDS))).alias("acts"))
-              .select("line_id", "block", F.expr(_BLOCK_SUMMARY).alias("summary")))
+              .agg(F.any_value("start").alias("start"),
+                   F.array_sort(F.collect_list(F.struct(*EFFECT_FIELDS))).alias("acts"))
+              .select("line_id", "block", "start", F.expr(_BLOCK_SUMMARY).alias("summary")))
     per_line = blocks.groupBy("line_id").agg(
+        F.any_value("start").alias("start"),
         F.array_sort(F.collect_list(F.struct("block", "summary"))).alias("blocks"))
-    start = r.select("id", *STATE_COLUMNS)
-    joined = per_line.join(start, per_line["line_id"] == start["id"], "inner")
-    final = joined.select("id", F.expr(_FINAL).alias("f"))
+    final = per_line.select(F.col("line_id").alias("id"), "start.*", "blocks").select(
+        "id", F.expr(_FINAL).alias("f"))
     return final.select("id", *[F.col(f"f.{c}").alias(c) for c in STATE_COLUMNS])
 
 
@@ -257,7 +276,7 @@ def replay(r: DataFrame, changes: DataFrame, u: DataFrame,
     ``changes`` are normalised actions (one row per seq); no role screening
     happens here.  Returns ``id`` and the six state columns.
     """
-    return fold_effects(r, expand_to_lines(changes, r, u), seq_block)
+    return fold_effects(expand_to_lines(changes, r, u), seq_block)
 
 
 def apply_to_snapshot(r: DataFrame, updated: DataFrame) -> DataFrame:

@@ -151,8 +151,9 @@ SELECT count(*) AS total, count(*) FILTER (WHERE status = 'completed') AS ontime
 
 def top_executors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten busiest executor labels of the default period and the remainder."""
-    _, start, end = _clock(spark)
-    return A.top_executors(_requests(spark, tables_dir), start, end, settings.TOP_EXECUTORS)
+    clock, start, end = _clock(spark)
+    return A.top_executors(_requests(spark, tables_dir), start, end, settings.TOP_EXECUTORS,
+                           clock)
 
 
 TOP_EXECUTORS_SQL = f"""WITH c AS (
@@ -172,14 +173,14 @@ def online_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     and of the chart's drill-down.
     """
     clock, start, end = _clock(spark)
-    r = _requests(spark, tables_dir)
-    summary = A.outcome_summary(r, start, end, clock)
+    per_label = A.executor_tallies(_requests(spark, tables_dir), start, end, clock)
+    summary = A.summary_from_tallies(per_label)
     tallies = summary.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("label"), F.col(c).alias("n"))
         for c in ("total", "ontime", "late", "cancel")])).alias("t"))
     summary_rows = tallies.select(F.lit("summary").alias("section"), "t.label", "t.n",
                                   F.lit(None).cast("int").alias("rank"))
-    ranking = A.top_executors(r, start, end, settings.TOP_EXECUTORS).select(
+    ranking = A.rank_executors(per_label, settings.TOP_EXECUTORS).select(
         F.lit("executors").alias("section"), "label", "n", "rank")
     return summary_rows.unionByName(ranking)
 

@@ -279,7 +279,7 @@ def nightly_rollforward(spark: SparkSession, tables_dir: str,
     sinks.write_parquet(actions.where(~F.col("accepted")).drop("accepted"),
                         f"{target}/rejected/actions")
     accepted = actions.where("accepted").drop("accepted", "reason")
-    sinks.write_parquet(C.fold_effects(r0, C.expand_to_lines(accepted, r0, u)),
+    sinks.write_parquet(C.fold_effects(C.expand_to_lines(accepted, r0, u)),
                         f"{target}/action_results")
     updated = spark.read.parquet(f"{target}/action_results")
     sinks.write_parquet(C.apply_to_snapshot(r4, updated).select(*cols), f"{target}/requests")

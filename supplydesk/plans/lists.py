@@ -86,12 +86,12 @@ def request_list_page(spark: SparkSession, tables_dir: str, page: int = 2) -> Da
         "id", "status", "executor", "date_submitted", "actual_time")
     rows = V.filter_view(r, "default", clock)
     page_rows = N.number_page(rows, [F.desc("id")], (max(page, 1) - 1) * size, size)
-    total = V.count_views(r, clock, size).where(F.col("view") == "default")
+    total = V.count_requests(r, clock).select("n").scalar()
     flagged = L.with_age_flags(page_rows, clock, "cumulative")
     return flagged.select(
         F.col("row_no").cast("int").alias("row_no"), "id", "age_days", "over10", "over3",
-        total.select("n").scalar().alias("total_count"),
-        total.select("pages").scalar().alias("pages"))
+        total.alias("total_count")).withColumn(
+        "pages", F.ceil(F.col("total_count") / size).cast("long"))
 
 
 REQUEST_LIST_PAGE_SQL = f"""WITH {REQUESTS_WITH_DAYS_CTE},
