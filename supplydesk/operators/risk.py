@@ -89,8 +89,8 @@ def risk_pipeline() -> Pipeline:
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC),
                                 outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                               regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25,
+                               regParam=0.01, tol=1e-4)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 

@@ -197,3 +197,22 @@ def users_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 USERS_BY_ROLE_SQL = """SELECT id, username, structural_division FROM users WHERE role = 'executor'"""
+
+
+def request_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request group's lines by state, due and fulfilment span, and closed flag."""
+    r = _t(spark, tables_dir, "requests").select(
+        "group_id", "status", "required_date", "actual_time")
+    return K.request_rollup(r).select("group_id", "lines", "completed", "cancelled", "open",
+                                      "first_due", "last_fulfilled", "closed")
+
+
+REQUEST_ROLLUP_SQL = """SELECT group_id, count(*) AS lines,
+  count(*) FILTER (WHERE status IN ('completed', 'complete')) AS completed,
+  count(*) FILTER (WHERE status IN ('deleted', 'cancelled', 'отмененная')) AS cancelled,
+  count(*) FILTER (WHERE status IS NULL OR status NOT IN ('completed', 'complete', 'deleted',
+                                                          'cancelled', 'отмененная')) AS open,
+  min(required_date) AS first_due, max(actual_time) AS last_fulfilled,
+  count(*) FILTER (WHERE status IS NULL OR status NOT IN ('completed', 'complete', 'deleted',
+                                                          'cancelled', 'отмененная')) = 0 AS closed
+FROM requests WHERE group_id IS NOT NULL GROUP BY group_id"""
