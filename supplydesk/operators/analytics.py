@@ -34,13 +34,17 @@ def in_period(r: DataFrame, start: dt.date | None, end: dt.date | None) -> DataF
     return r.where(cond)
 
 
-def period_rows(r: DataFrame, start: dt.date, end: dt.date, as_of: dt.datetime) -> DataFrame:
-    """Lines of any status filed in the period with ``turnaround_days``, newest first."""
+def period_rows(r: DataFrame, start: dt.date, end: dt.date, as_of: dt.datetime,
+                ordered: bool = True) -> DataFrame:
+    """Lines of any status filed in the period with ``turnaround_days``, newest first.
+
+    ``ordered=False`` skips the global sort for callers that only aggregate.
+    """
     rows = in_period(r, start, end).select(
         "id", "date_submitted", "executor", "status",
         days.turnaround_days(F.col("date_submitted"), F.col("actual_time"), as_of)
         .alias("turnaround_days"))
-    return rows.orderBy(F.desc("date_submitted"), F.desc("id"))
+    return rows.orderBy(F.desc("date_submitted"), F.desc("id")) if ordered else rows
 
 
 def executor_counts(r: DataFrame, start: dt.date, end: dt.date,
@@ -86,23 +90,21 @@ def open_outcome_summary(r: DataFrame, start: dt.date, end: dt.date, as_of: dt.d
     )
 
 
-def executor_tallies(r: DataFrame, start: dt.date, end: dt.date, as_of: dt.datetime) -> DataFrame:
-    """Per executor label in the period: lines, latest filing and the analytics outcomes.
+def executor_tallies(rows: DataFrame) -> DataFrame:
+    """Per executor label over ``period_rows``: lines, latest filing and the analytics outcomes.
 
-    One scan and one aggregation, materialised to the shared work folder:
-    the ranking and the headline tallies are both read off this small table.
+    One aggregation, materialised to the shared work folder: the ranking and
+    the headline tallies are both read off this small table.
     """
-    turnaround = days.turnaround_days(F.col("date_submitted"), F.col("actual_time"), as_of)
-    o = analytics_outcome(F.col("status"), turnaround)
-    tallies = (in_period(r, start, end)
-               .select(executor_label(F.col("executor")).alias("label"), "date_submitted",
-                       o.alias("o"))
+    o = analytics_outcome(F.col("status"), F.col("turnaround_days"))
+    tallies = (rows.select(executor_label(F.col("executor")).alias("label"), "date_submitted",
+                           o.alias("o"))
                .groupBy("label")
                .agg(F.count(F.lit(1)).alias("n"), F.max("date_submitted").alias("latest"),
                     F.count_if(F.col("o") == "ontime").alias("ontime"),
                     F.count_if(F.col("o") == "late").alias("late"),
                     F.count_if(F.col("o") == "cancel").alias("cancel")))
-    ensure_checkpoint_dir(r.sparkSession)
+    ensure_checkpoint_dir(rows.sparkSession)
     return tallies.checkpoint(eager=True)
 
 
@@ -129,7 +131,7 @@ def top_executors(r: DataFrame, start: dt.date, end: dt.date, k: int = TOP_EXECU
                   as_of: dt.datetime | None = None) -> DataFrame:
     """The ``k`` busiest executor labels of the period and one remainder row."""
     clock = as_of or dt.datetime.combine(end, dt.time())
-    return rank_executors(executor_tallies(r, start, end, clock), k)
+    return rank_executors(executor_tallies(period_rows(r, start, end, clock, ordered=False)), k)
 
 
 def summary_from_tallies(tallies: DataFrame) -> DataFrame:

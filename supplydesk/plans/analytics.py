@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,22 +169,54 @@ UNION ALL
 SELECT 11 AS rank, 'Другие' AS label, sum(n) AS n FROM r WHERE rnk > 10 HAVING count(*) > 0"""
 
 
+@dataclass
+class AnalyticsPage:
+    """The online analytics page of one period.
+
+    ``rows`` are the period's lines with turnaround days, persisted so that
+    the tallies, the ranking and any number of drill-downs read them once.
+    """
+
+    rows: DataFrame
+    summary: DataFrame
+    ranking: DataFrame
+
+    def drill(self, executor_label: str | None = None, drill: str | None = None) -> DataFrame:
+        """Lines behind one chart bar: an executor label and a class (completed, late, cancel)."""
+        out = A.drill_outcome(self.rows)
+        if executor_label is not None:
+            out = out.where(F.col("executor_label") == executor_label)
+        if drill is not None:
+            out = out.where(F.col("drill") == drill)
+        return out
+
+    def unpersist(self) -> None:
+        self.rows.unpersist()
+
+
+def analytics_page(spark: SparkSession, tables_dir: str) -> AnalyticsPage:
+    """Period rows, headline tallies and executor ranking for the default period."""
+    clock, start, end = _clock(spark)
+    rows = A.period_rows(_requests(spark, tables_dir), start, end, clock, ordered=False).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    per_label = A.executor_tallies(rows)
+    return AnalyticsPage(rows, A.summary_from_tallies(per_label),
+                         A.rank_executors(per_label, settings.TOP_EXECUTORS))
+
+
 def online_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analytics page for the default period: outcome tallies and the executor ranking.
 
-    The period's detail rows (``period_rows``) are the input of both parts
-    and of the chart's drill-down.
+    The period's detail rows (with turnaround days) stay available on
+    ``analytics_page(...).rows`` for the chart's drill-downs.
     """
-    clock, start, end = _clock(spark)
-    per_label = A.executor_tallies(_requests(spark, tables_dir), start, end, clock)
-    summary = A.summary_from_tallies(per_label)
-    tallies = summary.select(F.explode(F.array(*[
+    page = analytics_page(spark, tables_dir)
+    tallies = page.summary.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("label"), F.col(c).alias("n"))
         for c in ("total", "ontime", "late", "cancel")])).alias("t"))
     summary_rows = tallies.select(F.lit("summary").alias("section"), "t.label", "t.n",
                                   F.lit(None).cast("int").alias("rank"))
-    ranking = A.rank_executors(per_label, settings.TOP_EXECUTORS).select(
-        F.lit("executors").alias("section"), "label", "n", "rank")
+    ranking = page.ranking.select(F.lit("executors").alias("section"), "label", "n", "rank")
     return summary_rows.unionByName(ranking)
 
 

@@ -160,3 +160,13 @@ def test_dispatcher_shipped(spark, r, u):
     assert got[5]["status"] == "shipped" and got[5]["archived"] is True
     assert got[5]["actual_time"] == ts(7, 1, 9, 0, 1)
     assert notifications_for(spark, r, u, rows) == ["tech1", "tech2", "tech2"]
+
+
+def test_analytics_page_drill_reads_the_period_rows(spark, small_dir):
+    from supplydesk.plans.analytics import analytics_page
+    page = analytics_page(spark, small_dir)
+    late = page.drill(drill="late").count()
+    assert late == page.rows.where(F.col("turnaround_days") > 10).count()
+    total = page.summary.first()["total"]
+    assert total == page.rows.count() == sum(x["n"] for x in page.ranking.collect())
+    page.unpersist()
