@@ -1,8 +1,7 @@
 """Assignment, status, confirm, cancel and delete actions applied to the requests table.
 
-The application updates one row per HTTP call; here a whole table of
-actions is applied to a snapshot, giving the state that executing them one
-at a time in ``seq`` order would give.
+A whole table of actions is applied to a snapshot at once, giving the
+state that executing them one at a time in ``seq`` order would give.
 
 Most actions simply overwrite some columns, but two depend on the state
 they meet: ``claim`` acts only on a ``new`` line with no assignee id, and

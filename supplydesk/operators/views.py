@@ -1,9 +1,10 @@
 """The request list: named views with role visibility, field filters, counts,
 search and display forms.
 
-The list and its count follow different rules (the count is a separate
-statement in the application), and both are kept: ``list_views`` gives the
-rows each view lists and ``count_views`` the number the count query reports.
+The list and the count shown above it follow different rules, and both
+are kept: ``list_predicate`` decides which lines the list shows and
+``count_predicate`` which lines the count reports, so the two numbers can
+differ exactly as the desk's screens show them.
 """
 
 from __future__ import annotations
