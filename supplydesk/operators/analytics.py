@@ -190,16 +190,23 @@ def dashboard_breakdown(r: DataFrame, as_of: dt.datetime, start: dt.date | None
             .select("c.dimension", "c.label", "c.n"))
 
 
-def drill_dimension(r: DataFrame, as_of: dt.datetime) -> DataFrame:
+def drill_dimension(r: DataFrame, as_of: dt.datetime, dimension: str | None = None,
+                    label: str | None = None) -> DataFrame:
     """Every line once per dashboard dimension, labelled as the breakdown counts it.
 
     Filtering by ``(dimension, label)`` gives exactly the lines behind that
-    bucket of ``dashboard_breakdown``.
+    bucket of ``dashboard_breakdown``; the two arguments apply that filter.
     """
-    return _dimension_rows(r, as_of, ["id", "date_submitted"])
+    out = _dimension_rows(r, as_of, ["id", "date_submitted"])
+    if dimension is not None:
+        out = out.where(F.col("dimension") == dimension)
+    if label is not None:
+        out = out.where(F.col("label") == label)
+    return out
 
 
-def drill_outcome(rows: DataFrame) -> DataFrame:
+def drill_outcome(rows: DataFrame, executor: str | None = None,
+                  drill: str | None = None) -> DataFrame:
     """Drill classes of the analytics chart over ``period_rows``.
 
     ``completed``: status completed within 10 days; ``late``: more than 10
@@ -212,10 +219,15 @@ def drill_outcome(rows: DataFrame) -> DataFrame:
         F.when(td > OVERDUE_DAYS, F.lit("late")),
         F.when(is_in(st, CANCELLED), F.lit("cancel")),
     )
-    return (rows.select("id", executor_label(F.col("executor")).alias("executor_label"),
-                        "date_submitted", "status", "turnaround_days",
-                        F.explode(F.filter(classes, lambda c: c.isNotNull())).alias("drill"))
-            .select("id", "drill", "executor_label", "date_submitted", "status", "turnaround_days"))
+    out = (rows.select("id", executor_label(F.col("executor")).alias("executor_label"),
+                       "date_submitted", "status", "turnaround_days",
+                       F.explode(F.filter(classes, lambda c: c.isNotNull())).alias("drill"))
+           .select("id", "drill", "executor_label", "date_submitted", "status", "turnaround_days"))
+    if executor is not None:
+        out = out.where(F.col("executor_label") == executor)
+    if drill is not None:
+        out = out.where(F.col("drill") == drill)
+    return out
 
 
 def turnaround_percentiles(r: DataFrame, as_of: dt.datetime, accuracy: int = 10000) -> DataFrame:

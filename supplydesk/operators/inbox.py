@@ -16,8 +16,14 @@ def unread_counts(notifications: DataFrame) -> DataFrame:
         F.count_if(F.col("is_read") == F.lit(False)).alias("unread"))
 
 
-def inboxes(notifications: DataFrame) -> DataFrame:
-    """Every notification with its place in the user's inbox, newest first."""
+def inboxes(notifications: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Every notification with its place in the user's inbox, newest first.
+
+    ``users`` (a one-column table of user names) limits the result to those inboxes.
+    """
+    if users is not None:
+        keys = users.select(F.col(users.columns[0]).alias("username")).distinct()
+        notifications = notifications.join(broadcast_if_small(keys), "username", "left_semi")
     order = [F.desc("created_at"), F.desc("id")]
     return number_within_groups(notifications, ["username"], order, "inbox_pos")
 
@@ -43,8 +49,14 @@ def mark_read(notifications: DataFrame, keys: DataFrame, by: str = "username") -
     ).drop("_k")
 
 
-def comment_threads(comments: DataFrame) -> DataFrame:
-    """Each line's comments numbered newest first, with the display time ``dd.MM.yyyy HH:mm``."""
+def comment_threads(comments: DataFrame, position_ids: DataFrame | None = None) -> DataFrame:
+    """Each line's comments numbered newest first, with the display time ``dd.MM.yyyy HH:mm``.
+
+    ``position_ids`` (a one-column table of line ids) limits the result to those threads.
+    """
+    if position_ids is not None:
+        keys = position_ids.select(F.col(position_ids.columns[0]).alias("position_id")).distinct()
+        comments = comments.join(broadcast_if_small(keys), "position_id", "left_semi")
     threads = number_within_groups(comments, ["position_id"], [F.desc("id")], "thread_pos")
     return threads.withColumn("created_text", F.date_format("created_at", "dd.MM.yyyy HH:mm"))
 

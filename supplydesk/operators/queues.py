@@ -57,11 +57,16 @@ def technologist_pending(r: DataFrame, u: DataFrame) -> DataFrame:
     return number_rows(pairs, queue_order() + [F.col("author_id").asc()], "queue_pos")
 
 
-def dispatcher_queue(r: DataFrame) -> DataFrame:
-    """Each assignee's open, unarchived head lines, numbered per ``executor_id`` by due date."""
+def dispatcher_queue(r: DataFrame, executor_id: int | None = None) -> DataFrame:
+    """Each assignee's open, unarchived head lines, numbered per ``executor_id`` by due date.
+
+    ``executor_id`` selects one assignee's queue.
+    """
     lines = head_lines(r).where(
         (F.col("archived") == F.lit(False)) & not_in(F.col("status"), CLOSED)
         & F.col("executor_id").isNotNull())
+    if executor_id is not None:
+        lines = lines.where(F.col("executor_id") == executor_id)
     return number_within_groups(lines, ["executor_id"], queue_order(), "queue_pos")
 
 
@@ -72,12 +77,15 @@ def pending_queue(r: DataFrame) -> DataFrame:
     return number_rows(lines, queue_order(), "queue_pos")
 
 
-def shift_queue(r: DataFrame) -> DataFrame:
-    """Every shift's lines except status ``cancelled``, keyed by the shift as the database matches it.
+def shift_queue(r: DataFrame, shift: str | None = None) -> DataFrame:
+    """Every shift's lines except status ``cancelled``, keyed by the shift as the desk matches it.
 
-    ``shift_key`` is the shift lower-cased with trailing spaces removed.
+    ``shift_key`` is the shift lower-cased with trailing spaces removed;
+    ``shift`` selects one shift by that key.
     """
     lines = r.where(F.col("shift").isNotNull() & not_in(F.col("status"), ("cancelled",)))
+    if shift is not None:
+        lines = lines.where(name_key(F.col("shift")) == shift.lower().rstrip(" "))
     return (lines.withColumn("shift_key", name_key(F.col("shift")))
             .sortWithinPartitions("shift_key", F.desc("date_submitted")))
 

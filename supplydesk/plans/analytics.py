@@ -183,12 +183,7 @@ class AnalyticsPage:
 
     def drill(self, executor_label: str | None = None, drill: str | None = None) -> DataFrame:
         """Lines behind one chart bar: an executor label and a class (completed, late, cancel)."""
-        out = A.drill_outcome(self.rows)
-        if executor_label is not None:
-            out = out.where(F.col("executor_label") == executor_label)
-        if drill is not None:
-            out = out.where(F.col("drill") == drill)
-        return out
+        return A.drill_outcome(self.rows, executor_label, drill)
 
     def unpersist(self) -> None:
         self.rows.unpersist()

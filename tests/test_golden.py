@@ -170,3 +170,19 @@ def test_analytics_page_drill_reads_the_period_rows(spark, small_dir):
     total = page.summary.first()["total"]
     assert total == page.rows.count() == sum(x["n"] for x in page.ranking.collect())
     page.unpersist()
+
+
+def test_single_viewer_filters(spark, r):
+    from supplydesk.operators import inbox as I
+    assert [x["id"] for x in Q.dispatcher_queue(r, 3).collect()] == [5]
+    assert Q.dispatcher_queue(r, 99).count() == 0
+    assert Q.shift_queue(r, "1 ").count() == 12
+    rows = A.period_rows(r, *JUNE, AS_OF)
+    assert sorted(ids(A.drill_outcome(rows, "exec2", "late"))) == [7, 8]
+    bucket = A.drill_dimension(r, AS_OF, "executor", "—")
+    assert sorted(ids(bucket)) == [1, 2, 9, 12]
+    c = spark.createDataFrame([(1, 5, "a", "x", None), (2, 5, "b", "y", None), (3, 6, "a", "z", None)],
+                              "id long, position_id long, username string, comment string, "
+                              "created_at timestamp_ntz")
+    t = I.comment_threads(c, spark.createDataFrame([(5,)], "p long")).collect()
+    assert sorted((x["id"], x["thread_pos"]) for x in t) == [(1, 2), (2, 1)]
