@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) on the cluster's file system."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on the cluster's file system."""
     fs, hpath = _fs(spark, path)
