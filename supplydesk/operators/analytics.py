@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplydesk.functions import days, literal_rows
-from supplydesk.functions.statuses import CANCELLED, CLOSED, is_in, not_in
+from supplydesk.functions.statuses import CANCELLED, CLOSED, is_in
 from supplydesk.functions.text import OTHERS, executor_label, null_label
 from supplydesk.operators.lines import analytics_outcome, dashboard_outcome
 from supplydesk.session import ensure_checkpoint_dir
@@ -254,9 +254,3 @@ def open_only(r: DataFrame) -> DataFrame:
     """Lines that are neither completed nor cancelled by a technologist (NULL status kept)."""
     return r.where(~is_in(F.col("status"), CLOSED))
 
-
-__all__ = [
-    "in_period", "period_rows", "executor_counts", "outcome_summary", "open_outcome_summary",
-    "top_executors", "dashboard_breakdown", "drill_dimension", "drill_outcome",
-    "turnaround_percentiles", "open_only", "not_in",
-]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +105,3 @@ def export_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     written = spark.read.text(target).withColumnRenamed("value", "json")
     return written.select(F.get_json_object("json", "$.id").cast("long").alias("id"), "json")
 
-
-def parse_export(text: str) -> dict:
-    """Parse one exported document (used to check round trips)."""
-    return json.loads(text)
