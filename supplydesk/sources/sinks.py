@@ -74,6 +74,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def append_parquet(df: DataFrame, path: str, partition_by: list[str]) -> str:
+    """Add ``df`` to a partitioned Parquet table, creating it if needed; nothing is replaced."""
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return path
+
+
 def write_spreadsheet_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """CSV that spreadsheet tools open with Cyrillic intact.
 
