@@ -63,8 +63,8 @@ def exact_copies(df: DataFrame, id_col: str, text_col: str, bucket_entries: int
 
     chained = index.where("n > 1").select("key").hint("shuffle_hash")
     classes = (texts.withColumn("key", F.xxhash64("text")).join(chained, "key", "left_semi")
-               .groupBy("key", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-               .select("key", F.sha2("text", 256).alias("sha"), "keep_id", "group_size"))
+               .groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+               .select(F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("sha"), "keep_id", "group_size"))
     keep = F.coalesce("keep_id", "id")
     return digests.join(classes, ["key", "sha"], "left").select(
         F.col("id").alias(id_col), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
