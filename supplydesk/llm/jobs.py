@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplydesk.llm import bpe, exact_copies as copies, language, neighbours, packing, toxicity, url_filter
+from supplydesk.llm import bpe, exact_copies as copies, language, near_copies as near, neighbours, packing, toxicity, url_filter
 from supplydesk.llm.tables import read
 
 
@@ -52,3 +52,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 nearest embeddings of every hundredth one."""
     embeddings = read(spark, tables_dir, "embeddings")
     return neighbours.nearest(embeddings, embeddings.where("vec_id % 100 = 0"), "vec_id", "embedding")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs, and the one of each that stays."""
+    return near.near_copies(read(spark, tables_dir, "documents"), "doc_id", "text", words=2)
