@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplydesk.llm import bpe, exact_copies as copies, language, near_copies as near, neighbours, packing, toxicity, url_filter
+from supplydesk.llm import bpe, exact_copies as copies, language, near_copies as near, neighbours, packing, passages, toxicity, url_filter
 from supplydesk.llm.tables import read
 
 
@@ -57,3 +57,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their word pairs, and the one of each that stays."""
     return near.near_copies(read(spark, tables_dir, "documents"), "doc_id", "text", words=2)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is passages of 100 bytes or more that occurred before."""
+    return passages.remove_repeated(read(spark, tables_dir, "documents"), "doc_id", "text").drop("kept_text")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from supplydesk.llm.components import components
 from supplydesk.llm.hashing import SpanHashes, mix, symbol_values
-from supplydesk.llm.tables import small_batches, stored
+from supplydesk.llm.tables import small_batches, stored, with_last
 
 #: Words in a shingle, and the percentage of all shingles that linked texts have in common.
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
@@ -185,7 +185,7 @@ def _still_apart(rows: DataFrame, most_bits: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
-        for table, final in _with_last(batches):
+        for table, final in with_last(batches):
             table = table if rest is None else pa.concat_tables([rest, table])
             key = np.stack([table["key"].to_numpy(), table["part"].to_numpy()])
             cuts = np.flatnonzero((np.diff(key, axis=1) != 0).any(0)) + 1
@@ -201,17 +201,6 @@ def _still_apart(rows: DataFrame, most_bits: int) -> DataFrame:
     return rows.select("key", "part", "id", "component", "sketch").mapInArrow(run, "a long, b long")
 
 
-def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
-    """Each batch as a table, and whether it is the last."""
-    held = None
-    for batch in batches:
-        if held is not None:
-            yield pa.Table.from_batches([held]), False
-        held = batch
-    if held is not None:
-        yield pa.Table.from_batches([held]), True
-
-
 def near_copies(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS,
                 percent: int = SIMILAR_PERCENT, bucket_part: int = BUCKET_PART) -> DataFrame:
     """Groups of near copies: ``id_col``, ``n_shingles``, ``component_id`` and ``kept``.

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from supplydesk.session import new_run_id, work_dir
@@ -44,3 +46,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
+
+
+def with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
+    """Each batch as a table, and whether it is the last."""
+    held = None
+    for batch in batches:
+        if held is not None:
+            yield pa.Table.from_batches([held]), False
+        held = batch
+    if held is not None:
+        yield pa.Table.from_batches([held]), True

@@ -195,3 +195,16 @@ def score(df: DataFrame, id_col: str, text_col: str, model: SeverityModel, rejec
 
     kind = df.schema[id_col].dataType.simpleString()
     return df.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, severity double, kept boolean")
+
+
+def keep_clean(df: DataFrame, text_col: str, model: SeverityModel, reject_from: float = REJECT_FROM) -> DataFrame:
+    """The rows of ``df`` whose text is below ``reject_from``, with all their columns; nothing is shuffled."""
+    small_batches(df.sparkSession)
+    sent = df.sparkSession.sparkContext.broadcast(model)
+    at = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(sent.value.severity(batch.column(at).to_pylist()) < reject_from))
+
+    return df.mapInArrow(run, df.schema)
