@@ -3,11 +3,12 @@
 A text is the set of its word shingles.  Its MinHash samples serve twice.
 Bands of samples bring similar texts into common buckets, and all samples
 together are folded into an odd sketch, a bitmap of parities: the more samples
-two texts share, the fewer bits differ, which estimates high similarities well.
-Candidates that pass this test are confirmed on their full sets.
+two texts share, the fewer bits differ, which estimates high similarities well.  A second
+odd sketch, of all shingles, parts the pairs around the wanted similarity where
+sets are small.  Candidates that pass are confirmed on their full sets.
 
-In each bucket, all texts are first compared with a single one.  That joins most
-of a large group at once, and only pairs that are still apart are compared next.
+Within a bucket, pairs that are clearly similar only yield the links that hold a
+group together, so a large group of copies yields about as many as it has texts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplydesk.llm.components import components
@@ -28,8 +29,8 @@ SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 #: Bands of MinHash samples and samples in each: a pair at 80 % has no band in common with a chance of 3 in a million.
 BANDS, BAND_SAMPLES = 24, 4
 SAMPLES = BANDS * BAND_SAMPLES
-#: 64-bit words in an odd sketch.
-SKETCH_WORDS = 8
+#: 64-bit words in the odd sketches of the samples and of all shingles.
+SKETCH_WORDS, SET_WORDS = 8, 16
 #: Standard errors below the wanted similarity at which the sketches of a pair may put it.
 TOLERANCE = 4.5
 #: Texts of a bucket that are compared in one place; a larger bucket is split, and all its parts meet in pairs.
@@ -78,21 +79,27 @@ def minhash(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """The parity of the number of samples that fall on each bit, for each row of samples."""
-    bits = mix(samples ^ _SHIFTS) % np.uint64(64 * SKETCH_WORDS)
-    rows = np.repeat(np.arange(len(samples)), SAMPLES) * 64 * SKETCH_WORDS
-    counts = np.bincount(rows + bits.ravel().astype(np.int64), minlength=len(samples) * 64 * SKETCH_WORDS)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64).reshape(len(samples), SKETCH_WORDS)
+def odd_sketches(values: np.ndarray, first: np.ndarray, words: int) -> np.ndarray:
+    """For each group of values, the parity of how many fall on each of ``64 * words`` bits."""
+    bits = 64 * words
+    row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(values))))
+    counts = np.bincount(row * bits + (mix(values) % np.uint64(bits)).astype(np.int64), minlength=len(first) * bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64).reshape(len(first), words)
 
 
-def most_differing_bits(percent: int) -> int:
-    """Sketches that differ in more bits belong to sets less similar than ``percent``."""
+def differing_bits(unlike: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of the bits in which sketches differ, if so many values are unlike."""
+    bits = 64 * words
+    fade = np.exp(-4 * unlike / bits)
+    return bits * (1 - np.sqrt(fade)) / 2, np.sqrt(np.maximum(bits * (1 - fade) / 4 - unlike * fade, 1))
+
+
+def most_sample_bits(percent: int) -> int:
+    """Sketches of samples that differ in more bits belong to sets less similar than ``percent``."""
     share = percent / 100
-    share -= TOLERANCE * np.sqrt(share * (1 - share) / SAMPLES)
-    bits, unlike = 64 * SKETCH_WORDS, 2 * SAMPLES * (1 - max(share, 0))
-    expected = bits * (1 - np.exp(-2 * unlike / bits)) / 2
-    return int(np.ceil(expected + TOLERANCE * np.sqrt(unlike * unlike / bits)))
+    share = max(share - TOLERANCE * np.sqrt(share * (1 - share) / SAMPLES), 0)
+    mean, spread = differing_bits(np.array(2 * SAMPLES * (1 - share)), SKETCH_WORDS)
+    return int(np.ceil(mean + TOLERANCE * spread))
 
 
 def _chunks(texts: list[str | None], limit: int = 1 << 22) -> Iterator[list[bytes]]:
@@ -109,7 +116,7 @@ def _chunks(texts: list[str | None], limit: int = 1 << 22) -> Iterator[list[byte
 
 
 def signatures(texts: DataFrame, words: int) -> DataFrame:
-    """``id``, number of shingles ``n``, ``same`` (hash of the set), ``bands`` and ``sketch`` of each text."""
+    """``id``, number of shingles ``n``, ``same`` (hash of the set), ``bands`` and ``sketch`` (both sketches, joined) of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -120,14 +127,18 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
                 samples = minhash(shingles, first[full])
                 same = np.zeros((len(part), 2), np.int64)
                 band = np.zeros((len(part), BANDS), np.int64)
-                sketch = np.zeros((len(part), SKETCH_WORDS), np.int64)
+                sketch = np.zeros((len(part), SKETCH_WORDS + SET_WORDS), np.int64)
                 if len(full):
                     same[full, 0] = np.add.reduceat(mix(shingles), first[full]).view(np.int64)
                     same[full, 1] = np.add.reduceat(mix(shingles ^ _SHIFTS[0]), first[full]).view(np.int64)
                     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
                     for k in range(BAND_SAMPLES):
                         keys = mix(keys * np.uint64(31) + samples[:, k::BAND_SAMPLES])
-                    band[full], sketch[full] = keys.view(np.int64), odd_sketches(samples).view(np.int64)
+                    band[full] = keys.view(np.int64)
+                    marked = (samples ^ _SHIFTS).ravel()  # the same value counts apart in each sample
+                    sketch[full] = np.concatenate([
+                        odd_sketches(marked, np.arange(len(full)) * SAMPLES, SKETCH_WORDS),
+                        odd_sketches(shingles, first[full], SET_WORDS)], 1).view(np.int64)
                 arrays = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(part)), pa.array(n.astype(np.int64)), arrays(same), arrays(band),
@@ -155,34 +166,45 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("id", "text").mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, shingles array<long>")
 
 
-def _differing_bits(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
     pairs = stored(pairs.select("a", "b").distinct(), "pairs")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(_sets(texts.join(ids, "id", "left_semi"), words), "sets")
+    sets = stored(_sets(texts.join(ids.hint("shuffle_hash"), "id", "left_semi"), words), "sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return stored(pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common).where(
         100 * F.col("common") >= percent * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b"), "linked")
 
 
-def _still_apart(rows: DataFrame, most_bits: int) -> DataFrame:
-    """Pairs of similar sketches in one part of a bucket whose components differ.
-
-    ``rows`` has ``key``, ``part``, ``id``, ``component`` and ``sketch``, with
-    each part of a bucket together and in order.
+def similar_pairs(ids: np.ndarray, sizes: np.ndarray, sketch: np.ndarray,
+                  percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of one bucket that may be linked and are not held together by others that surely are."""
+    group = np.arange(len(ids))
+    samples, whole = sketch[:, :SKETCH_WORDS], sketch[:, SKETCH_WORDS:]
+    most_bits, unlike_share = most_sample_bits(percent), (100 - percent) / (100 + percent)
+    for i in range(len(ids) - 1):
+        other = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
+        other = other[np.bitwise_count(samples[other] ^ samples[i]).sum(1) <= most_bits]
+        if not len(other):
+            continue
+        apart = np.bitwise_count(whole[other] ^ whole[i]).sum(1)
+        mean, spread = differing_bits(unlike_share * (sizes[other] + sizes[i]), SET_WORDS)
+        sure = other[apart < mean - TOLERANCE * spread]
+        sure = sure[np.unique(group[sure], return_index=True)[1]]
+        unsure = other[(apart >= mean - TOLERANCE * spread) & (apart <= mean + TOLERANCE * spread)]
+        unsure = unsure[~np.isin(group[unsure], group[sure])]
+        group[np.isin(group, group[sure])] = group[i]
+        near = ids[np.concatenate([sure, unsure])]
+        yield np.minimum(near, ids[i]), np.maximum(near, ids[i])
+
+
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
+    """The ``similar_pairs`` of all buckets.
+
+    ``rows`` has ``key``, ``part``, ``id``, ``n`` and ``sketch``, with each part
+    of a bucket together and in order.
     """
-    def pairs(ids: np.ndarray, component: np.ndarray, sketch: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for i in range(len(ids) - 1):
-            other = i + 1 + np.flatnonzero(component[i + 1:] != component[i])
-            apart = np.bitwise_count(sketch[other] ^ sketch[i]).sum(1)
-            near = ids[other[apart <= most_bits]]
-            yield np.minimum(near, ids[i]), np.maximum(near, ids[i])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
         for table, final in with_last(batches):
@@ -190,15 +212,15 @@ def _still_apart(rows: DataFrame, most_bits: int) -> DataFrame:
             key = np.stack([table["key"].to_numpy(), table["part"].to_numpy()])
             cuts = np.flatnonzero((np.diff(key, axis=1) != 0).any(0)) + 1
             ends = [*cuts.tolist(), table.num_rows] if final else cuts.tolist()
-            ids, component = table["id"].to_numpy(), table["component"].to_numpy()
-            sketch = np.array(table["sketch"].to_pylist(), np.int64).reshape(-1, SKETCH_WORDS).view(np.uint64)
-            found = [x for a, b in zip([0, *ends], ends) for x in pairs(ids[a:b], component[a:b], sketch[a:b])]
+            ids, sizes = table["id"].to_numpy(), table["n"].to_numpy()
+            sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).view(np.uint64)
+            found = [x for a, b in zip([0, *ends], ends) for x in similar_pairs(ids[a:b], sizes[a:b], sketch[a:b], percent)]
             if found:
                 a, b = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
             rest = table.slice(ends[-1] if ends else 0)
 
-    return rows.select("key", "part", "id", "component", "sketch").mapInArrow(run, "a long, b long")
+    return rows.select("key", "part", "id", "n", "sketch").mapInArrow(run, "a long, b long")
 
 
 def near_copies(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS,
@@ -213,32 +235,19 @@ def near_copies(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_
     """
     small_batches(df.sparkSession)
     texts = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    most_bits = most_differing_bits(percent)
     signed = stored(signatures(texts, words), "signatures")
     # Texts with the same set are one from here on.
     sets = stored(signed.where("n > 0").groupBy("same").agg(F.min("id").alias("id"), F.first("bands").alias("bands"),
-                                                            F.first("sketch").alias("sketch")), "distinct-sets")
+                                                            F.first("sketch").alias("sketch"), F.first("n").alias("n")),
+                  "distinct-sets")
     banded = sets.select("id", F.explode("bands").alias("key"))
-    buckets = stored(banded.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("lead"))
-                     .where("size > 1"), "buckets")
-    placed = stored(banded.join(buckets, "key"), "placed")
-
-    sketches = sets.select("id", "sketch")
-    pairs = (placed.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
-             .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-             .where(_differing_bits(F.col("sketch_a"), F.col("sketch_b")) <= most_bits))
-    links = _confirmed(pairs, texts, words, percent)
-
-    joined = components(links)
-    placed = placed.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
-    rows = placed.join(mixed.select("key"), "key", "left_semi").join(sketches, "id")
+    buckets = banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    rows = stored(banded.join(buckets, "key"), "buckets").join(sets.select("id", "n", "sketch"), "id")
     parts = F.ceil(F.col("size") / bucket_part).cast("int")
     own = F.pmod(F.xxhash64("id"), parts).cast("int")
     meets = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.least(own, other) * parts + F.greatest(own, other))
     rows = rows.withColumn("part", F.explode(meets)).repartition("key", "part").sortWithinPartitions("key", "part", "id")
-    links = links.unionByName(_confirmed(_still_apart(rows, most_bits), texts, words, percent))
+    links = _confirmed(_candidates(rows, percent), texts, words, percent)
 
     of_set = sets.select("same", F.col("id").alias("node")).join(components(links), "node", "left").select(
         "same", F.coalesce("component", "node").alias("component"))
