@@ -183,20 +183,22 @@ def similar_pairs(ids: np.ndarray, sizes: np.ndarray, sketch: np.ndarray,
     group = np.arange(len(ids))
     samples, whole = sketch[:, :SKETCH_WORDS], sketch[:, SKETCH_WORDS:]
     most_bits, unlike_share = most_sample_bits(percent), (100 - percent) / (100 + percent)
-    for i in range(len(ids) - 1):
-        other = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
-        other = other[np.bitwise_count(samples[other] ^ samples[i]).sum(1) <= most_bits]
-        if not len(other):
-            continue
-        apart = np.bitwise_count(whole[other] ^ whole[i]).sum(1)
-        mean, spread = differing_bits(unlike_share * (sizes[other] + sizes[i]), SET_WORDS)
-        sure = other[apart < mean - TOLERANCE * spread]
-        sure = sure[np.unique(group[sure], return_index=True)[1]]
-        unsure = other[(apart >= mean - TOLERANCE * spread) & (apart <= mean + TOLERANCE * spread)]
-        unsure = unsure[~np.isin(group[unsure], group[sure])]
-        group[np.isin(group, group[sure])] = group[i]
-        near = ids[np.concatenate([sure, unsure])]
-        yield np.minimum(near, ids[i]), np.maximum(near, ids[i])
+    for wanted in ("sure", "unsure"):  # all sure links first, as they leave fewer groups apart
+        for i in range(len(ids) - 1):
+            other = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
+            other = other[np.bitwise_count(samples[other] ^ samples[i]).sum(1) <= most_bits]
+            if not len(other):
+                continue
+            apart = np.bitwise_count(whole[other] ^ whole[i]).sum(1)
+            mean, spread = differing_bits(unlike_share * (sizes[other] + sizes[i]), SET_WORDS)
+            sure = apart < mean - TOLERANCE * spread
+            if wanted == "sure":
+                found = other[sure]
+                found = found[np.unique(group[found], return_index=True)[1]]
+                group[np.isin(group, group[found])] = group[i]
+            else:
+                found = other[apart <= mean + TOLERANCE * spread]
+            yield np.minimum(ids[found], ids[i]), np.maximum(ids[found], ids[i])
 
 
 def _candidates(rows: DataFrame, percent: int) -> DataFrame:
