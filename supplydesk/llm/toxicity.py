@@ -97,7 +97,7 @@ def fit_cumulative_link(features: np.ndarray, grades: np.ndarray, steps: int = S
     for step in range(1, steps + 1):
         weights, gaps = now[:features.shape[1]], np.exp(now[features.shape[1] + 1:])
         thresholds = now[features.shape[1]] + np.concatenate([[0], np.cumsum(gaps)])
-        above = _logistic((features @ weights)[:, None] - thresholds)
+        above = _logistic((features @ weights.astype(features.dtype))[:, None] - thresholds)
         edges = np.concatenate([np.ones((len(rows), 1)), above, np.zeros((len(rows), 1))], 1)
         chance = np.maximum(edges[rows, grades] - edges[rows, grades + 1], 1e-12)
         slope = edges * (1 - edges)
@@ -107,7 +107,7 @@ def fit_cumulative_link(features: np.ndarray, grades: np.ndarray, steps: int = S
         by_threshold[rows, grades + 1] += lower
         by_threshold = by_threshold[:, 1:-1].mean(0)
         later = np.cumsum(by_threshold[::-1])[::-1]
-        gradient = np.concatenate([features.T @ (upper - lower) / len(rows) - ridge * weights,
+        gradient = np.concatenate([(upper - lower).astype(features.dtype) @ features / len(rows) - ridge * weights,
                                    later[:1], later[1:] * gaps])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
         now += 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-9)
