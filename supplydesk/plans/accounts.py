@@ -47,9 +47,10 @@ def update_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     u = load_table(spark, tables_dir, "users")
     edits = load_table(spark, tables_dir, "profile_edits")
     target = sinks.output_dir(spark, "update_profiles", out_dir)
-    sinks.write_parquet(U.update_profiles(u, edits), f"{target}/users")
-    written = spark.read.parquet(f"{target}/users")
-    return written.where("edited").select("id", "username", *U.PROFILE_FIELDS)
+    updated = U.update_profiles(u, edits)
+    sinks.write_parquet(updated.select(*USERS.fieldNames()), f"{target}/users")
+    sinks.write_parquet(updated.where("edited").select("id", "username", *U.PROFILE_FIELDS), f"{target}/edited")
+    return spark.read.parquet(f"{target}/edited")
 
 
 UPDATE_PROFILES_SQL = """WITH e AS (

@@ -281,7 +281,7 @@ UNION ALL SELECT 'outcome', outcome, id, date_submitted FROM d"""
 def drill_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drill classes of the analytics chart over the default period's rows."""
     clock, start, end = _clock(spark)
-    return A.drill_outcome(A.period_rows(_requests(spark, tables_dir), start, end, clock))
+    return A.drill_outcome(A.period_rows(_requests(spark, tables_dir), start, end, clock, ordered=False))
 
 
 DRILL_OUTCOME_SQL = f"""WITH {REQUESTS_WITH_DAYS_CTE},

@@ -62,8 +62,6 @@ def write_period_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     lines = _lines(spark, tables_dir, executors, statuses)
     target = sinks.output_dir(spark, "period_report", out_dir)
     detail = R.report_rows(lines).select("section", *R.REPORT_COLUMNS)
-    detail = detail.withColumn("date_submitted", F.date_format("date_submitted", "dd.MM.yyyy")) \
-                   .withColumn("required_date", F.date_format("required_date", "dd.MM.yyyy"))
     sinks.write_parquet(detail, f"{target}/rows", ["section"])
     sinks.write_spreadsheet_csv(spark.read.parquet(f"{target}/rows"), f"{target}/sections",
                                 ["section"])
@@ -98,7 +96,7 @@ def export_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     written to a new folder; returns the ``(id, json)`` rows as written."""
     clock = settings.as_of(spark)
     start, end = settings.default_period(clock)
-    rows = A.period_rows(load_table(spark, tables_dir, "requests"), start, end, clock)
+    rows = A.period_rows(load_table(spark, tables_dir, "requests"), start, end, clock, ordered=False)
     docs = export_rows(rows)
     target = sinks.output_dir(spark, "export_json", out_dir)
     sinks.write_json_lines(docs, "json", target)

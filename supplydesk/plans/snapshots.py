@@ -51,10 +51,12 @@ def load_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = N
             F.lit(name).alias("table_name"), F.lit(1).alias("l"), F.lit(0).alias("q"))
         quarantined = spark.read.parquet(f"{target}/quarantine/{name}").select(
             F.lit(name).alias("table_name"), F.lit(0).alias("l"), F.lit(1).alias("q"))
-        parts += [loaded, quarantined]
+        # An empty table still gets its row.
+        nothing = spark.range(1).select(F.lit(name).alias("table_name"), F.lit(0).alias("l"), F.lit(0).alias("q"))
+        parts += [loaded, quarantined, nothing]
     rows = reduce(DataFrame.unionByName, parts)
     return rows.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_read"), F.sum("l").cast("long").alias("rows_loaded"),
+        F.sum(F.col("l") + F.col("q")).cast("long").alias("rows_read"), F.sum("l").cast("long").alias("rows_loaded"),
         F.sum("q").cast("long").alias("rows_quarantined"))
 
 
