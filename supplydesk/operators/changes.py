@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from supplydesk.functions.statuses import PROGRESS_PHRASES, label_map
 from supplydesk.functions.text import form_trim
-from supplydesk.operators.joins import broadcast_if_small
 
 # The twelve action kinds.
 KINDS = ("assign_name", "assign_id", "claim", "dispatcher_status", "executor_status",
@@ -97,8 +96,7 @@ def screen_changes(changes: DataFrame, u: DataFrame) -> DataFrame:
     name.  ``reason`` is NULL when accepted, ``unknown_actor`` or ``role``.
     Whether the target exists is not checked here.
     """
-    roles = broadcast_if_small(
-        u.groupBy("username").agg(F.collect_set("role").alias("_roles")))
+    roles = u.groupBy("username").agg(F.collect_set("role").alias("_roles"))
     allowed = F.create_map(*[x for kind, rs in ALLOWED_ROLES.items()
                              for x in (F.lit(kind), F.array(*[F.lit(r) for r in rs]))])
     joined = changes.join(roles, changes["actor"] == roles["username"], "left").drop(
@@ -163,47 +161,30 @@ def expand_to_lines(changes: DataFrame, r: DataFrame, u: DataFrame) -> DataFrame
     each once; ``delete_group`` the lines of the target group.  Status
     actions without a status alter nothing and are dropped.
 
-    The plan is one pipeline, so the action log is read once and the lines
-    twice (by id, then by group): actions are joined to their target line,
-    each action lists the lines it asks for (the target itself, or a group),
-    and a left join by group resolves the group requests.  Each hit carries
-    its line's stored state columns, which the fold starts from.
+    Actions that hit only their target take it from a join by id.  Only group
+    actions reach the join by group.  Each hit carries its line's stored state
+    columns, which the fold starts from.
     """
     acts = changes.where(~(F.col("kind").isin(*STATUS_KINDS) & F.col("status").isNull()))
     state = [F.col(c).alias(f"_s_{c}") for c in STATE_COLUMNS]
-    by_id = r.select(F.col("id").alias("_t_id"), F.col("group_id").alias("_t_group"), *state)
-    first = acts.join(by_id, acts["target_id"] == by_id["_t_id"], "left")
-    kind, target = F.col("kind"), F.col("target_id")
-    found = F.col("_t_id").isNotNull()
-    line_kinds = [k for k in KINDS if k not in ("confirm_group", "cancel_group", "delete_group")]
-
-    def ask(mode: str, key):
-        return F.struct(F.lit(mode).alias("mode"), key.cast("long").alias("key"))
-
-    direct = ask("direct", F.lit(None))
-    target_outside = F.col("_t_group").isNull() | (F.col("_t_group") != target)
-    asks = (F.when(kind.isin(*line_kinds), F.when(found, F.array(direct)))
-            .when(kind == "delete_group", F.array(ask("group", target)))
-            .when(kind == "cancel_group",
-                  F.when(found & target_outside, F.array(ask("group", target), direct))
-                  .otherwise(F.array(ask("group", target))))
-            .when(kind == "confirm_group",
-                  F.when(found & F.col("_t_group").isNotNull(),
-                         F.array(ask("group", F.col("_t_group"))))
-                  .when(found, F.array(direct))))
-    asked = first.withColumn("_ask", F.explode(F.coalesce(asks, F.array().cast(
-        "array<struct<mode:string,key:bigint>>"))))
-    by_group = r.select(F.col("id").alias("_g_id"), F.col("group_id").alias("_g_group"),
-                        *[F.col(c).alias(f"_g_{c}") for c in STATE_COLUMNS])
-    joined = asked.join(by_group, F.col("_ask.key") == by_group["_g_group"], "left")
-    is_group = F.col("_ask.mode") == "group"
-    hits = joined.where(~is_group | F.col("_g_id").isNotNull()).select(
-        *acts.columns,
-        F.when(is_group, F.col("_g_id")).otherwise(F.col("_t_id")).alias("line_id"),
-        *[F.when(is_group, F.col(f"_g_{c}")).otherwise(F.col(f"_s_{c}")).alias(f"_s_{c}")
-          for c in STATE_COLUMNS])
-    names = broadcast_if_small(u.groupBy("id").agg(F.min("username").alias("id_name")))
-    uids = broadcast_if_small(u.groupBy("username").agg(F.min("id").alias("actor_uid")))
+    kind, target, group = F.col("kind"), F.col("target_id"), F.col("_t_group")
+    by_id = r.select(F.col("id").alias("line_id"), F.col("group_id").alias("_t_group"), *state)
+    targets = acts.join(by_id, target == F.col("line_id"))
+    # A group action hits its target alone if the group it asks for does not hold it.
+    alone = (F.when(kind == "confirm_group", group.isNull())
+             .when(kind == "cancel_group", group.isNull() | (group != target))
+             .otherwise(kind != "delete_group"))
+    hit_columns = [*acts.columns, "line_id", *[f"_s_{c}" for c in STATE_COLUMNS]]
+    single = targets.where(alone).select(*hit_columns)
+
+    by_target = acts.where(kind.isin("cancel_group", "delete_group")).withColumn("_group", target)
+    by_line = (targets.where((kind == "confirm_group") & group.isNotNull())
+               .select(*acts.columns, group.alias("_group")))
+    by_group = r.select(F.col("id").alias("line_id"), F.col("group_id").alias("_group"), *state)
+    grouped = by_target.unionByName(by_line).join(by_group, "_group").select(*hit_columns)
+    hits = single.unionByName(grouped)
+    names = u.groupBy("id").agg(F.min("username").alias("id_name"))
+    uids = u.groupBy("username").agg(F.min("id").alias("actor_uid"))
     hits = (hits.join(names, hits["executor_id"] == names["id"], "left").drop(names["id"])
             .join(uids, hits["actor"] == uids["username"], "left").drop(uids["username"]))
     return _effects(hits.withColumn("new_status", _new_status()))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplydesk.functions.text import form_trim, name_key
-from supplydesk.operators.joins import broadcast_if_small
 from supplydesk.operators.numbering import number_rows, number_within_groups
 
 
@@ -23,7 +22,7 @@ def inboxes(notifications: DataFrame, users: DataFrame | None = None) -> DataFra
     """
     if users is not None:
         keys = users.select(F.col(users.columns[0]).alias("username")).distinct()
-        notifications = notifications.join(broadcast_if_small(keys), "username", "left_semi")
+        notifications = notifications.join(keys, "username", "left_semi")
     order = [F.desc("created_at"), F.desc("id")]
     return number_within_groups(notifications, ["username"], order, "inbox_pos")
 
@@ -41,7 +40,7 @@ def mark_read(notifications: DataFrame, keys: DataFrame, by: str = "username") -
         return marked.withColumn(
             "is_read", F.when(F.col("_k").isNotNull(), F.lit(True)).otherwise(F.col("is_read"))
         ).drop("_k")
-    names = broadcast_if_small(keys.select(name_key(F.col(keys.columns[0])).alias("_k"))
+    names = (keys.select(name_key(F.col(keys.columns[0])).alias("_k"))
                                .distinct())
     marked = notifications.join(names, name_key(F.col("username")) == F.col("_k"), "left")
     return marked.withColumn(
@@ -56,7 +55,7 @@ def comment_threads(comments: DataFrame, position_ids: DataFrame | None = None)
     """
     if position_ids is not None:
         keys = position_ids.select(F.col(position_ids.columns[0]).alias("position_id")).distinct()
-        comments = comments.join(broadcast_if_small(keys), "position_id", "left_semi")
+        comments = comments.join(keys, "position_id", "left_semi")
     threads = number_within_groups(comments, ["position_id"], [F.desc("id")], "thread_pos")
     return threads.withColumn("created_text", F.date_format("created_at", "dd.MM.yyyy HH:mm"))
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from supplydesk.functions.dates import (parse_edit_time, parse_form_time, parse_iso_date,
                                         parse_ru_date)
 from supplydesk.functions.text import form_trim
-from supplydesk.operators.joins import broadcast_if_small
 from supplydesk.operators.numbering import number_rows
 from supplydesk.sources.schemas import HEADER_FIELDS, REQUESTS
 
@@ -89,7 +88,7 @@ def group_heads_values(r: DataFrame, groups: DataFrame | None = None) -> DataFra
     """
     if groups is not None:
         keys = groups.select("group_id").where(F.col("group_id").isNotNull()).distinct()
-        r = r.join(broadcast_if_small(keys), "group_id", "left_semi")
+        r = r.join(keys, "group_id", "left_semi")
     return (r.where(F.col("group_id").isNotNull()).groupBy("group_id")
             .agg(F.min_by(F.struct(*HEADER_FIELDS), F.col("id")).alias("h"))
             .select("group_id", "h.*"))
@@ -136,11 +135,11 @@ def update_headers(r: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame
         parse_iso_date(F.col("required_date")).alias("_required_date"),
         parse_form_time(F.col("required_time")).alias("_required_time"),
         F.col("type").alias("_type"), F.col("description").alias("_description"))
-    edited = broadcast_if_small(e.select("group_id").where(F.col("group_id").isNotNull()))
+    edited = e.select("group_id").where(F.col("group_id").isNotNull())
     heads = (r.join(edited, "group_id", "left_semi").groupBy("group_id")
              .agg(F.min("id").alias("_head")))
     typed = typed.join(heads, typed["_g"] == heads["group_id"], "inner").drop("group_id")
-    joined = r.join(broadcast_if_small(typed), r["group_id"] == typed["_g"], "left")
+    joined = r.join(typed, r["group_id"] == typed["_g"], "left")
     hit = F.col("_g").isNotNull()
     head = hit & (F.col("id") == F.col("_head"))
     out = []
@@ -194,7 +193,7 @@ def patch_fields(r: DataFrame, winners: DataFrame) -> DataFrame:
         F.max(F.when(F.col("field") == f, F.struct(F.lit(True).alias("set"),
                                                    F.col("value").alias("v")))).alias(f"_p_{f}")
         for f in PATCHABLE_FIELDS])
-    joined = r.join(broadcast_if_small(wide.withColumnRenamed("id", "_pid")),
+    joined = r.join(wide.withColumnRenamed("id", "_pid"),
                     r["id"] == F.col("_pid"), "left")
     out = []
     for c in r.columns:

@@ -20,16 +20,26 @@ from supplydesk.session import ensure_checkpoint_dir
 _PARTITION_SHIFT = 1 << 33
 
 
-# Planned input bytes per numbered range, and the most ranges one numbering uses.
+# Planned input bytes per numbered range.
 BYTES_PER_RANGE = 128 * 1024 * 1024
-MAX_RANGES = 100_000
 
 
 def range_count(df: DataFrame) -> int:
-    """Ranges for numbering ``df``: the shuffle partition count, more for large inputs."""
-    from supplydesk.operators.joins import input_bytes
-    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(base, min(MAX_RANGES, input_bytes(df) // BYTES_PER_RANGE + 1))
+    """Ranges for numbering ``df``: the shuffle partition count, more for large inputs.
+
+    The size is that of the tables the plan reads, as the estimate of a whole
+    plan multiplies the sides of a join.  Checkpointed rows have no file size
+    and count by their partitions.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    ranges = 0
+    for i in range(leaves.length()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRDD":
+            ranges += leaf.rdd().getNumPartitions()
+        else:
+            ranges += int(str(leaf.stats().sizeInBytes())) // BYTES_PER_RANGE + 1
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), ranges)
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from supplydesk.functions import days
 from supplydesk.functions.statuses import CLOSED, FINISHED, not_in
 from supplydesk.functions.text import name_key
-from supplydesk.operators.joins import broadcast_if_small
 from supplydesk.operators.numbering import number_page, number_rows, number_within_groups
 from supplydesk.settings import OVERDUE_DAYS, URGENT_DAYS
 
@@ -32,7 +31,7 @@ def users_in_role(u: DataFrame, role: str) -> DataFrame:
 def _technologist_keys(u: DataFrame) -> DataFrame:
     keys = users_in_role(u, "technologist").select(
         name_key(F.col("username")).alias("author_key"), F.col("id").alias("author_id"))
-    return broadcast_if_small(keys)
+    return keys
 
 
 def intake_queue(r: DataFrame, u: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from supplydesk.functions.dates import parse_ru_date
 from supplydesk.functions.text import form_trim
 from supplydesk.operators import changes as C
 from supplydesk.operators import intake as I
-from supplydesk.plans.change_state import state_dir_for
+from supplydesk.plans.change_state import snapshot_states, state_dir_for
 from supplydesk.session import new_run_id
 from supplydesk.sources import sinks
 from supplydesk.sources.schemas import REQUESTS
@@ -180,10 +180,6 @@ SELECT id, field, stored AS value, seq FROM v WHERE stored IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id, field ORDER BY seq DESC) = 1"""
 
 
-def _filing_state(spark: SparkSession, tables_dir: str, state_dir: str | None):
-    return state_dir_for(spark, "file_requests", tables_dir, state_dir, snapshot="requests")
-
-
 def _committed_runs(spark: SparkSession, state: str) -> list[str]:
     runs = sinks.list_dirs(spark, f"{state}/runs")
     return [f"{state}/runs/{n}" for n in runs if sinks.committed(spark, f"{state}/runs/{n}/filed")]
@@ -200,13 +196,17 @@ def file_requests(spark: SparkSession, tables_dir: str, state_dir: str | None =
     skips forms already handled, so every form is filed once.  Returns every
     line filed so far.
     """
-    state = _filing_state(spark, tables_dir, state_dir)
+    state, earlier = snapshot_states(
+        spark, state_dir_for(spark, "file_requests", tables_dir, state_dir), tables_dir)
     r = load_table(spark, tables_dir, "requests")
     forms = load_table(spark, tables_dir, "submissions").dropDuplicates(["seq"])
+    # Lines filed over an earlier snapshot are in the present one.
+    before = [run for s in earlier for run in _committed_runs(spark, s)]
     done = _committed_runs(spark, state)
-    if done:
-        handled = spark.read.parquet(*[f"{d}/filed" for d in done])
+    if before + done:
+        handled = spark.read.parquet(*[f"{d}/filed" for d in before + done])
         forms = forms.join(handled, "seq", "left_anti")
+    if done:
         filed_before = spark.read.parquet(*[f"{d}/new_lines" for d in done])
     else:
         filed_before = None
@@ -224,6 +224,7 @@ def file_requests(spark: SparkSession, tables_dir: str, state_dir: str | None =
                             f"{folder}/requests")
         sinks.write_parquet(forms.select("seq"), f"{folder}/filed")
         done = _committed_runs(spark, state)
+    done = before + done
     if not done:
         return I.append_requests(r, I.normalize_submissions(forms.limit(0))).select(*FILED_COLUMNS)
     return spark.read.parquet(*[f"{d}/new_lines" for d in done]).select(*FILED_COLUMNS)
@@ -252,12 +253,12 @@ def nightly_rollforward(spark: SparkSession, tables_dir: str,
     target = sinks.output_dir(spark, "nightly_rollforward", out_dir)
 
     forms = load_table(spark, tables_dir, "submissions").dropDuplicates(["seq"])
-    ok = parse_ru_date(form_trim(F.col("date_submitted"))).isNotNull()
-    sinks.write_parquet(forms.where(~ok).withColumn("reason", F.lit("unparseable_date")),
-                        f"{target}/rejected/forms")
+    cleaned = I.normalize_submissions(forms)
+    sinks.write_parquet(forms.join(cleaned.select("seq"), "seq", "left_anti")
+                        .withColumn("reason", F.lit("no_positions")), f"{target}/rejected/forms")
     # Only the new lines are materialised between steps; the full snapshot is written once.
     cols = REQUESTS.fieldNames()
-    sinks.write_parquet(I.append_requests(r0, I.normalize_submissions(forms)).select(*cols),
+    sinks.write_parquet(I.append_requests(r0, cleaned).select(*cols),
                         f"{target}/new_lines/filed")
     r1 = r0.unionByName(spark.read.parquet(f"{target}/new_lines/filed"))
 

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplydesk.operators.joins import broadcast_if_small
 from supplydesk.sources import sinks
 from supplydesk.sources.schemas import SNAPSHOT_TABLES
 from supplydesk.sources.tables import load_table
@@ -22,7 +21,7 @@ def split_bad_keys(df: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame
     """
     repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(key, F.lit(True).alias("_dup")))
-    marked = df.join(broadcast_if_small(repeated), key, "left")
+    marked = df.join(repeated, key, "left")
     reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
               .when(F.col("_dup"), F.lit("repeated_key")))
     marked = marked.withColumn("_reason", reason).drop("_dup")

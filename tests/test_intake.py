@@ -19,7 +19,8 @@ def test_file_requests_files_each_form_once(spark, small_dir):
     ids = sorted(x[0] for x in first)
     assert ids == list(range(top + 1, top + 1 + len(ids)))
     assert all(x[0] == x[1] for x in first)
-    runs = os.listdir(os.path.join(state, "runs"))
+    [snapshot] = os.listdir(state)
+    runs = os.listdir(os.path.join(state, snapshot, "runs"))
     assert len(runs) == 1
 
 
