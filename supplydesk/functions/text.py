@@ -24,6 +24,11 @@ def name_key(c: Column) -> Column:
     return F.lower(F.rtrim(c))
 
 
+def spelling_key(c: Column) -> Column:
+    """Key of values that are the same but for case and outer form white space."""
+    return F.lower(form_trim(c))
+
+
 def executor_label(executor: Column) -> Column:
     """Executor as the analytics page shows it: NULL, '' and '0' become a dash."""
     return F.when(executor.isNull() | executor.isin("", "0"), F.lit(NO_EXECUTOR)).otherwise(executor)

@@ -25,11 +25,12 @@ many tasks in step 1, and step 2 holds only one small summary per block.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplydesk.functions.statuses import PROGRESS_PHRASES, label_map
 from supplydesk.functions.text import form_trim
+from supplydesk.operators.numbering import number_within_groups
 
 # The twelve action kinds.
 KINDS = ("assign_name", "assign_id", "claim", "dispatcher_status", "executor_status",
@@ -68,6 +69,8 @@ EFFECT_FIELDS = ("seq", "guard", "new_status", "sets_exec", "new_exec", "sets_ei
 
 # Actions per (line, block) folded in one group; bounds the size of any one group.
 SEQ_BLOCK = 100_000
+# The same for the status history, which keeps a row for each change while it folds.
+HISTORY_BLOCK = 10_000
 
 # Columns an action can change, and so the columns of the result.
 STATE_COLUMNS = ("status", "executor", "executor_id", "actual_time", "archived",
@@ -199,10 +202,11 @@ _INIT = ("named_struct('cls', CAST(i div 2 AS INT), 'en', i % 2 = 1, "
          "'arch', false, 'delreq', false)")
 _EFFECTIVE = ("(CASE c.guard WHEN 1 THEN a.cls = 0 AND a.en "
               "WHEN 2 THEN a.cls IN (0, 2) ELSE true END)")
+_NEXT_CLS = ("CASE WHEN c.new_status = 'new' THEN 0 "
+             "WHEN c.new_status IN ('deleted', 'completed') THEN 1 ELSE 2 END")
+_NEXT_EN = "CASE WHEN c.sets_eid THEN c.new_eid IS NULL ELSE a.en END"
 _STEP = f"""CASE WHEN {_EFFECTIVE} THEN named_struct(
-  'cls', CASE WHEN c.new_status = 'new' THEN 0
-              WHEN c.new_status IN ('deleted', 'completed') THEN 1 ELSE 2 END,
-  'en', CASE WHEN c.sets_eid THEN c.new_eid IS NULL ELSE a.en END,
+  'cls', {_NEXT_CLS}, 'en', {_NEXT_EN},
   'st_set', true, 'st', c.new_status,
   'ex_set', a.ex_set OR c.sets_exec, 'ex', CASE WHEN c.sets_exec THEN c.new_exec ELSE a.ex END,
   'eid_set', a.eid_set OR c.sets_eid, 'eid', CASE WHEN c.sets_eid THEN c.new_eid ELSE a.eid END,
@@ -230,17 +234,22 @@ _FINAL = (f"aggregate(blocks, {_START}, (s, b) -> "
           f"x -> {_APPLY})[0])")
 
 
+def _blocks(effects: DataFrame, seq_block: int) -> DataFrame:
+    """Per line and block of ``seq``, the line's stored values and the block's actions in order."""
+    return (effects.withColumn("block", F.floor(F.col("seq") / seq_block))
+            .groupBy("line_id", "block")
+            .agg(F.any_value("start").alias("start"),
+                 F.array_sort(F.collect_list(F.struct(*EFFECT_FIELDS))).alias("acts")))
+
+
 def fold_effects(effects: DataFrame, seq_block: int = SEQ_BLOCK) -> DataFrame:
     """Final state columns of every line in ``effects`` (rows of ``expand_to_lines``).
 
     Each effect row carries its line's stored values (``start``), so no
     further join with the snapshot is needed.
     """
-    blocks = (effects.withColumn("block", F.floor(F.col("seq") / seq_block))
-              .groupBy("line_id", "block")
-              .agg(F.any_value("start").alias("start"),
-                   F.array_sort(F.collect_list(F.struct(*EFFECT_FIELDS))).alias("acts"))
-              .select("line_id", "block", "start", F.expr(_BLOCK_SUMMARY).alias("summary")))
+    blocks = _blocks(effects, seq_block).select(
+        "line_id", "block", "start", F.expr(_BLOCK_SUMMARY).alias("summary"))
     per_line = blocks.groupBy("line_id").agg(
         F.any_value("start").alias("start"),
         F.array_sort(F.collect_list(F.struct("block", "summary"))).alias("blocks"))
@@ -249,6 +258,38 @@ def fold_effects(effects: DataFrame, seq_block: int = SEQ_BLOCK) -> DataFrame:
     return final.select("id", *[F.col(f"f.{c}").alias(c) for c in STATE_COLUMNS])
 
 
+# Replaying one block from the state a line enters it with, noting each change of status.
+_HISTORY = f"""aggregate(acts,
+  named_struct('cls', entry.cls, 'en', entry.en, 'st', entry.status, 'log', CAST(array() AS
+    ARRAY<STRUCT<seq: BIGINT, old_status: STRING, new_status: STRING>>)),
+  (a, c) -> CASE WHEN {_EFFECTIVE} THEN named_struct(
+    'cls', {_NEXT_CLS}, 'en', {_NEXT_EN}, 'st', c.new_status,
+    'log', CASE WHEN c.new_status <=> a.st THEN a.log ELSE concat(a.log, array(named_struct(
+      'seq', c.seq, 'old_status', a.st, 'new_status', c.new_status))) END) ELSE a END).log"""
+
+
+def status_history(r: DataFrame, changes: DataFrame, u: DataFrame,
+                   seq_block: int = HISTORY_BLOCK) -> DataFrame:
+    """One row per line and action that leaves it with another status than before.
+
+    ``change_no`` numbers a line's rows in ``seq`` order and ``until_at`` is the
+    time of its next row.  Each block of a line's actions is replayed on its
+    own, from the state that the summaries of the earlier blocks lead to.
+    """
+    earlier = Window.partitionBy("line_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    entered = (_blocks(expand_to_lines(changes, r, u), seq_block)
+               .withColumn("summary", F.expr(_BLOCK_SUMMARY))
+               .withColumn("blocks", F.collect_list(F.struct("block", "summary")).over(earlier))
+               .select("line_id", "acts", "start.*", "blocks")
+               .select("line_id", "acts", F.expr(_FINAL).alias("entry")))
+    rows = (entered.select(F.col("line_id").alias("id"), F.explode(F.expr(_HISTORY)).alias("h"))
+            .select("id", "h.*").join(changes.select("seq", "at", "actor", "kind"), "seq"))
+    numbered = number_within_groups(rows, ["id"], [F.asc("seq")], "change_no")
+    following = numbered.select("id", (F.col("change_no") - 1).alias("change_no"), F.col("at").alias("until_at"))
+    return numbered.join(following, ["id", "change_no"], "left").select(
+        "id", "change_no", "seq", "at", "until_at", "actor", "kind", "old_status", "new_status")
+
+
 def replay(r: DataFrame, changes: DataFrame, u: DataFrame,
            seq_block: int = SEQ_BLOCK) -> DataFrame:
     """Final values of every line hit by at least one action, actions applied in ``seq`` order.

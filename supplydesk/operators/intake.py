@@ -160,17 +160,17 @@ def screen_patches(r: DataFrame, patches: DataFrame,
                    allowed: tuple[str, ...] = PATCHABLE_FIELDS) -> DataFrame:
     """Every distinct patch with its stored text ``stored`` and, if ignored, ``reason``.
 
-    Ignored: fields outside the editable set, NULL values, dates that do not
+    Field names and values are trimmed first.  Ignored: fields outside the editable set, NULL values, dates that do not
     parse ``d.M.yyyy``, times that are not ``H:mm`` / ``H:mm:ss``, and
     unknown line ids.
     """
-    once = patches.dropDuplicates(["seq"])
+    once = patches.dropDuplicates(["seq"]).withColumns({c: form_trim(F.col(c)) for c in ("field", "value")})
     field, value = F.col("field"), F.col("value")
     stored = (F.when(field.isin(*PATCH_DATE_FIELDS),
                      F.date_format(parse_ru_date(value), "yyyy-MM-dd"))
               .when(field == "required_time", parse_edit_time(value))
               .otherwise(value))
-    known = r.select("id").distinct().withColumn("_known", F.lit(True))
+    known = r.select("id", F.lit(True).alias("_known"))
     checked = once.join(known, "id", "left").withColumn("stored", stored)
     reason = (F.when(~field.isin(*allowed), F.lit("field_not_editable"))
               .when(value.isNull(), F.lit("null_value"))

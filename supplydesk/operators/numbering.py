@@ -82,18 +82,27 @@ def number_within_groups(df: DataFrame, keys: list[str], order: list[Column],
                          name: str = "pos") -> DataFrame:
     """Add ``name`` = 1..n within each group of ``keys`` in ``order``.
 
-    A window partitioned by the keys would put a hot group (one executor can
-    hold a large share of all lines) into a single task.  Instead the rows
-    are numbered over the total order ``keys + order`` with
-    ``number_rows``, whose range partitioning splits a hot group across many
-    tasks, and each group's first global number is subtracted.  That first
-    number is a plain ``min`` per group, aggregated map-side.
+    A window partitioned by the keys alone would put a hot group (one executor
+    can hold a large share of all lines) into a single task.  Instead the rows
+    are range-partitioned on ``keys + order``, which splits a hot group across
+    many ranges, and numbered within each (range, group).  Only the first group
+    of a range can have begun in an earlier one, so the numbers to add are at
+    most one row per range.
     """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     key_cols = [F.col(k).asc_nulls_first() for k in keys]
-    numbered = number_rows(df, key_cols + order, "_global")
-    firsts = numbered.groupBy(*keys).agg(F.min("_global").alias("_first"))
-    firsts = firsts.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_first")
-    cond = [numbered[k].eqNullSafe(firsts[f"_key{i}"]) for i, k in enumerate(keys)]
-    return (numbered.join(firsts, cond)
-            .withColumn(name, F.col("_global") - F.col("_first") + 1)
-            .drop("_global", "_first", *[f"_key{i}" for i in range(len(keys))]))
+    ranged = (df.repartitionByRange(range_count(df), *key_cols, *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
+    local = ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_range", *keys).orderBy(*order)).cast("long"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    begun = (ranged.groupBy("_range", *keys).agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_before", F.sum("_n").over(earlier)).where("_before > 0")
+             .select(F.col("_range").alias("_r"), *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                     "_before"))
+    cond = [F.col("_range") == F.col("_r"),
+            *[F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]]
+    return (local.join(F.broadcast(begun), cond, "left")
+            .withColumn(name, F.col("_local") + F.coalesce("_before", F.lit(0)))
+            .drop("_range", "_local", "_r", "_before", *[f"_key{i}" for i in range(len(keys))]))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from supplydesk.functions import days
 from supplydesk.functions.statuses import CANCELLED, REPORT_LABELS, is_in, relabel
+from supplydesk.functions.text import name_key
 from supplydesk.operators.analytics import in_period
 from supplydesk.settings import OVERDUE_DAYS, PERIOD_DAYS
 
@@ -34,21 +35,34 @@ def _clean(values: Sequence[str] | None) -> list[str]:
     return [v for v in (values or []) if v is not None and str(v).strip() != ""]
 
 
+def of_executors(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows whose executor is one of the user names in ``names.username``.
+
+    Names compare ignoring case and trailing spaces.  Blank ones don't count, and
+    if none is left, all rows pass.
+    """
+    listed = names.where(F.trim("username") != "").select(name_key(F.col("username")).alias("_name")).distinct()
+    none = listed.agg(F.count(F.lit(1))).scalar() == 0
+    return (rows.join(listed, name_key(F.col("executor")) == F.col("_name"), "left")
+            .where(F.col("_name").isNotNull() | none).drop("_name"))
+
+
 def report_lines(r: DataFrame, start: dt.date, end: dt.date, as_of: dt.datetime,
-                 executors: Sequence[str] | None = None,
+                 executors: DataFrame | None = None,
                  statuses: Sequence[str] | None = None) -> DataFrame:
     """Lines of the report with ``section``, ``elapsed_days`` and ``overdue``.
 
-    Blank entries are dropped from the executor and status lists, and an
-    empty list means no filter.  ``main`` holds lines whose status is not
-    cancelled, ``cancelled`` the rest; a NULL status falls in neither.
+    ``executors`` holds the chosen user names in ``username``.  Blank entries are
+    dropped from both lists, and an empty list means no filter.  ``main`` holds
+    lines whose status is not cancelled, ``cancelled`` the rest; a NULL status
+    falls in neither.
     """
     rows = in_period(r, start, end)
-    ex, st = _clean(executors), _clean(statuses)
-    if ex:
-        rows = rows.where(F.col("executor").isin(*ex))
-    if st:
-        rows = rows.where(F.col("status").isin(*st))
+    if executors is not None:
+        rows = of_executors(rows, executors)
+    chosen = [s for s in statuses or [] if s is not None and s.strip()]
+    if chosen:
+        rows = rows.where(F.col("status").isin(*chosen))
     status = F.col("status")
     section = (F.when(is_in(status, CANCELLED), F.lit("cancelled"))
                .when(status.isNotNull(), F.lit("main")))

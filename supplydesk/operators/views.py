@@ -261,3 +261,34 @@ def deletion_view(r: DataFrame, kind: str) -> DataFrame:
         return r.where(F.col("status") == "deleted")
     raise ValueError(f"unknown deletion view {kind!r}")
 
+
+
+def viewer_lists(r: DataFrame, u: DataFrame, as_of: dt.datetime, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every viewer's own list: all pages, numbered by id descending, with the count above it.
+
+    One list for each executor's user name, one for all technologists (their
+    waiting lines) and one for all chiefs; the last two have the user name ''.
+    The count follows its own rules, so it may differ from the rows listed.
+    """
+    from supplydesk.operators.lines import with_age_flags
+    from supplydesk.operators.numbering import number_within_groups
+    shared = {"technologist": "waiting_technologist", "chief": "chief"}
+    names = (u.where((F.col("role") == "executor") & (F.trim("username") != ""))
+             .select(F.lit("executor").alias("role"), "username", name_key(F.col("username")).alias("_name")).distinct())
+    own = name_key(F.col("executor"))
+    cols = ["role", "username", "id", "date_submitted"]
+    listed = r.where(list_predicate(as_of, role="executor")).join(names, own == F.col("_name")).select(*cols)
+    counts = (r.where(count_predicate(as_of, role="executor")).groupBy(own.alias("_name"))
+              .agg(F.count(F.lit(1)).alias("total_count")).join(names, "_name")
+              .select("role", "username", "total_count"))
+    for role, view in shared.items():
+        labels = [F.lit(role).alias("role"), F.lit("").alias("username")]
+        listed = listed.unionByName(r.where(list_rules(as_of)[view]).select(*labels, "id", "date_submitted"))
+        counts = counts.unionByName(r.where(count_rules(as_of)[view]).agg(
+            F.count(F.lit(1)).alias("total_count")).select(*labels, "total_count"))
+    numbered = number_within_groups(listed, ["role", "username"], [F.desc("id")], "row_no")
+    total = F.coalesce("total_count", F.lit(0))
+    return with_age_flags(numbered, as_of, "cumulative").join(counts, ["role", "username"], "left").select(
+        "role", "username", F.ceil(F.col("row_no") / page_size).cast("long").alias("page"), "row_no", "id",
+        "age_days", "over10", "over3", total.alias("total_count"),
+        F.ceil(total / page_size).cast("long").alias("pages"))

@@ -11,6 +11,7 @@ from supplydesk.functions.text import form_trim
 from supplydesk.operators import changes as C
 from supplydesk.operators import intake as I
 from supplydesk.plans.change_state import snapshot_states, state_dir_for
+from supplydesk.plans.sql_common import TRIM_RE
 from supplydesk.session import new_run_id
 from supplydesk.sources import sinks
 from supplydesk.sources.schemas import REQUESTS
@@ -166,7 +167,9 @@ _PATCH_TIME_SQL = ("CASE WHEN regexp_matches(value, '^[0-9]{1,2}:[0-9]{2}$') "
                    "THEN lpad(split_part(value, ':', 1), 2, '0') || ':' || split_part(value, ':', 2)"
                    " || ':' || split_part(value, ':', 3) END")
 
-PATCH_FIELDS_SQL = f"""WITH p AS (SELECT DISTINCT * FROM field_patches),
+PATCH_FIELDS_SQL = f"""WITH p AS (SELECT DISTINCT seq, id,
+        regexp_replace(field, {TRIM_RE}, '', 'g') AS field,
+        regexp_replace(value, {TRIM_RE}, '', 'g') AS value FROM field_patches),
 v AS (SELECT id, field, seq,
         CASE WHEN field IN ('date_submitted', 'required_date')
                THEN strftime({_ru_date_sql('value')}, '%Y-%m-%d')

@@ -103,6 +103,31 @@ SELECT row_no, id, age_days, age_days >= 10 AS over10, age_days >= 3 AS over3,
 FROM l, t WHERE row_no BETWEEN 501 AND 1000"""
 
 
+def request_list_page_for_viewer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each executor's own list, the technologists' waiting list and the chiefs' list, all pages."""
+    return V.viewer_lists(_requests(spark, tables_dir), load_table(spark, tables_dir, "users"),
+                          settings.as_of(spark), settings.PAGE_SIZE)
+
+
+REQUEST_LIST_PAGE_FOR_VIEWER_SQL = f"""WITH {REQUESTS_WITH_DAYS_CTE},
+v AS (SELECT DISTINCT 'executor' AS role, username FROM users WHERE role = 'executor' AND trim(username) <> ''),
+l AS (SELECT v.role, v.username, r.id, r.age_days FROM requests_days r
+        JOIN v ON lower(rtrim(r.executor)) = lower(rtrim(v.username)) WHERE status NOT IN ('completed', 'отмененная')
+      UNION ALL SELECT 'technologist', '', id, age_days FROM requests_days
+        WHERE executor IS NOT NULL AND status NOT IN ('completed', 'отмененная')
+      UNION ALL SELECT 'chief', '', id, age_days FROM requests_days WHERE status = 'new'),
+c AS (SELECT v.role, v.username, count(*) AS n FROM requests r
+        JOIN v ON lower(rtrim(r.executor)) = lower(rtrim(v.username)) WHERE status <> 'deleted' GROUP BY ALL
+      UNION ALL SELECT 'technologist', '', count(*) FROM requests
+        WHERE executor IS NOT NULL AND status NOT IN ('completed', 'deleted', 'отмененная')
+      UNION ALL SELECT 'chief', '', count(*) FROM requests WHERE status <> 'deleted'),
+n AS (SELECT *, row_number() OVER (PARTITION BY role, username ORDER BY id DESC) AS row_no FROM l)
+SELECT role, username, CAST(ceil(row_no / 500) AS BIGINT) AS page, row_no, id, age_days,
+  age_days >= 10 AS over10, age_days >= 3 AS over3, coalesce(c.n, 0) AS total_count,
+  CAST(ceil(coalesce(c.n, 0) / 500) AS BIGINT) AS pages
+FROM n LEFT JOIN c USING (role, username)"""
+
+
 def number_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive numbers over the whole default list in id-descending order."""
     clock = settings.as_of(spark)

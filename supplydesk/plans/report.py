@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +17,11 @@ from supplydesk.sources import sinks
 from supplydesk.sources.tables import load_table
 
 
-def _lines(spark: SparkSession, tables_dir: str, executors=None, statuses=None) -> DataFrame:
+def _lines(spark: SparkSession, tables_dir: str, executors: DataFrame | None = None,
+           statuses: Sequence[str] | None = None, start: dt.date | None = None,
+           end: dt.date | None = None) -> DataFrame:
     clock = settings.as_of(spark)
-    start, end = R.report_period(None, None, clock)
+    start, end = R.report_period(start, end, clock)
     r = load_table(spark, tables_dir, "requests")
     return R.report_lines(r, start, end, clock, executors, statuses)
 
@@ -51,20 +56,25 @@ SELECT section, id, {REPORT_LABEL_SQL} AS status_label, elapsed_days,
 FROM l WHERE section IS NOT NULL"""
 
 
+# Columns of the written detail rows that the report jobs return.
+REPORT_ROW_SCHEMA = "id long, date_submitted date, executor string, status_label string, elapsed_days int, overdue boolean"
+
+
 def write_period_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        executors=None, statuses=None) -> str:
+                        executors: DataFrame | None = None, statuses: Sequence[str] | None = None,
+                        start: dt.date | None = None, end: dt.date | None = None) -> str:
     """Write the period report to a new folder and return it.
 
     ``summary/``: the four numbers (CSV and JSON).  ``sections/section=main``
     and ``sections/section=cancelled``: the labelled detail rows as
     spreadsheet CSV, and the same rows as Parquet under ``rows/``.
     """
-    lines = _lines(spark, tables_dir, executors, statuses)
+    lines = _lines(spark, tables_dir, executors, statuses, start, end)
     target = sinks.output_dir(spark, "period_report", out_dir)
     detail = R.report_rows(lines).select("section", *R.REPORT_COLUMNS)
     sinks.write_parquet(detail, f"{target}/rows", ["section"])
-    sinks.write_spreadsheet_csv(spark.read.parquet(f"{target}/rows"), f"{target}/sections",
-                                ["section"])
+    sinks.write_spreadsheet_csv(spark.read.schema(detail.schema).parquet(f"{target}/rows"),
+                                f"{target}/sections", ["section"])
     summary = R.report_summary(lines)
     sinks.write_spreadsheet_csv(summary, f"{target}/summary/csv")
     summary.write.mode("errorifexists").json(f"{target}/summary/json")
@@ -74,12 +84,37 @@ def write_period_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the default period report and return its detail rows as written."""
     target = write_period_report(spark, tables_dir)
-    return spark.read.parquet(f"{target}/rows").select(
+    return spark.read.schema(f"{REPORT_ROW_SCHEMA}, section string").parquet(f"{target}/rows").select(
         "section", "id", "status_label", "elapsed_days", "overdue")
 
 
 PERIOD_REPORT_SQL = REPORT_ROWS_SQL
 
+# The division, period and statuses of the filtered report.
+REPORT_DIVISION = "УТТ-1"
+REPORT_SPRING = (dt.date(2025, 3, 1), dt.date(2025, 5, 31))
+REPORT_STATUSES = ("completed", "shipped", "in_progress", "deleted", "")
+
+
+def filtered_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the report of one division's executors for a past period and chosen statuses;
+    returns its detail rows as written."""
+    executors = load_table(spark, tables_dir, "users").where(
+        (F.col("role") == "executor") & (F.col("structural_division") == REPORT_DIVISION))
+    target = write_period_report(spark, tables_dir, None, executors, REPORT_STATUSES, *REPORT_SPRING)
+    return spark.read.schema(f"{REPORT_ROW_SCHEMA}, section string").parquet(f"{target}/rows").select(
+        "section", "id", "date_submitted", "executor", "status_label", "elapsed_days", "overdue")
+
+
+FILTERED_PERIOD_REPORT_SQL = f"""WITH {REQUESTS_WITH_DAYS_CTE}
+SELECT CASE WHEN status = 'deleted' THEN 'cancelled' ELSE 'main' END AS section, id, date_submitted, executor,
+  {REPORT_LABEL_SQL} AS status_label, elapsed_days,
+  CASE WHEN status <> 'deleted' THEN elapsed_days > 10 END AS overdue
+FROM requests_days WHERE date_submitted BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
+  AND status IN ('completed', 'shipped', 'in_progress', 'deleted')
+  AND lower(rtrim(executor)) IN (SELECT lower(rtrim(username)) FROM users
+    WHERE role = 'executor' AND structural_division = 'УТТ-1' AND trim(username) <> '')"""
+
 # Keys of the exported JSON objects, in order.
 EXPORT_KEYS = ("id", "date_submitted", "executor", "status", "turnaround_days")
 

@@ -34,3 +34,6 @@ PERIOD_FILTER = "date_submitted BETWEEN DATE '2025-06-23' AND DATE '2025-06-30'"
 # Executor label of the analytics page.
 EXECUTOR_LABEL = ("CASE WHEN executor IS NULL OR executor IN ('', '0') THEN '—' "
                   "ELSE executor END")
+
+# Arguments of regexp_replace that match the outer white space the forms trim.
+TRIM_RE = r"'^[ \t\n\r\x00\x0b]+|[ \t\n\r\x00\x0b]+$'"
