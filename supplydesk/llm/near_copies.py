@@ -29,8 +29,8 @@ SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 #: Bands of MinHash samples and samples in each: a pair at 80 % has no band in common with a chance of 3 in a million.
 BANDS, BAND_SAMPLES = 24, 4
 SAMPLES = BANDS * BAND_SAMPLES
-#: 64-bit words in the odd sketches of the samples and of all shingles.
-SKETCH_WORDS, SET_WORDS = 8, 16
+#: 64-bit words in the odd sketches of the samples and of all shingles; wider ones leave fewer pairs unsure.
+SKETCH_WORDS, SET_WORDS = 8, 32
 #: Standard errors below the wanted similarity at which the sketches of a pair may put it.
 TOLERANCE = 4.5
 #: Texts of a bucket that are compared in one place; a larger bucket is split, and all its parts meet in pairs.
