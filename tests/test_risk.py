@@ -1,57 +1,63 @@
-"""The late-risk model learns a planted signal and scores held-out lines well."""
+"""Risk scores of open lines, judged by what happened to them later."""
 
 import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
-from supplydesk.operators import risk
+from supplydesk.operators import risk, trends
 from supplydesk.sources.schemas import REQUESTS
+from supplydesk.sources.tables import load_table
 
-AS_OF = dt.datetime(2025, 6, 30, 12)
+NOW = dt.datetime(2025, 5, 1, 12)
 
 
-def planted(spark, n=3000, seed=5):
-    """Made-up lines: executor 'slow' and short lead times are late far more often."""
+def planted(n=6000, seed=5):
+    """Made-up lines and their fulfilment: a slow executor and removals are late far more often."""
     rnd = random.Random(seed)
-    rows = []
+    rows, done = [], {}
     for i in range(1, n + 1):
-        ex = rnd.choice(["slow", "fast", "mid"])
-        filed = dt.date(2025, 1, 1) + dt.timedelta(days=rnd.randint(0, 150))
-        lead = rnd.randint(1, 14)
-        p_late = {"slow": 0.85, "fast": 0.1, "mid": 0.4}[ex]
-        late = rnd.random() < p_late
-        done = filed + dt.timedelta(days=rnd.randint(11, 25) if late else rnd.randint(0, 10))
-        status = "completed" if i % 5 else "in_progress"
-        at = dt.datetime.combine(done, dt.time(9)) if status == "completed" else None
-        rows.append((i, i, "t", filed, "1", "c", "k", "b", "m", "p", "w", rnd.choice(["вывоз", ""]),
-                     "x", None, filed + dt.timedelta(days=lead), "10:00:00", ex, status, at, None,
-                     None, False, False))
-    return spark.createDataFrame(rows, REQUESTS)
+        ex, kind = rnd.choice(["slow", "fast", "mid"]), rnd.choice(["вывоз", "завоз"])
+        filed = dt.date(2025, 1, 1) + dt.timedelta(days=rnd.randint(0, 120))
+        late = rnd.random() < {"slow": 0.6, "fast": 0.1, "mid": 0.3}[ex] + (0.35 if kind == "вывоз" else -0.1)
+        done[i] = filed + dt.timedelta(days=rnd.randint(11, 25) if late else rnd.randint(0, 10))
+        finished = done[i] < NOW.date()
+        rows.append((i, i, "t", filed, "1", "c", "k", "b", "m", "p", "w", kind, "x", None,
+                     filed + dt.timedelta(days=5), "10:00:00", ex, "completed" if finished else "in_progress",
+                     dt.datetime.combine(done[i], dt.time(9)) if finished else None, None, None, False, False))
+    return rows, done
 
 
 def auc(pairs):
-    pos = [s for s, y in pairs if y == 1]
-    neg = [s for s, y in pairs if y == 0]
-    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
-    return wins / (len(pos) * len(neg))
-
-
-def test_held_out_auc(spark):
-    r = planted(spark)
-    train = r.where(F.col("id") % 4 != 0)
-    held = risk.finished_lines(r.where(F.col("id") % 4 == 0), AS_OF)
-    model, stats = risk.train(train, AS_OF)
-    scored = model.transform(risk.with_features(risk._base_features(held), stats))
-    from pyspark.ml.functions import vector_to_array
-    pairs = [(x["p"], x["label"]) for x in scored.select(
-        vector_to_array("probability")[1].alias("p"), "label").collect()]
-    assert auc(pairs) > 0.75
-
-
-def test_scores_every_open_line(spark):
-    r = planted(spark, n=600)
-    out = risk.late_risk_scores(r, AS_OF).collect()
-    open_ids = {x["id"] for x in r.where(F.col("status") == "in_progress").collect()}
-    assert {x["id"] for x in out} == open_ids
-    assert all(0.0 <= x["risk"] <= 1.0 for x in out)
+    pos = [s for s, y in pairs if y]
+    neg = [s for s, y in pairs if not y]
+    return sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
+
+
+def test_scores_foretell_later_outcomes_better_than_the_executors_rate(spark):
+    rows, done = planted()
+    filed = {x[0]: x[3] for x in rows}
+    r = spark.createDataFrame(rows, REQUESTS)
+    rates = {x["label"]: x["late_rate"] for x in trends.executor_late_rates(r).collect()}
+    out = risk.late_risk_scores(r, NOW).collect()
+    assert {x["id"] for x in out} == {x[0] for x in rows if x[17] == "in_progress"}
+    young = [x for x in out if (NOW.date() - filed[x["id"]]).days <= 10]
+    late = lambda x: (done[x["id"]] - filed[x["id"]]).days > 10
+    assert len(young) > 100
+    assert auc([(x["risk"], late(x)) for x in young]) > auc([(rates[x["executor_label"]], late(x)) for x in young]) + 0.03
+
+
+def test_lines_past_ten_days_come_first(spark, small_dir):
+    r = load_table(spark, small_dir, "requests")
+    now = dt.datetime(2025, 6, 30, 12)
+    out = [x["id"] for x in risk.late_risk_scores(r, now).collect()]
+    past = {x["id"] for x in r.where(F.col("date_submitted") < dt.date(2025, 6, 20)).select("id").collect()}
+    marks = [i in past for i in out]
+    assert any(marks) and not all(marks) and marks == sorted(marks, reverse=True)
+
+
+def test_without_known_outcomes_only_late_lines_have_a_risk(spark):
+    rows, _ = planted(50)
+    r = spark.createDataFrame(rows, REQUESTS).where("status = 'in_progress'")
+    got = {x["age_days"] > 10: x["risk"] for x in risk.late_risk_scores(r, NOW).collect()}
+    assert got == {True: 1.0, False: None}
