@@ -10,13 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every status code a line can carry.
-ALL_STATUSES = (
-    "new", "pending", "in_progress", "in_work", "not_available", "ready_for_dispatch",
-    "ready_to_ship", "shipped", "awaiting_confirmation", "completed", "complete",
-    "deletion_requested", "deleted", "cancelled", "отмененная",
-)
-
 # Closed lines leave the working list and form the archive.
 CLOSED = ("completed", "отмененная")
 # Cancelled lines, as the analytics and the report count them.

@@ -248,9 +248,3 @@ def turnaround_percentiles(r: DataFrame, as_of: dt.datetime, accuracy: int = 100
         F.percentile_approx("td", 0.5, accuracy).cast("int").alias("p50"),
         F.percentile_approx("td", 0.9, accuracy).cast("int").alias("p90"),
     )
-
-
-def open_only(r: DataFrame) -> DataFrame:
-    """Lines that are neither completed nor cancelled by a technologist (NULL status kept)."""
-    return r.where(~is_in(F.col("status"), CLOSED))
-

@@ -21,9 +21,6 @@ FORM_TEXT_FIELDS = ("shift", "cdng", "ceh_krs", "brigade", "master", "kust", "sk
 
 # Fields an inline edit may change.
 PATCHABLE_FIELDS = HEADER_FIELDS + ("type", "description", "note")
-# The narrower set of the older row editor.
-ROW_EDITOR_FIELDS = ("shift", "brigade", "master", "kust", "skvazhina", "required_date",
-                     "required_time", "note")
 PATCH_DATE_FIELDS = ("date_submitted", "required_date")
 
 

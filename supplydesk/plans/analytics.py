@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,15 +184,11 @@ class AnalyticsPage:
         """Lines behind one chart bar: an executor label and a class (completed, late, cancel)."""
         return A.drill_outcome(self.rows, executor_label, drill)
 
-    def unpersist(self) -> None:
-        self.rows.unpersist()
-
 
 def analytics_page(spark: SparkSession, tables_dir: str) -> AnalyticsPage:
     """Period rows, headline tallies and executor ranking for the default period."""
     clock, start, end = _clock(spark)
-    rows = A.period_rows(_requests(spark, tables_dir), start, end, clock, ordered=False).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    rows = A.period_rows(_requests(spark, tables_dir), start, end, clock, ordered=False)
     per_label = A.executor_tallies(rows)
     return AnalyticsPage(rows, A.summary_from_tallies(per_label),
                          A.rank_executors(per_label, settings.TOP_EXECUTORS))

@@ -46,16 +46,3 @@ def load_jdbc(spark: SparkSession, url: str, name: str, num_partitions: int,
     schema = SCHEMAS[name]
     return df.selectExpr(*[f"try_cast(`{f.name}` as {f.dataType.simpleString()}) as `{f.name}`"
                            for f in schema.fields])
-
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).requests``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return load_table(self.spark, self.dir, name)
-        raise AttributeError(name)

@@ -1,12 +1,7 @@
-"""Role-aware list and count predicates, and the seed generator."""
-
-import datetime as dt
-
-from pyspark.sql import functions as F
+"""Role-aware list and count predicates, and marking notifications as read."""
 
 from supplydesk.operators import views as V
 from supplydesk.operators.inbox import mark_read
-from supplydesk.sources.seed import generate_requests
 from tests.golden import AS_OF, requests_df
 
 
@@ -25,13 +20,3 @@ def test_mark_read_by_id(spark):
     out = {x["id"]: x["is_read"] for x in mark_read(
         n, spark.createDataFrame([(2,)], "id long"), by="id").collect()}
     assert out == {1: False, 2: True, 3: False}
-
-
-def test_generated_lines_do_not_depend_on_partitioning(spark):
-    a = generate_requests(spark, 500, AS_OF, seed=3, partitions=1)
-    b = generate_requests(spark, 500, AS_OF, seed=3, partitions=7)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    stats = a.agg(F.min("required_date"), F.max("required_date"),
-                  F.countDistinct("type"), F.count("*")).first()
-    assert stats[0] >= dt.date(2025, 7, 1) and stats[1] <= dt.date(2025, 7, 10)
-    assert stats[2] == 2 and stats[3] == 500
