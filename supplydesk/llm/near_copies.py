@@ -33,6 +33,8 @@ SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_WORDS, SET_WORDS = 8, 32
 #: Standard errors below the wanted similarity at which the sketches of a pair may put it.
 TOLERANCE = 4.5
+#: Standard errors above it from which a pair is sure to be linked; its group then relies on that link.
+SURE = 7
 #: Texts of a bucket that are compared in one place; a larger bucket is split, and all its parts meet in pairs.
 BUCKET_PART = 4096
 
@@ -177,9 +179,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
         100 * F.col("common") >= percent * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b"), "linked")
 
 
-def similar_pairs(ids: np.ndarray, sizes: np.ndarray, sketch: np.ndarray,
+def similar_pairs(key: int, ids: np.ndarray, sizes: np.ndarray, bands: np.ndarray, sketch: np.ndarray,
                   percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of one bucket that may be linked and are not held together by others that surely are."""
+    """Pairs of one bucket that may be linked and are not held together by others that surely are.
+
+    A pair that meets in several bands is left to the first of their buckets.
+    """
     group = np.arange(len(ids))
     samples, whole = sketch[:, :SKETCH_WORDS], sketch[:, SKETCH_WORDS:]
     most_bits, unlike_share = most_sample_bits(percent), (100 - percent) / (100 + percent)
@@ -191,21 +196,22 @@ def similar_pairs(ids: np.ndarray, sizes: np.ndarray, sketch: np.ndarray,
                 continue
             apart = np.bitwise_count(whole[other] ^ whole[i]).sum(1)
             mean, spread = differing_bits(unlike_share * (sizes[other] + sizes[i]), SET_WORDS)
-            sure = apart < mean - TOLERANCE * spread
+            sure = apart < mean - SURE * spread
             if wanted == "sure":
                 found = other[sure]
                 found = found[np.unique(group[found], return_index=True)[1]]
                 group[np.isin(group, group[found])] = group[i]
             else:
                 found = other[apart <= mean + TOLERANCE * spread]
+            found = found[bands[i][(bands[found] == bands[i]).argmax(1)] == key]
             yield np.minimum(ids[found], ids[i]), np.maximum(ids[found], ids[i])
 
 
 def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     """The ``similar_pairs`` of all buckets.
 
-    ``rows`` has ``key``, ``part``, ``id``, ``n`` and ``sketch``, with each part
-    of a bucket together and in order.
+    ``rows`` has ``key``, ``part``, ``id``, ``n``, ``bands`` and ``sketch``, with
+    each part of a bucket together and in order.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
@@ -215,14 +221,16 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
             cuts = np.flatnonzero((np.diff(key, axis=1) != 0).any(0)) + 1
             ends = [*cuts.tolist(), table.num_rows] if final else cuts.tolist()
             ids, sizes = table["id"].to_numpy(), table["n"].to_numpy()
-            sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).view(np.uint64)
-            found = [x for a, b in zip([0, *ends], ends) for x in similar_pairs(ids[a:b], sizes[a:b], sketch[a:b], percent)]
+            bands, sketch = (table[c].combine_chunks().flatten().to_numpy().reshape(len(ids), -1) for c in ("bands", "sketch"))
+            sketch = sketch.view(np.uint64)
+            found = [x for a, b in zip([0, *ends], ends)
+                     for x in similar_pairs(key[0, a], ids[a:b], sizes[a:b], bands[a:b], sketch[a:b], percent)]
             if found:
                 a, b = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
             rest = table.slice(ends[-1] if ends else 0)
 
-    return rows.select("key", "part", "id", "n", "sketch").mapInArrow(run, "a long, b long")
+    return rows.select("key", "part", "id", "n", "bands", "sketch").mapInArrow(run, "a long, b long")
 
 
 def near_copies(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS,
@@ -244,7 +252,7 @@ def near_copies(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_
                   "distinct-sets")
     banded = sets.select("id", F.explode("bands").alias("key"))
     buckets = banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    rows = stored(banded.join(buckets, "key"), "buckets").join(sets.select("id", "n", "sketch"), "id")
+    rows = stored(banded.join(buckets, "key"), "buckets").join(sets.select("id", "n", "bands", "sketch"), "id")
     parts = F.ceil(F.col("size") / bucket_part).cast("int")
     own = F.pmod(F.xxhash64("id"), parts).cast("int")
     meets = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.least(own, other) * parts + F.greatest(own, other))
