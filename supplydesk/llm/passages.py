@@ -12,10 +12,16 @@ a string is split by the character before it, so the ends of the intervals give
 all common prefixes of neighbouring suffixes in the order of their length.  The
 search stops at ``length``.  Suffixes that no end has parted by then begin with
 the same window.
+
+An anchor in a common phrase has segments in very many documents.  They are dealt
+out anew by a longer anchor, again and again until every group is small: each
+window takes in more bytes on the side where it has more of them, so equal
+windows still meet.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -31,20 +37,20 @@ from supplydesk.llm.tables import small_batches, stored, with_last
 LENGTH = 100
 #: Bytes of an anchor.
 ANCHOR = 24
-#: Bytes of segments that are transformed together, about.
+#: Bytes of segments that are transformed together, about.  Larger groups are split.
 BLOCK_BYTES = 1 << 20
 
 
 def segments(text: np.ndarray, ends: np.ndarray, length: int = LENGTH,
-             anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+             anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with the same anchor in joined documents that end at ``ends``.
 
-    Returns the first window of each, their number, the anchor's hash and that
-    of the segment's bytes.
+    Returns the first window of each, their number, where in the segment the
+    anchor begins, the anchor's hash and that of the segment's bytes.
     """
     nothing = np.zeros(0, np.int64)
     if len(text) < length:
-        return nothing, nothing, nothing, nothing
+        return nothing, nothing, nothing, nothing, nothing
     hashes = SpanHashes(symbol_values(text))
     least = hashes.windows(anchor)
     place = np.arange(len(least), dtype=np.int32)
@@ -62,7 +68,8 @@ def segments(text: np.ndarray, ends: np.ndarray, length: int = LENGTH,
     new[1:] = (place[1:] != place[:-1]) | ~inside[:-1]
     first = np.flatnonzero(new & inside)
     count = np.diff(np.append(np.searchsorted(np.flatnonzero(inside), first), inside.sum()))
-    return first, count, least[first].view(np.int64), hashes.of(first, first + count - 1 + length).view(np.int64)
+    same = hashes.of(first, first + count - 1 + length)
+    return first, count, place[first] - first, least[first].view(np.int64), same.view(np.int64)
 
 
 def sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -132,7 +139,7 @@ def _runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_segments(texts: DataFrame, length: int) -> DataFrame:
-    """Segments of all texts: ``anchor``, ``same``, ``id``, ``start``, ``windows``.
+    """Segments of all texts: ``anchor``, ``same``, ``id``, ``start``, ``windows``, ``at`` (the anchor's place).
 
     ``same`` is null for windows that occur before in the same batch of rows;
     those need not be compared with others.
@@ -143,7 +150,7 @@ def _find_segments(texts: DataFrame, length: int) -> DataFrame:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             raw = [(t or "").encode("utf-8", "surrogatepass") for t in batch.column(1).to_pylist()]
             ends = np.cumsum([len(t) for t in raw])
-            first, count, anchor, same = segments(np.frombuffer(b"".join(raw), np.uint8), ends, length)
+            first, count, at, anchor, same = segments(np.frombuffer(b"".join(raw), np.uint8), ends, length)
             new = np.zeros(len(first), bool)
             new[np.unique(same, return_index=True)[1]] = True
             again = np.zeros(int(ends[-1]) + 1 if len(ends) else 1, np.int32)
@@ -159,20 +166,82 @@ def _find_segments(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([anchor[new], ids[owner[known]] * 31 + start[known]])),
                  pa.array(np.concatenate([same[new], pad]), mask=known), pa.array(ids[owner]),
-                 pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))],
-                names=["anchor", "same", "id", "start", "windows"])
+                 pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)),
+                 pa.array(np.concatenate([at[new], pad]).astype(np.int32))],
+                names=["anchor", "same", "id", "start", "windows", "at"])
 
-    return texts.mapInArrow(run, "anchor long, same long, id long, start int, windows int")
+    return texts.mapInArrow(run, "anchor long, same long, id long, start int, windows int, at int")
 
 
 def _cut(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of the wanted segments."""
-    per_text = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted"))
+    per_text = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "at", "start", "windows")).alias("wanted"))
     rows = per_text.join(texts, "id").select("id", F.encode("text", "UTF-8").alias("raw"), F.explode("wanted").alias("w"))
-    return rows.select("w.anchor", "id", "w.start", F.substring(
+    return rows.select("w.anchor", "w.at", "id", "w.start", F.substring(
         "raw", F.col("w.start") + 1, F.col("w.windows") + length - 1).alias("raw"))
 
 
+def _lengthen(cuts: DataFrame, anchor: int, more: int, length: int) -> DataFrame:
+    """The segments with anchors of ``anchor + more`` bytes, and ``same``, the hash of their bytes.
+
+    Windows with at least ``more`` bytes before the anchor take them in, the
+    others as many after it.  So a segment becomes one or two.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, ids, starts = (batch.column(i).to_numpy().astype(np.int64) for i in (1, 2, 3))
+            raw = batch.column(4).to_pylist()
+            sizes = np.array([len(r) for r in raw], np.int64)
+            windows = sizes - length + 1
+            before = np.clip(at - more + 1, 0, windows)
+            early, late = np.flatnonzero(before > 0), np.flatnonzero(before < windows)
+            owner = np.concatenate([early, late])
+            begin = np.concatenate([np.zeros(len(early), np.int64), before[late]])
+            size = np.concatenate([before[early], (windows - before)[late]]) + length - 1
+            place = np.concatenate([at[early] - more, (at - before)[late]])
+            hashes = SpanHashes(symbol_values(np.frombuffer(b"".join(raw), np.uint8)))
+            first = (np.cumsum(sizes) - sizes)[owner] + begin
+            key = hashes.of(first + place, first + place + anchor + more)
+            pieces = [raw[k][a:a + n] for k, a, n in zip(owner.tolist(), begin.tolist(), size.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(place.astype(np.int32)), pa.array(ids[owner]),
+                 pa.array((starts[owner] + begin).astype(np.int32)), pa.array(pieces, pa.binary()),
+                 pa.array(hashes.of(first, first + size).view(np.int64))],
+                names=["anchor", "at", "id", "start", "raw", "same"])
+
+    return cuts.select("anchor", "at", "id", "start", "raw").mapInArrow(
+        run, "anchor long, at int, id long, start int, raw binary, same long")
+
+
+def split_groups(cuts: DataFrame, length: int = LENGTH, group_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame | None]:
+    """The segments dealt out so that those of one anchor have at most ``group_bytes`` bytes.
+
+    Also returns the windows found to begin earlier on the way, if any group was
+    split: ``id``, ``start``, ``windows``.  An anchor as long as a window leaves
+    only equal segments, of which the first is kept, so the splitting ends.
+    """
+    small, again, anchor = [], [], ANCHOR
+    while True:
+        large = stored(cuts.groupBy("anchor").agg(F.sum(F.length("raw")).alias("size"))
+                       .where(F.col("size") > group_bytes).select("anchor"), "large")
+        if large.isEmpty():
+            break
+        small.append(cuts.join(large, "anchor", "left_anti"))
+        more = (length - anchor + 1) // 2
+        pieces = stored(_lengthen(cuts.join(large, "anchor", "left_semi"), anchor, more, length), "pieces")
+        anchor += more
+        first = stored(pieces.groupBy("anchor", "same").agg(F.min(F.struct("id", "start", "at", "raw")).alias("first"))
+                       .select("anchor", "same", "first.*"), "first")
+        earliest = first.select("anchor", "same", F.struct("id", "start").alias("earliest"))
+        again.append(pieces.join(earliest, ["anchor", "same"]).where(F.struct("id", "start") > F.col("earliest"))
+                     .select("id", "start", (F.length("raw") - length + 1).alias("windows")))
+        # A segment without another of its anchor has nothing to be compared with.
+        shared = stored(first.groupBy("anchor").count().where("count > 1").select("anchor"), "shared")
+        cuts = first.join(shared, "anchor", "left_semi").select("anchor", "at", "id", "start", "raw")
+    return (functools.reduce(DataFrame.unionByName, [*small, cuts]),
+            functools.reduce(DataFrame.unionByName, again) if again else None)
+
+
 def _transform(cuts: DataFrame, length: int) -> DataFrame:
     """Windows that begin earlier in another segment with the same anchor: ``id``, ``start``, ``windows``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,11 +265,11 @@ def _transform(cuts: DataFrame, length: int) -> DataFrame:
                 [pa.array(ids[owner]), pa.array(starts[owner] + begin),
                  pa.array(np.concatenate([n for _, n in found]).astype(np.int32))], names=["id", "start", "windows"])
 
-    ordered = cuts.repartition("anchor").sortWithinPartitions("anchor", "id", "start")
+    ordered = cuts.select("anchor", "id", "start", "raw").repartition("anchor").sortWithinPartitions("anchor", "id", "start")
     return ordered.mapInArrow(run, "id long, start int, windows int")
 
 
-def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_windows(texts: DataFrame, length: int = LENGTH, group_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Runs of windows of ``length`` bytes that also begin earlier: ``id``, ``start``, ``windows``.
 
     ``texts`` has the columns ``id`` (whole numbers) and ``text``.  Earlier is
@@ -213,10 +282,14 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
              .withColumn("mixed", F.min("same").over(by_anchor) != F.max("same").over(by_anchor)))
     found = stored(found.where("again or mixed").drop("same", "mixed"), "segments")
     again = found.where("again").select("id", "start", "windows")
-    return again.unionByName(stored(_transform(_cut(texts, found.where("not again"), length), length), "windows"))
+    cuts = stored(_cut(texts, found.where("not again"), length), "cuts")
+    cuts, split_off = split_groups(cuts, length, group_bytes)
+    again = again if split_off is None else again.unionByName(split_off)
+    return again.unionByName(stored(_transform(cuts, length), "windows"))
 
 
-def remove_repeated(df: DataFrame, id_col: str, text_col: str, length: int = LENGTH) -> DataFrame:
+def remove_repeated(df: DataFrame, id_col: str, text_col: str, length: int = LENGTH,
+                    group_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Remove every byte of a passage of at least ``length`` bytes that occurred before.
 
     Columns: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
@@ -250,7 +323,7 @@ def remove_repeated(df: DataFrame, id_col: str, text_col: str, length: int = LEN
                 [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                 names=["id", "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256"])
 
-    found = repeated_windows(texts, length).groupBy("id").agg(
+    found = repeated_windows(texts, length, group_bytes).groupBy("id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
     return texts.join(found, "id", "left").select("id", "text", "starts", "windows").mapInArrow(
         run, "id long, n_bytes long, n_removed long, n_spans long, kept_text string, kept_sha256 string"

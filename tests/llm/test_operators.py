@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from supplydesk.llm import (bpe, chat, exact_copies, language, near_copies, neighbours, packing, passages, pretokens,
@@ -66,8 +67,9 @@ def test_near_copies_match_all_pairs(docs, texts):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
-def test_repeated_passages_match_all_windows(docs, texts):
-    got = {r.doc_id: r for r in passages.remove_repeated(docs, "doc_id", "text").collect()}
+@pytest.mark.parametrize("group_bytes", [passages.BLOCK_BYTES, 300])
+def test_repeated_passages_match_all_windows(docs, texts, group_bytes):
+    got = {r.doc_id: r for r in passages.remove_repeated(docs, "doc_id", "text", group_bytes=group_bytes).collect()}
     seen = set()
     for i, text in enumerate(texts):
         raw, gone = (text or "").encode(), set()
@@ -79,6 +81,24 @@ def test_repeated_passages_match_all_windows(docs, texts):
         assert got[i].kept_sha256 == sha(bytes(b for k, b in enumerate(raw) if k not in gone))
 
 
+def test_segments_around_a_common_phrase_are_split(spark):
+    phrase = b"words that all texts use"
+    rng = random.Random(5)
+    sides = [bytes(rng.choices(b"abcdefgh", k=76)) for _ in range(40)]
+    rows = [(1, 76, i, 0, bytearray(rng.choice(sides) + phrase + rng.choice(sides))) for i in range(400)]
+    cuts = spark.createDataFrame(rows, "anchor long, at int, id long, start int, raw binary")
+    left, again = passages.split_groups(cuts, group_bytes=5000)
+    assert max(r.size for r in left.groupBy("anchor").agg(F.sum(F.length("raw")).alias("size")).collect()) <= 5000
+    seen, want = set(), set()
+    for _, _, i, _, raw in rows:
+        for k in range(len(raw) - 99):
+            if bytes(raw[k:k + 100]) in seen:
+                want.add((i, k))
+            seen.add(bytes(raw[k:k + 100]))
+    found = again.unionByName(passages._transform(left, 100)).collect()
+    assert {(r.id, r.start + k) for r in found for k in range(r.windows)} == want
+
+
 @pytest.mark.parametrize("length", [3, 6])
 def test_transform_finds_windows_seen_before(length):
     rng = random.Random(length)
