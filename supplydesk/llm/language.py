@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplydesk.llm.hashing import SpanHashes, symbol_values
@@ -25,7 +25,7 @@ from supplydesk.llm.tables import small_batches, tokenizer_file
 
 VOCABULARY = "piece_bpe_32k.model"
 UNKNOWN = "und"
-#: Labelled texts that the piece probabilities are fitted on, at most.
+#: Labelled texts that a language's piece probabilities are fitted on, at most.
 FIT_TEXTS = 4000
 #: Rounds of re-estimating the probabilities from the expected use of each piece.
 FIT_ROUNDS = 3
@@ -139,10 +139,11 @@ class Lattice:
 
 def fit(df: DataFrame, text_col: str, lang_col: str, id_col: str, tokenizer_dir: str | None = None,
         fit_texts: int = FIT_TEXTS) -> dict[str, np.ndarray]:
-    """Each language's piece probabilities, from at most ``fit_texts`` labelled texts.
+    """Each language's piece probabilities, from at most ``fit_texts`` texts of its own.
 
-    The texts are those with the smallest hashes of ``id_col``.  Rows without a
-    text or language teach nothing.
+    The texts are those with the smallest hashes of ``id_col`` and text, so
+    rare languages are learned too.  Rows without a text or language teach
+    nothing.
     """
     spark = df.sparkSession
     small_batches(spark)
@@ -166,11 +167,16 @@ def fit(df: DataFrame, text_col: str, lang_col: str, id_col: str, tokenizer_dir:
 
     labelled = df.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     labelled = labelled.where("lang is not null and text is not null")
-    # The broadcast side has at most fit_texts ids.
-    chosen = labelled.select("id").orderBy(F.xxhash64("id"), "id").limit(fit_texts).distinct()
-    model = (labelled.join(F.broadcast(chosen), "id").groupBy("lang")
+    labelled = labelled.withColumn("place", F.xxhash64("id", "text"))
+    # Of each language, only the share of the hashes that is sure to hold enough texts is sorted.
+    enough = fit_texts + 8 * fit_texts ** 0.5 + 40
+    highest = labelled.groupBy("lang").agg((enough / F.count("*") * 2.0 ** 64 - 2.0 ** 63).alias("highest"))
+    # The broadcast side has one row for each language, as the model has.
+    near = labelled.join(F.broadcast(highest), "lang").where("place <= highest")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "id"))
+    model = (near.withColumn("rank", rank).where(F.col("rank") <= fit_texts).select("lang", "text").groupBy("lang")
              .applyInPandas(fit_language, "lang string, chance array<double>"))
-    return {r.lang: np.array(r.chance) for r in model.orderBy("lang").collect()}
+    return {r.lang: np.array(r.chance) for r in model.collect()}
 
 
 def predict(df: DataFrame, id_col: str, text_col: str, model: dict[str, np.ndarray],

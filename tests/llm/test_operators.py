@@ -180,6 +180,12 @@ def test_language_of_held_out_texts(spark):
     assert got[60].lang_pred == got[61].lang_pred == "und"
 
 
+def test_every_labelled_language_is_learned(spark):
+    rows = [(i, f"water house {i}", "rare" if i == 150 else "aa" if i % 2 else "bb") for i in range(300)]
+    df = spark.createDataFrame(rows, "i long, t string, l string")
+    assert set(language.fit(df, "t", "l", "i", fit_texts=2)) == {"aa", "bb", "rare"}
+
+
 def test_toxic_texts_are_found(spark):
     bad = [(i, prose(30, i) + " vilething vilethings", 1) for i in range(40)]  # made-up insult
     clean = [(i, prose(30, i), 0) for i in range(40, 140)]
