@@ -27,8 +27,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
-    return _without(docs, exact_copies.exact_copies(docs, "doc_id", "text"))
+    """One document of each text, also where a row is repeated or has no id."""
+    copies = stored(exact_copies.exact_copies(docs, "doc_id", "text").where("group_size > 1")
+                    .select(F.col("doc_id").alias("copy_id"), "text_sha256", "kept"), "copies")
+    hashed = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    dropped = copies.where("not kept").withColumnRenamed("text_sha256", "copy_sha256")
+    left = hashed.join(dropped, F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("text_sha256") == F.col("copy_sha256")),
+                       "left_anti")
+    # Rows that repeat an id and text are judged alike, so all of them are still there.
+    repeated = stored(copies.where("kept").groupBy("text_sha256").count().where("count > 1").select("text_sha256"), "repeated")
+    if not repeated.isEmpty():
+        single = left.join(repeated, "text_sha256", "left_semi").dropDuplicates(["text_sha256"])
+        left = left.join(repeated, "text_sha256", "left_anti").unionByName(single)
+    return left.select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +49,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each without the passages that occurred before; ``n_chars`` counts what is left."""
-    left = passages.remove_repeated(docs, "doc_id", "text").select("doc_id", F.col("kept_text").alias("text"))
-    return (docs.drop("text", "n_chars").join(left, "doc_id")
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    left = passages.remove_repeated(docs, "doc_id", "text", carried=others)
+    return (left.select("carried.*", F.col("kept_text").alias("text"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 

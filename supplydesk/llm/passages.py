@@ -23,12 +23,13 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from supplydesk.llm.hashing import SpanHashes, symbol_values
 from supplydesk.llm.tables import small_batches, stored, with_last
@@ -289,7 +290,7 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, group_bytes: int =
 
 
 def remove_repeated(df: DataFrame, id_col: str, text_col: str, length: int = LENGTH,
-                    group_bytes: int = BLOCK_BYTES) -> DataFrame:
+                    group_bytes: int = BLOCK_BYTES, carried: Sequence[str] = ()) -> DataFrame:
     """Remove every byte of a passage of at least ``length`` bytes that occurred before.
 
     Columns: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
@@ -298,10 +299,16 @@ def remove_repeated(df: DataFrame, id_col: str, text_col: str, length: int = LEN
     null as empty, and judged as they came, whatever is removed elsewhere.  The
     first occurrence stays: that with the smallest id, and the first in its
     text.  Ids are distinct whole numbers; what is found in one of several rows
-    with the same id is removed from all of them.  Other columns are ignored.
+    with the same id is removed from all of them.  A row without an id is placed
+    by the hash of its text.  The columns ``carried`` come along unchanged in a
+    struct of that name, if there are any; others are ignored.
     """
     small_batches(df.sparkSession)
-    texts = df.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    given = F.col(id_col).cast("long")
+    rows = df.select(F.coalesce(given, F.xxhash64(text_col)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                     given.alias("given"), *([F.struct(*carried).alias("carried")] if carried else []))
+    texts = rows.select("id", "text")
+    passed = rows.columns[2:]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -320,11 +327,12 @@ def remove_repeated(df: DataFrame, id_col: str, text_col: str, length: int = LEN
             columns = zip(*rows) if rows else [()] * 5
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                names=["id", "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256"])
+                [*(pa.array(c, k) for c, k in zip(columns, kinds)), *batch.columns[4:]],
+                names=["n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256", *passed])
 
     found = repeated_windows(texts, length, group_bytes).groupBy("id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
-    return texts.join(found, "id", "left").select("id", "text", "starts", "windows").mapInArrow(
-        run, "id long, n_bytes long, n_removed long, n_spans long, kept_text string, kept_sha256 string"
-    ).withColumnRenamed("id", id_col)
+    result = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_text string, kept_sha256 string")
+    result = StructType(result.fields + rows.select(*passed).schema.fields)
+    return rows.join(found, "id", "left").select("id", "text", "starts", "windows", *passed).mapInArrow(run, result).select(
+        F.col("given").alias(id_col), *result.names[:5], *passed[1:])

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from supplydesk.llm import (bpe, chat, exact_copies, language, near_copies, neighbours, packing, passages, pretokens,
                             toxicity, url_filter)
+from supplydesk.llm.tables import stored
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te") for b in ("n", "s", "rt", "vel", "dom", "pi")]
 ODD = [None, "", " ", "a", "  a  b ", "it's they're\n'store", "<|endoftext|> x<|endoftext|>", "　é 12½ 😀", "\x00"]
@@ -112,6 +114,15 @@ def test_transform_finds_windows_seen_before(length):
     assert [x.tolist() for x in passages.seen_before(rows, length)] == want
 
 
+def test_repeated_rows_and_rows_without_id_keep_their_text(spark):
+    rows = [(1, prose(60, 1)), (1, prose(60, 1)), (None, prose(60, 2)), (None, prose(60, 2)), (None, prose(60, 3)), (3, prose(60, 3))]
+    docs = spark.createDataFrame([(i, t, "aa", len(t)) for i, t in rows], "doc_id long, text string, lang string, n_chars int")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages):
+        docs = stored(stage(spark, docs, ""), "stage")
+        assert {tuple(r) for r in docs.collect()} == {(i, t, "aa", len(t)) for i, t in (rows[0], rows[2], rows[5])}
+        assert docs.count() == 3
+
+
 def test_tokens_match_the_library(docs, texts):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
     want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
