@@ -1,10 +1,10 @@
-"""Exact copies of texts, found through an extendible-hash index on shared files.
+"""Exact copies of texts, with an extendible-hash index on shared files.
 
 The index has one entry for each distinct 64-bit hash of a text.  Its directory
 starts as a single bucket.  It doubles as long as a bucket is overfull, and only
-overfull buckets are split, so each has its own depth.  A bucket is a range of
-hashes that one task owns.  Texts that meet in one entry form its chain, in
-which their bytes are compared; texts alone in their entry are never moved.
+overfull buckets are split, so each has its own depth.  The index tells which
+hashes have more than one text.  Only those texts are moved, and grouped by all
+their bytes; they are not looked up by slot and bucket.
 """
 
 from __future__ import annotations
