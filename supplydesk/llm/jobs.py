@@ -6,8 +6,9 @@ Every job reads its whole table and takes ``(spark, tables_dir)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from supplydesk.llm import bpe, exact_copies as copies, language, near_copies as near, neighbours, packing, passages, toxicity, url_filter
+from supplydesk.llm import bpe, exact_copies as copies, language, near_copies as near, neighbours, packing, passages, quality, toxicity, url_filter
 from supplydesk.llm.tables import read
 
 
@@ -62,3 +63,16 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is passages of 100 bytes or more that occurred before."""
     return passages.remove_repeated(read(spark, tables_dir, "documents"), "doc_id", "text").drop("kept_text")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality.
+
+    A fifth of the documents, chosen by their id, is held out: their labels
+    teach nothing, so they show how well the scores hold for unseen texts.
+    """
+    documents, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit(documents, labels.where(~held_out), "doc_id", "text", "quality")
+    scored = quality.score(documents, "doc_id", "text", model, wanted=1, accept_from=0.3)
+    return scored.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
