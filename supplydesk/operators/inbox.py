@@ -60,18 +60,18 @@ def comment_threads(comments: DataFrame, position_ids: DataFrame | None = None)
     return threads.withColumn("created_text", F.date_format("created_at", "dd.MM.yyyy HH:mm"))
 
 
-def append_comments(comments: DataFrame, new: DataFrame) -> DataFrame:
+def append_comments(comments: DataFrame, new: DataFrame, after: int | None = None) -> DataFrame:
     """New comments with trimmed text and fresh ids after the existing ones.
 
     Comments blank after trimming are dropped; the others get ids
-    ``max(id) + 1, + 2, ...`` in (created_at, source id) order without gaps.
+    ``max(id) + 1, + 2, ...`` (or after ``after``) in (created_at, source id) order without gaps.
     Returns the new rows, with ``source_id`` the id they arrived with.
     """
-    base = comments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
+    highest = comments.agg(F.coalesce(F.max("id"), F.lit(0))).scalar() if after is None else F.lit(after).cast("long")
     kept = (new.withColumn("comment", form_trim(F.col("comment")))
             .where(F.col("comment").isNotNull() & (F.col("comment") != ""))
             .withColumnRenamed("id", "source_id"))
     numbered = number_rows(kept, [F.asc("created_at"), F.asc("source_id")], "_n")
     return numbered.select(
-        "source_id", (base.select("m").scalar() + F.col("_n")).alias("id"),
+        "source_id", (highest + F.col("_n")).alias("id"),
         "position_id", "username", "comment", "created_at")

@@ -50,9 +50,9 @@ def normalize_submissions(raw: DataFrame) -> DataFrame:
     )
 
 
-def _max_id(r: DataFrame):
-    """``max(id)`` of a table as a scalar subquery (0 for an empty table)."""
-    return F.coalesce(r.agg(F.max("id")).scalar(), F.lit(0))
+def _after(r: DataFrame, after: int | None):
+    """``after``, or ``max(id)`` of a table as a scalar subquery (0 for an empty table)."""
+    return F.coalesce(r.agg(F.max("id")).scalar(), F.lit(0)) if after is None else F.lit(after).cast("long")
 
 
 def _as_request_rows(df: DataFrame) -> DataFrame:
@@ -65,14 +65,14 @@ def _as_request_rows(df: DataFrame) -> DataFrame:
     return df.select(*cols, *extra)
 
 
-def append_requests(r: DataFrame, cleaned: DataFrame) -> DataFrame:
+def append_requests(r: DataFrame, cleaned: DataFrame, after: int | None = None) -> DataFrame:
     """New ``new`` lines for cleaned positions, ids after ``max(r.id)`` in (seq, position) order.
 
-    Each line is its own group (``group_id = id``), even lines of one form.
+    Ids follow ``after`` instead where it is given.  Each line is its own group (``group_id = id``), even lines of one form.
     Returns the new rows only, with ``seq`` and ``position`` kept.
     """
     numbered = number_rows(cleaned, [F.asc("seq"), F.asc("position")], "_n")
-    new = numbered.withColumn("id", _max_id(r) + F.col("_n")).drop("_n").withColumns({
+    new = numbered.withColumn("id", _after(r, after) + F.col("_n")).drop("_n").withColumns({
         "group_id": F.col("id"), "status": F.lit("new"), "archived": F.lit(False),
         "deletion_request": F.lit(False)})
     return _as_request_rows(new)
@@ -91,11 +91,11 @@ def group_heads_values(r: DataFrame, groups: DataFrame | None = None) -> DataFra
             .select("group_id", "h.*"))
 
 
-def append_group_lines(r: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+def append_group_lines(r: DataFrame, added: DataFrame, after: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Lines added to existing requests, inheriting the header of the group's lowest-id line.
 
-    Returns ``(new_rows, skipped)``: new rows get ids after ``max(r.id)`` in seq
-    order, type and description as given, no author, status ``new``; rows of
+    Returns ``(new_rows, skipped)``: new rows get ids after ``max(r.id)`` (or
+    ``after``) in seq order, type and description as given, no author, status ``new``; rows of
     unknown groups are skipped.
     """
     heads = group_heads_values(r, added)
@@ -103,7 +103,7 @@ def append_group_lines(r: DataFrame, added: DataFrame) -> tuple[DataFrame, DataF
     skipped = added.join(heads.select("group_id"), "group_id", "left_anti").withColumn(
         "reason", F.lit("unknown_group"))
     numbered = number_rows(kept, [F.asc("seq")], "_n")
-    new = numbered.withColumn("id", _max_id(r) + F.col("_n")).drop("_n").withColumns({
+    new = numbered.withColumn("id", _after(r, after) + F.col("_n")).drop("_n").withColumns({
         "created_by": F.lit(None).cast("string"), "status": F.lit("new"),
         "archived": F.lit(False), "deletion_request": F.lit(False)})
     return _as_request_rows(new), skipped

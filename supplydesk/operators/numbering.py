@@ -29,8 +29,10 @@ def range_count(df: DataFrame) -> int:
 
     The size is that of the tables the plan reads, as the estimate of a whole
     plan multiplies the sides of a join.  Checkpointed rows have no file size
-    and count by their partitions.
+    and count by their partitions.  A table of unknown size, such as a live
+    database's or a cached one not computed yet, adds nothing.
     """
+    unknown = df.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     ranges = 0
     for i in range(leaves.length()):
@@ -38,7 +40,8 @@ def range_count(df: DataFrame) -> int:
         if leaf.getClass().getSimpleName() == "LogicalRDD":
             ranges += leaf.rdd().getNumPartitions()
         else:
-            ranges += int(str(leaf.stats().sizeInBytes())) // BYTES_PER_RANGE + 1
+            size = int(str(leaf.stats().sizeInBytes()))
+            ranges += size // BYTES_PER_RANGE + 1 if size < unknown else 1
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), ranges)
 
 

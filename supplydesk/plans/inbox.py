@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from supplydesk.operators import inbox as I
 from supplydesk.operators.queues import users_in_role
+from supplydesk.plans.ids import reserve
 from supplydesk.sources import sinks
 from supplydesk.sources.tables import load_table
 
@@ -69,7 +70,8 @@ def append_comment_batch(spark: SparkSession, comments: DataFrame, new: DataFram
     Returns the appended rows as written (with ``source_id``, the id each new
     comment arrived with).
     """
-    added = I.append_comments(comments, new)
+    highest = comments.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    added = I.append_comments(comments, new, reserve(spark, "comments", highest, new.count()))
     target = sinks.output_dir(spark, "append_comments", out_dir)
     sinks.write_parquet(added, f"{target}/new_comments")
     written = spark.read.parquet(f"{target}/new_comments")

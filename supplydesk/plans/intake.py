@@ -6,13 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplydesk.functions.bitmaps import number_bitmaps
 from supplydesk.functions.dates import parse_ru_date
 from supplydesk.functions.text import form_trim
 from supplydesk.operators import changes as C
 from supplydesk.operators import intake as I
-from supplydesk.plans.change_state import snapshot_states, state_dir_for
+from supplydesk.plans.batches import Batches
+from supplydesk.plans.change_state import state_dir_for
+from supplydesk.plans.descent import Snapshot
+from supplydesk.plans.ids import reserve
 from supplydesk.plans.sql_common import TRIM_RE
-from supplydesk.session import new_run_id
 from supplydesk.sources import sinks
 from supplydesk.sources.schemas import REQUESTS
 from supplydesk.sources.tables import load_table
@@ -73,13 +76,16 @@ def append_requests(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Returns the new lines as written.
     """
     r = load_table(spark, tables_dir, "requests")
-    cleaned = I.normalize_submissions(load_table(spark, tables_dir, "submissions"))
-    new = I.append_requests(r, cleaned)
+    forms = load_table(spark, tables_dir, "submissions")
+    cleaned = I.normalize_submissions(forms)
+    new = I.append_requests(r, cleaned, reserve(spark, "requests", _highest_id(r), cleaned.count()))
     target = sinks.output_dir(spark, "append_requests", out_dir)
     sinks.write_parquet(new, f"{target}/new_lines")
     written = spark.read.parquet(f"{target}/new_lines")
-    sinks.write_parquet(r.unionByName(written.select(*REQUESTS.fieldNames())),
-                        f"{target}/requests")
+    snapshot = Snapshot(spark, r)
+    snapshot.write_next(r.unionByName(written.select(*REQUESTS.fieldNames())), target, "append_requests",
+                        {"submissions": number_bitmaps(forms)},
+                        filed=snapshot.record.get("filed", []) + [f"{target}/new_lines"])
     return written.select("id", "group_id", "seq", "position", "created_by", "date_submitted",
                           "shift", "brigade", "type", "description", "required_date",
                           "required_time", "status", "archived")
@@ -97,13 +103,14 @@ def append_group_lines(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Add lines to existing requests and write the new requests snapshot; returns the new lines."""
     r = load_table(spark, tables_dir, "requests")
-    new, skipped = I.append_group_lines(r, load_table(spark, tables_dir, "added_lines"))
+    added = load_table(spark, tables_dir, "added_lines")
+    new, skipped = I.append_group_lines(r, added, reserve(spark, "requests", _highest_id(r), added.count()))
     target = sinks.output_dir(spark, "append_group_lines", out_dir)
     sinks.write_parquet(skipped, f"{target}/skipped")
     sinks.write_parquet(new, f"{target}/new_lines")
     written = spark.read.parquet(f"{target}/new_lines")
-    sinks.write_parquet(r.unionByName(written.select(*REQUESTS.fieldNames())),
-                        f"{target}/requests")
+    Snapshot(spark, r).write_next(r.unionByName(written.select(*REQUESTS.fieldNames())), target, "append_group_lines",
+                                  {"added_lines": number_bitmaps(added)})
     return written.select("id", "group_id", "seq", "type", "description", "date_submitted",
                           "shift", "kust", "required_date", "required_time", "created_by",
                           "status")
@@ -124,11 +131,12 @@ FROM k"""
 def update_headers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the request-edit forms and write the new snapshot; returns the edited lines."""
     r = load_table(spark, tables_dir, "requests")
-    snapshot, edited, skipped = I.update_headers(r, load_table(spark, tables_dir, "header_edits"))
+    edits = load_table(spark, tables_dir, "header_edits")
+    snapshot, edited, skipped = I.update_headers(r, edits)
     target = sinks.output_dir(spark, "update_headers", out_dir)
     sinks.write_parquet(skipped, f"{target}/skipped")
     sinks.write_parquet(edited, f"{target}/edited_lines")
-    sinks.write_parquet(snapshot, f"{target}/requests")
+    Snapshot(spark, r).write_next(snapshot, target, "update_headers", {"header_edits": number_bitmaps(edits)})
     return spark.read.parquet(f"{target}/edited_lines").select(
         "id", "group_id", "date_submitted", *I.FORM_TEXT_FIELDS, "required_date",
         "required_time", "type", "description")
@@ -152,12 +160,14 @@ def patch_fields(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     Returns the winning edit per (line, field) with the value as stored.
     """
     r = load_table(spark, tables_dir, "requests")
-    screened = I.screen_patches(r, load_table(spark, tables_dir, "field_patches"))
+    patches = load_table(spark, tables_dir, "field_patches")
+    screened = I.screen_patches(r, patches)
     target = sinks.output_dir(spark, "patch_fields", out_dir)
     sinks.write_parquet(screened.where(F.col("reason").isNotNull()), f"{target}/ignored")
     sinks.write_parquet(I.latest_patches(screened), f"{target}/applied")
     winners = spark.read.parquet(f"{target}/applied")
-    sinks.write_parquet(I.patch_fields(r, winners), f"{target}/requests")
+    Snapshot(spark, r).write_next(I.patch_fields(r, winners), target, "patch_fields",
+                                  {"field_patches": number_bitmaps(patches)})
     return winners.select("id", "field", "value", "seq")
 
 
@@ -183,9 +193,8 @@ SELECT id, field, stored AS value, seq FROM v WHERE stored IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id, field ORDER BY seq DESC) = 1"""
 
 
-def _committed_runs(spark: SparkSession, state: str) -> list[str]:
-    runs = sinks.list_dirs(spark, f"{state}/runs")
-    return [f"{state}/runs/{n}" for n in runs if sinks.committed(spark, f"{state}/runs/{n}/filed")]
+def _highest_id(*tables: DataFrame | None) -> int:
+    return max([t.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for t in tables if t is not None], default=0)
 
 
 def file_requests(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -193,44 +202,43 @@ def file_requests(spark: SparkSession, tables_dir: str, state_dir: str | None =
 
     Repeated forms count once; a form whose filing date does not parse is
     quarantined and files nothing; every other kept position becomes one new
-    line.  Each run writes a new folder with the quarantine, the new lines
-    and the new requests snapshot (old rows plus every line filed so far),
-    then the list of forms it handled, last, as its commit mark.  A rerun
-    skips forms already handled, so every form is filed once.  Returns every
-    line filed so far.
+    line.  Each run adds a batch with the quarantine, the new lines and the new
+    requests snapshot (old rows plus every line filed so far).  A rerun skips
+    forms already handled over the same snapshot, also a copy of it, and those
+    whose lines a new snapshot holds.  Returns every line filed so far that is
+    in the snapshot or goes into the next one.
     """
-    state, earlier = snapshot_states(
-        spark, state_dir_for(spark, "file_requests", tables_dir, state_dir), tables_dir)
     r = load_table(spark, tables_dir, "requests")
+    snapshot = Snapshot(spark, r)
+    state = Batches(spark, f"{state_dir_for(spark, 'file_requests', tables_dir, state_dir)}/snapshot-{snapshot.id}")
     forms = load_table(spark, tables_dir, "submissions").dropDuplicates(["seq"])
-    # Lines filed over an earlier snapshot are in the present one.
-    before = [run for s in earlier for run in _committed_runs(spark, s)]
-    done = _committed_runs(spark, state)
-    if before + done:
-        handled = spark.read.parquet(*[f"{d}/filed" for d in before + done])
-        forms = forms.join(handled, "seq", "left_anti")
-    if done:
-        filed_before = spark.read.parquet(*[f"{d}/new_lines" for d in done])
-    else:
-        filed_before = None
-    if forms.limit(1).count() > 0:
-        folder = f"{state}/runs/{len(done) + 1:06d}-{new_run_id()}"
+    forms = state.unhandled(snapshot.not_held(forms, "submissions"))
+    in_snapshot = snapshot.record.get("filed", [])
+    if not forms.isEmpty():
+        name = state.new_name()
         ok = parse_ru_date(form_trim(F.col("date_submitted"))).isNotNull()
-        sinks.write_parquet(forms.where(~ok).withColumn("reason", F.lit("unparseable_date")),
-                            f"{folder}/quarantine")
-        base = r if filed_before is None else r.unionByName(
-            filed_before.select(*REQUESTS.fieldNames()))
-        new = I.append_requests(base, I.normalize_submissions(forms.where(ok)))
-        sinks.write_parquet(new, f"{folder}/new_lines")
-        new = spark.read.parquet(f"{folder}/new_lines")
-        sinks.write_parquet(base.unionByName(new.select(*REQUESTS.fieldNames())),
-                            f"{folder}/requests")
-        sinks.write_parquet(forms.select("seq"), f"{folder}/filed")
-        done = _committed_runs(spark, state)
-    done = before + done
-    if not done:
+        state.add(forms.where(~ok).withColumn("reason", F.lit("unparseable_date")), "quarantine", name)
+        cleaned = I.normalize_submissions(forms.where(ok))
+        after = reserve(spark, "requests", _highest_id(r, state.read("new_lines")), cleaned.count())
+        state.add(I.append_requests(r, cleaned, after), "new_lines", name)
+        state.mark_handled(forms, name)
+        filed = state.read("new_lines", extra=name)
+        rows = r if filed is None else r.unionByName(filed.select(*REQUESTS.fieldNames()))
+        snapshot.write_next(rows, f"{state.path}/snapshots/{name}", "file_requests",
+                            {"submissions": state.handled(extra=name)},
+                            filed=in_snapshot + _written(spark, state, [*state.names, name]))
+        if not state.commit(name):
+            raise RuntimeError(f"another run has filed forms in {state.path}; run the job again")
+    folders = in_snapshot + _written(spark, state, state.names)
+    if not folders:
         return I.append_requests(r, I.normalize_submissions(forms.limit(0))).select(*FILED_COLUMNS)
-    return spark.read.parquet(*[f"{d}/new_lines" for d in done]).select(*FILED_COLUMNS)
+    return spark.read.parquet(*folders).select(*FILED_COLUMNS)
+
+
+def _written(spark: SparkSession, state: Batches, names: list[str]) -> list[str]:
+    """Folders with the new lines of these batches; a batch may have none."""
+    folders = [f"{state.path}/new_lines/batch={n}" for n in names]
+    return [f for f in folders if sinks.exists(spark, f)]
 
 
 FILE_REQUESTS_SQL = f"""WITH n AS ({NORMALIZE_SUBMISSIONS_SQL}), k AS (SELECT * FROM n WHERE date_submitted IS NOT NULL)
@@ -247,44 +255,54 @@ def nightly_rollforward(spark: SparkSession, tables_dir: str,
 
     In order, each on the result of the one before: filings, added lines,
     header edits, inline patches, then the accepted actions (whose targets
-    match only lines that existed before the run).  Writes the new snapshot
+    match only lines that existed before the run).  Inputs that the snapshot
+    holds already are left out.  Writes the new snapshot
     to a new folder next to the rejected inputs with their reasons; the
     input snapshot is never touched.  Returns the new snapshot as written.
     """
     r0 = load_table(spark, tables_dir, "requests")
     u = load_table(spark, tables_dir, "users")
     target = sinks.output_dir(spark, "nightly_rollforward", out_dir)
+    snapshot = Snapshot(spark, r0)
+    logs = ("submissions", "added_lines", "header_edits", "field_patches", "request_changes")
+    day = {log: snapshot.not_held(load_table(spark, tables_dir, log), log) for log in logs}
 
-    forms = load_table(spark, tables_dir, "submissions").dropDuplicates(["seq"])
+    forms = day["submissions"].dropDuplicates(["seq"])
     cleaned = I.normalize_submissions(forms)
     sinks.write_parquet(forms.join(cleaned.select("seq"), "seq", "left_anti")
                         .withColumn("reason", F.lit("no_positions")), f"{target}/rejected/forms")
     # Only the new lines are materialised between steps; the full snapshot is written once.
     cols = REQUESTS.fieldNames()
-    sinks.write_parquet(I.append_requests(r0, cleaned).select(*cols),
-                        f"{target}/new_lines/filed")
-    r1 = r0.unionByName(spark.read.parquet(f"{target}/new_lines/filed"))
-
-    added, skipped_lines = I.append_group_lines(r1, load_table(spark, tables_dir, "added_lines"))
+    highest = _highest_id(r0)
+    after = reserve(spark, "requests", highest, cleaned.count())
+    sinks.write_parquet(I.append_requests(r0, cleaned, after).select(*cols), f"{target}/new_lines/filed")
+    filed = spark.read.schema(REQUESTS).parquet(f"{target}/new_lines/filed")
+    r1 = r0.unionByName(filed)
+
+    after = reserve(spark, "requests", max(highest, _highest_id(filed)), day["added_lines"].count())
+    added, skipped_lines = I.append_group_lines(r1, day["added_lines"], after)
     sinks.write_parquet(skipped_lines, f"{target}/rejected/added_lines")
     sinks.write_parquet(added.select(*cols), f"{target}/new_lines/added")
-    r2 = r1.unionByName(spark.read.parquet(f"{target}/new_lines/added"))
+    r2 = r1.unionByName(spark.read.schema(REQUESTS).parquet(f"{target}/new_lines/added"))
 
-    r3, _, skipped_edits = I.update_headers(r2, load_table(spark, tables_dir, "header_edits"))
+    r3, _, skipped_edits = I.update_headers(r2, day["header_edits"])
     sinks.write_parquet(skipped_edits, f"{target}/rejected/header_edits")
 
-    screened = I.screen_patches(r3, load_table(spark, tables_dir, "field_patches"))
+    # Edits leave ids alone, so the lines before them tell which ids exist.
+    screened = I.screen_patches(r2, day["field_patches"])
+    sinks.write_parquet(screened, f"{target}/screened_patches")
+    screened = spark.read.parquet(f"{target}/screened_patches")
     sinks.write_parquet(screened.where(F.col("reason").isNotNull()), f"{target}/rejected/patches")
     sinks.write_parquet(I.latest_patches(screened), f"{target}/applied_patches")
     r4 = I.patch_fields(r3, spark.read.parquet(f"{target}/applied_patches"))
 
-    actions = C.screen_changes(
-        C.normalize_changes(load_table(spark, tables_dir, "request_changes")), u)
+    actions = C.screen_changes(C.normalize_changes(day["request_changes"]), u)
     sinks.write_parquet(actions.where(~F.col("accepted")).drop("accepted"),
                         f"{target}/rejected/actions")
     accepted = actions.where("accepted").drop("accepted", "reason")
     sinks.write_parquet(C.fold_effects(C.expand_to_lines(accepted, r0, u)),
                         f"{target}/action_results")
     updated = spark.read.parquet(f"{target}/action_results")
-    sinks.write_parquet(C.apply_to_snapshot(r4, updated).select(*cols), f"{target}/requests")
-    return spark.read.parquet(f"{target}/requests")
+    written = snapshot.write_next(C.apply_to_snapshot(r4, updated).select(*cols), target, "nightly_rollforward",
+                                  {log: number_bitmaps(rows) for log, rows in day.items()})
+    return spark.read.parquet(written)

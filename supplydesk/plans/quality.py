@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplydesk.operators import quality as Q
+from supplydesk.plans.descent import Snapshot
 from supplydesk.plans.sql_common import TRIM_RE
 from supplydesk.sources import sinks
 from supplydesk.sources.tables import load_table
@@ -36,7 +37,7 @@ def unify_spellings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     target = sinks.output_dir(spark, "unify_spellings", out_dir)
     sinks.write_parquet(Q.spellings(r), f"{target}/spellings")
     chosen = spark.read.parquet(f"{target}/spellings")
-    sinks.write_parquet(Q.with_spellings(r, chosen), f"{target}/requests")
+    Snapshot(spark, r).write_next(Q.with_spellings(r, chosen), target, "unify_spellings")
     return chosen
 
 

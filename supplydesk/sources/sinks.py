@@ -7,6 +7,8 @@ complete only once Spark's commit marker ``_SUCCESS`` is in it.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supplydesk.session import new_run_id, work_dir
@@ -30,28 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    """Create a folder (and its parents) on the cluster's file system."""
-    fs, hpath = _fs(spark, path)
-    fs.mkdirs(hpath)
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on the cluster's file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a file or folder, identifying one version of a table."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return "missing"
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    return f"{summary.getLength()}-{summary.getFileCount()}-{status.getModificationTime()}"
-
-
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a dataset folder was fully written (its ``_SUCCESS`` marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -65,6 +51,43 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished files in ``path``, sorted (empty if it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = (st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+    return sorted(n for n in names if not n.startswith("."))
+
+
+def write_mark(spark: SparkSession, path: str, record: dict) -> bool:
+    """Write a small record as a new file; False if the file exists already.
+
+    The file appears whole, by a rename.  On HDFS and the like that also
+    decides between two runs that write the same mark at the same moment.
+    """
+    fs, target = _fs(spark, path)
+    _, draft = _fs(spark, f"{target.getParent()}/.{target.getName()}-{new_run_id()}")
+    out = fs.create(draft, False)
+    out.write(json.dumps(record).encode())
+    out.close()
+    if not fs.exists(target) and fs.rename(draft, target):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
+def read_mark(spark: SparkSession, path: str) -> dict | None:
+    """The record written to ``path``, or None if there is none."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    source = fs.open(hpath)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    source.close()
+    return json.loads(text)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new Parquet dataset; fails rather than overwrite an existing one."""
     writer = df.write.mode("errorifexists")

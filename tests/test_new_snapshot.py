@@ -1,22 +1,29 @@
-"""What was applied or filed stays so once the new requests snapshot is in use."""
+"""What was applied or filed counts once, whether the requests are replaced by a new snapshot or copied anew."""
 
+import os
 import shutil
 
+import pyarrow as pa
+
 import pyarrow.parquet as pq
 import pytest
 
 from supplydesk.plans import changes, intake
-from supplydesk.plans.change_state import ChangeState
+from supplydesk.plans.ids import SETTING
+from supplydesk.plans.notices import notices_of
 from supplydesk.streaming import jobs as streaming
 
 
 @pytest.fixture
 def tables(small_dir, tmp_path):
-    """A copy of the sample tables, in which a test can replace the requests."""
+    """A copy of the sample tables, in which a test can replace the requests and add to the logs."""
     folder = tmp_path / "tables"
     folder.mkdir()
-    for name in ("requests", "users", "notifications", "request_changes", "submissions"):
+    for name in ("requests", "users", "notifications"):
         shutil.copyfile(f"{small_dir}/{name}.parquet", folder / f"{name}.parquet")
+    for name in ("request_changes", "submissions"):
+        (folder / f"{name}.parquet").mkdir()
+        shutil.copyfile(f"{small_dir}/{name}.parquet", folder / f"{name}.parquet" / "part-0.parquet")
     return str(folder)
 
 
@@ -24,22 +31,39 @@ def _put_in_place(written, tables):
     pq.write_table(pq.read_table(written), f"{tables}/requests.parquet", coerce_timestamps="us")
 
 
-def _states(folder):
-    return sorted(str(p) for p in folder.glob("snapshot-*"))
+def _copy_anew(tables):
+    """The same rows in another file, in another order, as after a restored backup."""
+    path = f"{tables}/requests.parquet"
+    rows = pq.read_table(path).sort_by([("id", "descending")])
+    pq.write_table(rows, path, coerce_timestamps="us")
+    os.utime(path, (1, 1))
+
+
+def _more(tables, name, change):
+    """A new file of a log: copies of its first rows with new numbers, changed by ``change``."""
+    folder = f"{tables}/{name}.parquet"
+    old = pq.read_table(f"{folder}/part-0.parquet")
+    last = max(old["seq"].to_pylist())
+    new = [change(dict(row, seq=last + 1 + k)) for k, row in enumerate(old.slice(0, 40).to_pylist())]
+    pq.write_table(pa.Table.from_pylist(new, old.schema), f"{folder}/part-1.parquet", coerce_timestamps="us")
+
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
 
-def _notified(spark, state):
-    return sum(n.count() for n in (ChangeState(spark, p).notifications() for p in _states(state)) if n is not None)
+
+def _ids_are_unique(df):
+    return df.count() == df.select("id").distinct().count() > 0
 
 
 def test_actions_are_applied_and_notified_once(spark, tables, tmp_path):
     state = tmp_path / "state"
     assert changes.apply_request_changes(spark, tables, str(state)).count() > 0
-    notified = _notified(spark, state)
-    [written] = state.glob("snapshot-*/batches/*/requests")
+    notified = _rows(notices_of(spark, tables).table())
+    [written] = state.glob("snapshot-*/snapshots/*/requests")
     _put_in_place(written, tables)
     assert changes.apply_request_changes(spark, tables, str(state)).count() == 0
-    assert len(_states(state)) == 2 and _notified(spark, state) == notified > 0
+    assert _rows(notices_of(spark, tables).table()) == notified
 
 
 def test_streamed_actions_are_applied_once(spark, tables, tmp_path):
@@ -47,7 +71,7 @@ def test_streamed_actions_are_applied_once(spark, tables, tmp_path):
     lines = streaming.change_stream_apply(spark, tables, str(state))
     assert lines.count() > 0
     changes.apply_request_changes(spark, tables, str(tmp_path / "batch"))
-    [written] = (tmp_path / "batch").glob("snapshot-*/batches/*/requests")
+    [written] = (tmp_path / "batch").glob("snapshot-*/snapshots/*/requests")
     _put_in_place(written, tables)
     assert streaming.change_stream_apply(spark, tables, str(state)).count() == 0
 
@@ -55,10 +79,66 @@ def test_streamed_actions_are_applied_once(spark, tables, tmp_path):
 def test_forms_are_filed_once(spark, tables, tmp_path):
     state = tmp_path / "state"
     filed = intake.file_requests(spark, tables, str(state)).count()
-    [written] = state.glob("snapshot-*/runs/*/requests")
+    [written] = state.glob("snapshot-*/snapshots/*/requests")
     _put_in_place(written, tables)
     assert intake.file_requests(spark, tables, str(state)).count() == filed > 0
-    assert len(list(state.glob("snapshot-*/runs/*"))) == 1
+    assert len(list(state.glob("snapshot-*/snapshots/*"))) == 1
+
+
+@pytest.mark.parametrize("job", [changes.apply_request_changes, streaming.change_stream_apply])
+def test_copied_snapshot_loses_no_action(spark, tables, tmp_path, job):
+    state = str(tmp_path / "state")
+    first = _rows(job(spark, tables, state))
+    notified = notices_of(spark, tables).table()
+    assert _ids_are_unique(notified)
+    _copy_anew(tables)
+    assert _rows(job(spark, tables, state)) == first
+    _more(tables, "request_changes", lambda row: row)
+    again = job(spark, tables, state)
+    assert _rows(again) == _rows(job(spark, tables, str(tmp_path / "fresh")))
+    table = notices_of(spark, tables).table()
+    assert _ids_are_unique(table)
+    new = table.where("seq is not null")
+    assert _rows(new.drop("id")) == _rows(changes.fan_out_notifications(spark, tables).select(*new.drop("id").columns))
+
+
+def test_copied_snapshot_keeps_filed_lines_and_ids(spark, tables, tmp_path):
+    state = tmp_path / "state"
+    first = _rows(intake.file_requests(spark, tables, str(state)))
+    _copy_anew(tables)
+    assert _rows(intake.file_requests(spark, tables, str(state))) == first
+    _more(tables, "submissions", lambda row: dict(row, date_submitted="01.06.2025"))
+    filed = intake.file_requests(spark, tables, str(state))
+    assert _ids_are_unique(filed) and set(first) < set(_rows(filed))
+    newest = sorted(state.glob("snapshot-*/snapshots/*/requests"))[-1]
+    whole = spark.read.parquet(str(newest))
+    assert _ids_are_unique(whole)
+    assert whole.count() == pq.read_metadata(f"{tables}/requests.parquet").num_rows + filed.count()
+
+
+def test_filing_and_applying_take_turns(spark, tables, tmp_path):
+    """Each job's new snapshot goes into use before the next job runs."""
+    state = tmp_path / "state"
+    filed = intake.file_requests(spark, tables, str(state / "file")).count()
+    _put_in_place(next((state / "file").glob("snapshot-*/snapshots/*/requests")), tables)
+    assert changes.apply_request_changes(spark, tables, str(state / "apply")).count() > 0
+    _put_in_place(next((state / "apply").glob("snapshot-*/snapshots/*/requests")), tables)
+    assert intake.file_requests(spark, tables, str(state / "file")).count() == filed
+    assert changes.apply_request_changes(spark, tables, str(state / "apply")).count() == 0
+
+
+def test_jobs_with_a_ledger_never_share_ids(spark, tables, tmp_path, small_dir):
+    for name in ("added_lines", "header_edits", "field_patches"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{tables}/{name}.parquet")
+    spark.conf.set(SETTING, str(tmp_path / "ids"))
+    try:
+        filed = intake.file_requests(spark, tables, str(tmp_path / "state")).select("id")
+        added = intake.append_group_lines(spark, tables, str(tmp_path / "out")).select("id")
+        appended = intake.append_requests(spark, tables, str(tmp_path / "out")).select("id")
+        again = intake.append_requests(spark, tables, str(tmp_path / "out")).select("id")
+        assert _ids_are_unique(filed.union(added).union(appended).union(again))
+    finally:
+        spark.conf.unset(SETTING)
 
 
 @pytest.mark.parametrize("job", [streaming.unread_counts_stream, streaming.status_counts_stream])
