@@ -81,6 +81,45 @@ def number_page(df: DataFrame, order: list[Column], offset: int, limit: int,
     return numbered.where(F.col(name) > offset)
 
 
+#: Rows up to which a page is cut from the top of the whole order.
+TOP_ROWS = 20_000
+#: Ids in one counted range.
+IDS_PER_RANGE = 65_536
+
+
+def number_page_by_id(df: DataFrame, offset: int, limit: int, name: str = "row_no", day: str | None = None,
+                      top_rows: int = TOP_ROWS, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
+    """As ``number_page``, newest first: by the column ``day``, if given, and ``id``, both descending.
+
+    Page 100,000 costs about as much as an early one.  Rows are counted by
+    ranges of the order, first by day and then by id, until the page is near
+    the top of what is left; only the ranges that hold the page are sorted.
+    What reaches the driver are those ranges, at most one for each row of the page.
+    """
+    passed = 0
+    for keys in ([day] if day else [], [day, "id"] if day else ["id"]):
+        if not keys or offset - passed + limit <= top_rows:
+            continue
+        values = [F.floor(F.col(k) / ids_per_range) if k == "id" else F.col(k) for k in keys]
+        counts = df.groupBy(*[v.alias(f"_{i}") for i, v in enumerate(values)]).agg(F.count(F.lit(1)).alias("_n"))
+        order = Window.orderBy(*[F.desc(f"_{i}") for i in range(len(keys))])
+        ranges = (counts.withColumn("_before", passed + F.sum("_n").over(order) - F.col("_n"))
+                  .where((F.col("_before") < offset + limit) & (F.col("_before") + F.col("_n") > offset)).collect())
+        if not ranges:
+            return df.limit(0).withColumn(name, F.lit(0))
+        wanted = F.lit(False)
+        for found in ranges:
+            here = F.lit(True)
+            for i, key in enumerate(keys):
+                value = found[f"_{i}"]
+                here &= F.col(key).eqNullSafe(F.lit(value)) if key != "id" else F.col("id").between(
+                    value * ids_per_range, (value + 1) * ids_per_range - 1)
+            wanted |= here
+        df, passed = df.where(wanted), min(found["_before"] for found in ranges)
+    order = [F.desc(day), F.desc("id")] if day else [F.desc("id")]
+    return number_page(df, order, offset - passed, limit, name).withColumn(name, F.col(name) + passed)
+
+
 def number_within_groups(df: DataFrame, keys: list[str], order: list[Column],
                          name: str = "pos") -> DataFrame:
     """Add ``name`` = 1..n within each group of ``keys`` in ``order``.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from supplydesk.functions import days
 from supplydesk.functions.statuses import CLOSED, FINISHED, not_in
 from supplydesk.functions.text import name_key
-from supplydesk.operators.numbering import number_page, number_rows, number_within_groups
+from supplydesk.operators.numbering import number_page_by_id, number_rows, number_within_groups
 from supplydesk.settings import OVERDUE_DAYS, URGENT_DAYS
 
 def queue_order() -> list:
@@ -112,8 +112,7 @@ def aged_lines(r: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def aged_requests(r: DataFrame, as_of: dt.datetime, offset: int, limit: int) -> DataFrame:
     """One page of aged lines, newest first, with their position in the whole order."""
-    order = [F.desc("date_submitted"), F.desc("id")]
-    return number_page(aged_lines(r, as_of), order, offset, limit, "pos")
+    return number_page_by_id(aged_lines(r, as_of), offset, limit, "pos", day="date_submitted")
 
 
 def aged_requests_count(r: DataFrame, as_of: dt.datetime) -> DataFrame:

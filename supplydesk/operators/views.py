@@ -126,9 +126,9 @@ def list_requests(r: DataFrame, as_of: dt.datetime, view: str | None = None,
                   user: str | None = None, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
     """One page of the list, id descending, with row numbers and the cumulative age flags."""
     from supplydesk.operators.lines import with_age_flags
-    from supplydesk.operators.numbering import number_page
+    from supplydesk.operators.numbering import number_page_by_id
     rows = filter_fields(r, filters or {}).where(list_predicate(as_of, view, role, user))
-    page_rows = number_page(rows, [F.desc("id")], (max(page, 1) - 1) * page_size, page_size)
+    page_rows = number_page_by_id(rows, (max(page, 1) - 1) * page_size, page_size)
     return with_age_flags(page_rows, as_of, "cumulative")
 
 

@@ -172,8 +172,8 @@ SELECT 11 AS rank, 'Другие' AS label, sum(n) AS n FROM r WHERE rnk > 10 HA
 class AnalyticsPage:
     """The online analytics page of one period.
 
-    ``rows`` are the period's lines with turnaround days, persisted so that
-    the tallies, the ranking and any number of drill-downs read them once.
+    ``rows`` are the period's lines with turnaround days; drill-downs read them
+    anew, and the tallies and the ranking come from one count per executor.
     """
 
     rows: DataFrame

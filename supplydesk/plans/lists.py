@@ -85,7 +85,7 @@ def request_list_page(spark: SparkSession, tables_dir: str, page: int = 2) -> Da
     r = _requests(spark, tables_dir).select(
         "id", "status", "executor", "date_submitted", "actual_time")
     rows = V.filter_view(r, "default", clock)
-    page_rows = N.number_page(rows, [F.desc("id")], (max(page, 1) - 1) * size, size)
+    page_rows = N.number_page_by_id(rows, (max(page, 1) - 1) * size, size)
     total = V.count_requests(r, clock).select("n").scalar()
     flagged = L.with_age_flags(page_rows, clock, "cumulative")
     return flagged.select(

@@ -169,7 +169,6 @@ def test_analytics_page_drill_reads_the_period_rows(spark, small_dir):
     assert late == page.rows.where(F.col("turnaround_days") > 10).count()
     total = page.summary.first()["total"]
     assert total == page.rows.count() == sum(x["n"] for x in page.ranking.collect())
-    page.unpersist()
 
 
 def test_single_viewer_filters(spark, r):
