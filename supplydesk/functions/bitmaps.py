@@ -17,10 +17,21 @@ def merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
     return bitmaps.groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
 
 
-def without_numbers(df: DataFrame, bitmaps: DataFrame, number: str = "seq") -> DataFrame:
-    """The rows of ``df`` whose number is in none of the bitmaps."""
-    known = merge_bitmaps(bitmaps).select(F.col("bucket").alias("_bucket"), F.col("bits").alias("_bits"))
+def _looked_up(df: DataFrame, bitmaps: DataFrame, number: str) -> DataFrame:
+    """``df`` with ``_known``: whether the number is in one of the bitmaps, which have one row for each bucket."""
+    known = bitmaps.select(F.col("bucket").alias("_bucket"), F.col("bits").alias("_bits"))
     place = F.bitmap_bit_position(number)
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     joined = df.join(known, F.bitmap_bucket_number(number) == F.col("_bucket"), "left")
-    return joined.where(F.col("_bits").isNull() | (F.getbit(byte, (place % 8).cast("int")) == 0)).drop("_bucket", "_bits")
+    known = F.col("_bits").isNotNull() & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    return joined.withColumn("_known", known).drop("_bucket", "_bits")
+
+
+def without_numbers(df: DataFrame, bitmaps: DataFrame, number: str = "seq") -> DataFrame:
+    """The rows of ``df`` whose number is in none of the bitmaps."""
+    return _looked_up(df, merge_bitmaps(bitmaps), number).where("not _known").drop("_known")
+
+
+def with_numbers(df: DataFrame, bitmaps: DataFrame, number: str = "seq") -> DataFrame:
+    """The rows of ``df`` whose number is in the bitmaps, which are broadcast: keep their numbers in a fixed range."""
+    return _looked_up(df, F.broadcast(bitmaps), number).where("_known").drop("_known")
