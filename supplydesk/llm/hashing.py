@@ -4,12 +4,20 @@ The hash of a substring is a polynomial in the mixed values of its symbols,
 modulo 2**64.  With the running sums of one array of symbols at hand, the hash
 of any span costs one subtraction and one multiplication, so every word, word
 pair or fixed-length window of a batch of texts is hashed without a Python loop.
+
+Modulo a power of two, long strings built by a certain rule are hashed alike
+for every base.  So spans of more than ``LONG_SPAN`` symbols get a hash of
+their own; these are few.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
+#: Longest span that is hashed by running sums alone.
+LONG_SPAN = 64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -45,12 +53,17 @@ class SpanHashes:
     def __init__(self, values: np.ndarray):
         n = len(values)
         powers, self._inverse = _powers_up_to(n)
+        self._values = values
         self._sums = np.zeros(n + 1, np.uint64)
         np.cumsum(values * powers[:n], out=self._sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hash of each span ``start[i] .. end[i]`` (end excluded)."""
-        return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
+        found = mix((self._sums[end] - self._sums[start]) * self._inverse[start])
+        for k in np.flatnonzero(end - start > LONG_SPAN).tolist():
+            digest = hashlib.blake2b(self._values[start[k]:end[k]].tobytes(), digest_size=8).digest()
+            found[k] = int.from_bytes(digest, "little")
+        return found
 
     def windows(self, width: int) -> np.ndarray:
         """The hash of every window of ``width`` symbols, by its start."""

@@ -16,6 +16,7 @@ import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
+from tokenizers import pre_tokenizers
 
 from supplydesk.llm.hashing import SpanHashes, symbol_values
 
@@ -25,22 +26,39 @@ CHUNK_CHARS = 1 << 20
 #: Distinct pre-tokens that a task keeps; beyond it, the table starts anew.
 MAX_KEPT = 3_000_000
 
-_SPACE, _LETTER, _NUMBER, _OTHER = 0, 1, 2, 3
+_SPACE, _LETTER, _NUMBER, _OTHER, _UNASSIGNED = 0, 1, 2, 3, 4
+_SPLIT = pre_tokenizers.ByteLevel(add_prefix_space=False)
 #: Code points with the Unicode property White_Space.
 _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
                 0x202F, 0x205F, 0x3000]
 
 
 @functools.cache
-def char_classes() -> np.ndarray:
-    """Space, letter, number or other, for every code point."""
+def _class_table() -> np.ndarray:
+    """Space, letter, number, other or not assigned in Python's tables, for every code point."""
     kinds = {"L": _LETTER, "N": _NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], _OTHER) for c in range(0x110000)),
-                        np.uint8, 0x110000)
+    table = np.fromiter((_UNASSIGNED if (kind := unicodedata.category(chr(c))) == "Cn" else kinds.get(kind[0], _OTHER)
+                         for c in range(0x110000)), np.uint8, 0x110000)
     table[_WHITE_SPACE] = _SPACE
     return table
 
 
+def char_classes(chars: np.ndarray) -> np.ndarray:
+    """Space, letter, number or other, for each code point.
+
+    Tokenizers can know newer characters than Python does.  Where a text has
+    one, the tokenizers library's own split tells what it is.
+    """
+    table = _class_table()
+    found = table[chars]
+    if (found == _UNASSIGNED).any():
+        for c in np.unique(chars[found == _UNASSIGNED]).tolist():
+            with_a, with_1 = (len(_SPLIT.pre_tokenize_str(x + chr(c))) == 1 for x in "a1")
+            table[c] = _LETTER if with_a else _NUMBER if with_1 else _OTHER
+        found = table[chars]
+    return found
+
+
 def code_points(text: str) -> np.ndarray:
     """The text as an array of code points."""
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -53,7 +71,7 @@ def _starts(chars: np.ndarray, breaks: np.ndarray, special: np.ndarray) -> np.nd
     ends; ``special`` the starts of special tokens.
     """
     n = len(chars)
-    kind = char_classes()[chars]
+    kind = char_classes(chars)
     edge = np.zeros(n + 1, bool)  # no match crosses an edge
     edge[breaks] = True
     edge[n] = True
