@@ -31,8 +31,6 @@ FIT_TEXTS = 4000
 FIT_ROUNDS = 3
 #: Expected uses of a piece in a language that are assumed before any text is seen.
 PRIOR_USES = 0.1
-#: Letters of a word that are segmented together; longer words are cut.
-WORD_LETTERS = 32
 
 
 class Pieces:
@@ -80,8 +78,7 @@ class Lattice:
     """All segmentations of some words: one node for each place between letters."""
 
     def __init__(self, words: list[str], pieces: Pieces):
-        parts = [("▁" * (cut == 0) + word[cut:cut + WORD_LETTERS], k) for k, word in enumerate(words)
-                 for cut in range(0, len(word), WORD_LETTERS)]
+        parts = [("▁" + word, k) for k, word in enumerate(words) if word]
         sizes = np.array([len(p) for p, _ in parts], np.int64)
         self.words, self.word = len(words), np.array([k for _, k in parts], np.int64)
         self.first = np.cumsum(sizes + 1) - sizes - 1
@@ -113,28 +110,35 @@ class Lattice:
             yield order[starts[a]:stop], starts[a:b] - starts[a], node[starts[a:b]]
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
-        """The summed probability of all ways to reach each node, a column for each language."""
-        reach = np.ones((self.nodes, chance.shape[1]))
+        """The logarithm of the summed probability of all ways to reach each node, a column for each language."""
+        reach, chance = np.zeros((self.nodes, chance.shape[1])), np.log(chance)
         source, _, piece = self._edges
         for edges, groups, nodes in self._steps(1):
-            reach[nodes] = np.add.reduceat(reach[source[edges]] * chance[piece[edges]], groups)
+            reach[nodes] = _log_sums(reach[source[edges]] + chance[piece[edges]], groups)
         return reach
 
     def log_likelihood(self, chance: np.ndarray) -> np.ndarray:
         """Of each word, over all segmentations."""
         out = np.zeros((self.words, chance.shape[1]))
-        np.add.at(out, self.word, np.log(self.forward(chance)[self.last]))
+        out[self.word] = self.forward(chance)[self.last]
         return out
 
     def expected_uses(self, chance: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is used in one language, if word ``k`` occurs ``times[k]`` times."""
-        reach = self.forward(chance[:, None])[:, 0]
-        rest = np.zeros(self.nodes)
-        rest[self.last] = times[self.word] / reach[self.last]
+        reach, logs = self.forward(chance[:, None]), np.log(chance)[:, None]
+        rest = np.zeros((self.nodes, 1))
+        rest[self.last, 0] = np.log(times[self.word]) - reach[self.last, 0]
         source, target, piece = self._edges
         for edges, groups, nodes in reversed(list(self._steps(0))):
-            rest[nodes] = np.add.reduceat(rest[target[edges]] * chance[piece[edges]], groups)
-        return np.bincount(piece, reach[source] * chance[piece] * rest[target], len(chance))
+            rest[nodes] = _log_sums(rest[target[edges]] + logs[piece[edges]], groups)
+        return np.bincount(piece, np.exp(reach[source] + logs[piece] + rest[target])[:, 0], len(chance))
+
+
+def _log_sums(logs: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The logarithm of the sum of each group of rows, given as logarithms; a group begins at each of ``groups``."""
+    highest = np.maximum.reduceat(logs, groups)
+    size = np.diff(np.append(groups, len(logs)))
+    return highest + np.log(np.add.reduceat(np.exp(logs - np.repeat(highest, size, 0)), groups))
 
 
 def fit(df: DataFrame, text_col: str, lang_col: str, id_col: str, tokenizer_dir: str | None = None,
