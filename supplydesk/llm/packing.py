@@ -4,12 +4,14 @@ Pieces are dealt into groups of bounded size, and each group packs its own
 with best-fit decreasing.  A lower bound from dual feasible functions tells
 whether fewer sequences are possible at all: a group that reaches its bound is
 done.  In the others, the sequences with a gap are opened again, and their
-pieces are exchanged with those of other groups and packed anew.
+pieces are exchanged with those of other groups and packed anew, as long as
+that saves a sequence.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -28,8 +30,6 @@ from supplydesk.llm.tables import small_batches, stored, tokenizer_file
 MAX_TOKENS = 2048
 #: Pieces that one task packs together, about.
 GROUP_PIECES = 30_000
-#: Packings of the pieces that are still open, the first included.
-ROUNDS = 3
 
 
 @functools.lru_cache(maxsize=1)
@@ -130,8 +130,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return place, offset, np.array(left, np.int64)
 
 
-def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS, group_pieces: int = GROUP_PIECES,
-         rounds: int = ROUNDS) -> DataFrame:
+def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``max_tokens``.
 
     Sequences are filled from offset 0 without holes.  Any other columns of
@@ -139,29 +138,33 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS, group_pieces: int = GR
     separate pieces.  No pieces give no sequences.
     """
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    open_pieces = pieces.select(*names)
-    schema = T.StructType([*open_pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
+    schema = T.StructType([*pieces.select(*names).schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType()), T.StructField("_open", T.BooleanType())])
-    done = []
 
     def packer(turn: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
             group = int(rows.pop("_group").iloc[0])
             lengths = rows["length"].to_numpy()
             place, offset, left = best_fit_decreasing(lengths, max_tokens)
-            settled = turn == rounds - 1 or len(left) == fewest_sequences(lengths, max_tokens)
+            certified = len(left) == fewest_sequences(lengths, max_tokens)
             return rows.assign(sequence_id=(((turn << 24) + group) << 32) + place, offset=offset,
-                               _open=(left[place] > 0) & (not settled))
+                               _open=(left[place] > 0) & (not certified))
         return pack_group
 
-    for turn in range(rounds):
-        groups = max(1, round(open_pieces.count() / group_pieces))
+    def packed(rows: DataFrame, turn: int) -> DataFrame:
+        groups = max(1, round(rows.count() / group_pieces))
         key = F.pmod(F.xxhash64(F.lit(turn), *names), F.lit(groups)).cast("int")
-        packed = stored(open_pieces.withColumn("_group", key).groupBy("_group").applyInPandas(packer(turn), schema),
-                        "packed")
-        done.append(packed.where("not _open").drop("_open"))
-        open_pieces = packed.where("_open").select(*names)
-    return functools.reduce(DataFrame.unionByName, done)
+        return stored(rows.select(*names).withColumn("_group", key).groupBy("_group").applyInPandas(packer(turn), schema), "packed")
+
+    now, done = packed(pieces, 0), []
+    for turn in itertools.count(1):
+        still_open = now.where("_open")
+        before = still_open.where("offset = 0").count()
+        again = packed(still_open, turn) if before > 1 else None
+        if again is None or again.where("offset = 0").count() >= before:
+            return functools.reduce(DataFrame.unionByName, [*done, now]).drop("_open")
+        done.append(now.where("not _open"))
+        now = again
 
 
 def pack_documents(df: DataFrame, id_col: str, text_col: str, max_tokens: int = MAX_TOKENS,
