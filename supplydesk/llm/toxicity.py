@@ -25,8 +25,7 @@ from supplydesk.llm.tables import small_batches, stored
 FIT_TEXTS = 10_000
 #: Lengths of the word beginnings that are features: words are inflected and compounded.
 BEGINNINGS = range(3, 9)
-#: Telling beginnings in the model, at most, and the evidence (G statistic) that each needs.
-MAX_FEATURES = 1000
+#: Evidence (G statistic) that each telling beginning in the model needs.
 MIN_EVIDENCE = 15.0
 #: Severity grades: 0 for clean texts, the others split toxic ones by how many telling words they have.
 GRADES = 4
@@ -81,7 +80,26 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def fit_cumulative_link(features: np.ndarray, grades: np.ndarray, steps: int = STEPS,
+@dataclasses.dataclass(frozen=True)
+class Uses:
+    """A sparse table of texts and features: ``amount[k]`` is what text ``row[k]`` has of feature ``column[k]``."""
+
+    row: np.ndarray
+    column: np.ndarray
+    amount: np.ndarray
+    rows: int
+    columns: int
+
+    def weighted(self, weights: np.ndarray) -> np.ndarray:
+        """For each text, the weighted sum of its features."""
+        return np.bincount(self.row, self.amount * weights[self.column], self.rows)
+
+    def summed(self, of_rows: np.ndarray) -> np.ndarray:
+        """For each feature, the weighted sum over the texts."""
+        return np.bincount(self.column, self.amount * of_rows[self.row], self.columns)
+
+
+def fit_cumulative_link(features: Uses, grades: np.ndarray, steps: int = STEPS,
                         ridge: float = RIDGE) -> tuple[np.ndarray, np.ndarray]:
     """Shared weights and ascending thresholds that make the grades likeliest.
 
@@ -91,13 +109,13 @@ def fit_cumulative_link(features: np.ndarray, grades: np.ndarray, steps: int = S
     levels = int(grades.max())
     shares = [np.clip((grades > k).mean(), 1e-6, 1 - 1e-6) for k in range(levels)]
     cuts = np.log(1 / np.array(shares) - 1)
-    start = np.concatenate([np.zeros(features.shape[1]), cuts[:1], np.log(np.maximum(np.diff(cuts), 0.01))])
+    start = np.concatenate([np.zeros(features.columns), cuts[:1], np.log(np.maximum(np.diff(cuts), 0.01))])
     now, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     rows = np.arange(len(grades))
     for step in range(1, steps + 1):
-        weights, gaps = now[:features.shape[1]], np.exp(now[features.shape[1] + 1:])
-        thresholds = now[features.shape[1]] + np.concatenate([[0], np.cumsum(gaps)])
-        above = _logistic((features @ weights.astype(features.dtype))[:, None] - thresholds)
+        weights, gaps = now[:features.columns], np.exp(now[features.columns + 1:])
+        thresholds = now[features.columns] + np.concatenate([[0], np.cumsum(gaps)])
+        above = _logistic(features.weighted(weights)[:, None] - thresholds)
         edges = np.concatenate([np.ones((len(rows), 1)), above, np.zeros((len(rows), 1))], 1)
         chance = np.maximum(edges[rows, grades] - edges[rows, grades + 1], 1e-12)
         slope = edges * (1 - edges)
@@ -107,12 +125,12 @@ def fit_cumulative_link(features: np.ndarray, grades: np.ndarray, steps: int = S
         by_threshold[rows, grades + 1] += lower
         by_threshold = by_threshold[:, 1:-1].mean(0)
         later = np.cumsum(by_threshold[::-1])[::-1]
-        gradient = np.concatenate([(upper - lower).astype(features.dtype) @ features / len(rows) - ridge * weights,
+        gradient = np.concatenate([features.summed(upper - lower) / len(rows) - ridge * weights,
                                    later[:1], later[1:] * gaps])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
         now += 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-9)
-    gaps = np.exp(now[features.shape[1] + 1:])
-    return now[:features.shape[1]], now[features.shape[1]] + np.concatenate([[0], np.cumsum(gaps)])
+    gaps = np.exp(now[features.columns + 1:])
+    return now[:features.columns], now[features.columns] + np.concatenate([[0], np.cumsum(gaps)])
 
 
 def _telling_beginnings(labelled: DataFrame) -> list[str]:
@@ -132,8 +150,8 @@ def _telling_beginnings(labelled: DataFrame) -> list[str]:
     n = F.col("t") + F.col("c")
     part = lambda seen, share: F.when(seen > 0, seen * F.log(seen / (n * share))).otherwise(0.0)
     evidence = 2 * (part(F.col("t"), total) + part(F.col("c"), 1 - total))
-    found = (counts.where(F.col("t") > n * total).withColumn("g", evidence).where(F.col("g") >= MIN_EVIDENCE)
-             .orderBy(F.desc("g"), "word").limit(MAX_FEATURES))
+    # Each one needs several labelled texts, so their number is bounded like that of the texts.
+    found = counts.where((F.col("t") > n * total) & (evidence >= MIN_EVIDENCE))
     return sorted(r.word for r in found.select("word").collect())
 
 
@@ -164,9 +182,9 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, tox
                  pa.array([n for _, n in uses], pa.int32())], names=["toxic", "at", "n", "words"])
 
     rows = labelled.mapInArrow(use, "toxic int, at array<int>, n array<int>, words int").collect()
-    features = np.zeros((len(rows), len(telling.place)), np.float32)
-    for k, row in enumerate(rows):
-        features[k, row["at"]] = np.log1p(row["n"])
+    features = Uses(np.repeat(np.arange(len(rows)), [len(r["at"]) for r in rows]),
+                    np.array([at for r in rows for at in r["at"]], np.int64),
+                    np.log1p(np.array([n for r in rows for n in r["n"]], float)), len(rows), len(telling.place))
     toxic, words = np.array([r.toxic for r in rows]), np.array([r.words for r in rows])
     grades = toxic * (1 + np.searchsorted(_cuts(words[toxic == 1]), words, side="right"))
     return SeverityModel(telling, *fit_cumulative_link(features, grades))
