@@ -2,9 +2,12 @@
 
 The index has one entry for each distinct 64-bit hash of a text.  Its directory
 starts as a single bucket.  It doubles as long as a bucket is overfull, and only
-overfull buckets are split, so each has its own depth.  The index tells which
-hashes have more than one text.  Only those texts are moved, and grouped by all
-their bytes; they are not looked up by slot and bucket.
+overfull buckets are split, so each has its own depth.
+
+A hash that occurs more than once begins a chain in its bucket.  A bitmap of
+these hashes, of fixed size, goes to all tasks, so that only texts that may have
+a copy are moved.  They are looked up by slot and bucket, and those of one chain
+are told apart by all their bytes.
 """
 
 from __future__ import annotations
@@ -13,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from supplydesk.functions.bitmaps import number_bitmaps, with_numbers
 from supplydesk.llm.tables import stored
 
 #: Entries that a bucket holds before it is split.
 BUCKET_ENTRIES = 1_000_000
 #: Doublings beyond what evenly spread hashes would need.
 SPARE_DOUBLINGS = 3
+#: Leading bits of a hash that choose its place in the bitmap: 8 MiB in all.
+BITMAP_BITS = 26
 
 
 def directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
@@ -61,10 +67,14 @@ def exact_copies(df: DataFrame, id_col: str, text_col: str, bucket_entries: int
                    .select("bucket", "depth", "key", "n").repartition("depth", "bucket")
                    .sortWithinPartitions("depth", "bucket", "key"), "index")
 
-    chained = index.where("n > 1").select("key").hint("shuffle_hash")
-    classes = (texts.withColumn("key", F.xxhash64("text")).join(chained, "key", "left_semi")
-               .groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-               .select(F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("sha"), "keep_id", "group_size"))
+    chains = index.where("n > 1").select("bucket", "depth", "key")
+    bitmap = number_bitmaps(chains.select(slot_of("key", BITMAP_BITS).alias("seq")))
+    moved = with_numbers(texts.withColumn("key", F.xxhash64("text")).withColumn("seq", slot_of("key", BITMAP_BITS)), bitmap)
+    # Equal texts become one row before they are moved, so a large group of copies never meets in one task.
+    distinct = moved.groupBy("key", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    classes = (distinct.select("key", F.sha2("text", 256).alias("sha"), "keep_id", "group_size", slot_of("key", bits).alias("slot"))
+               .join(slots.select("slot", "bucket", "depth"), "slot").join(chains, ["bucket", "depth", "key"])
+               .select("key", "sha", "keep_id", "group_size"))
     keep = F.coalesce("keep_id", "id")
     return digests.join(classes, ["key", "sha"], "left").select(
         F.col("id").alias(id_col), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
