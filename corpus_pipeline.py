@@ -14,10 +14,22 @@ from supplydesk.llm import exact_copies, near_copies, packing, passages, toxicit
 from supplydesk.llm.tables import read, stored
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents that are not judged as dropped."""
-    dropped = stored(judged.where("not kept").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, and its column.
+
+    Rows are judged by it, as an id may be missing or repeated.  The numbers
+    are written, so that they stay the same when an executor is lost.
+    """
+    name = "row_number"
+    while name in docs.columns:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
+def _kept(docs: DataFrame, rows: DataFrame, judged: DataFrame, number: str) -> DataFrame:
+    """Those ``rows`` that are not judged as dropped, with the columns of ``docs``."""
+    dropped = stored(judged.where("not kept").select(number), "dropped")
+    return rows.join(dropped, number, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,32 +39,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, also where a row is repeated or has no id."""
-    copies = stored(exact_copies.exact_copies(docs, "doc_id", "text").where("group_size > 1")
-                    .select(F.col("doc_id").alias("copy_id"), "text_sha256", "kept"), "copies")
-    hashed = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    dropped = copies.where("not kept").withColumnRenamed("text_sha256", "copy_sha256")
-    left = hashed.join(dropped, F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("text_sha256") == F.col("copy_sha256")),
-                       "left_anti")
-    # Rows that repeat an id and text are judged alike, so all of them are still there.
-    repeated = stored(copies.where("kept").groupBy("text_sha256").count().where("count > 1").select("text_sha256"), "repeated")
-    if not repeated.isEmpty():
-        single = left.join(repeated, "text_sha256", "left_semi").dropDuplicates(["text_sha256"])
-        left = left.join(repeated, "text_sha256", "left_anti").unionByName(single)
-    return left.select(*docs.columns)
+    """One document of each text."""
+    rows, number = _numbered(docs)
+    return _kept(docs, rows, exact_copies.exact_copies(rows, number, "text"), number)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group in which links of 80 % equal five-word shingles lead to all others."""
-    return _without(docs, near_copies.near_copies(docs, "doc_id", "text"))
+    rows, number = _numbered(docs)
+    return _kept(docs, rows, near_copies.near_copies(rows, number, "text"), number)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, each without the passages that occurred before; ``n_chars`` counts what is left."""
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    left = passages.remove_repeated(docs, "doc_id", "text", carried=others)
-    return (left.select("carried.*", F.col("kept_text").alias("text"))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    """All documents, each without the passages that occurred before; ``n_chars``, if there, counts what is left."""
+    rows, number = _numbered(docs)
+    left = passages.remove_repeated(rows, number, "text", carried=[c for c in docs.columns if c != "text"])
+    kept = left.select("carried.*", F.col("kept_text").alias("text"))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
