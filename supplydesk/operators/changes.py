@@ -188,7 +188,10 @@ def expand_to_lines(changes: DataFrame, r: DataFrame, u: DataFrame) -> DataFrame
     hits = single.unionByName(grouped)
     names = u.groupBy("id").agg(F.min("username").alias("id_name"))
     uids = u.groupBy("username").agg(F.min("id").alias("actor_uid"))
-    hits = (hits.join(names, hits["executor_id"] == names["id"], "left").drop(names["id"])
+    # Only assignments by id need a name; the others get keys of their own, so they don't meet in one task.
+    by_id = F.when(kind == "assign_id", F.col("executor_id").cast("string"))
+    names = names.select(F.col("id").cast("string").alias("_user"), "id_name")
+    hits = (hits.join(names, F.coalesce(by_id, F.concat(F.lit("action "), F.col("seq"))) == F.col("_user"), "left").drop("_user")
             .join(uids, hits["actor"] == uids["username"], "left").drop(uids["username"]))
     return _effects(hits.withColumn("new_status", _new_status()))
 
