@@ -9,6 +9,8 @@ sets are small.  Candidates that pass are confirmed on their full sets.
 
 Within a bucket, pairs that are clearly similar only yield the links that hold a
 group together, so a large group of copies yields about as many as it has texts.
+If the exact check refutes such a link, the buckets of its texts are compared
+again without it, until every link that a group relies on is confirmed.
 """
 
 from __future__ import annotations
@@ -170,7 +172,6 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
-    pairs = stored(pairs.select("a", "b").distinct(), "pairs")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = stored(_sets(texts.join(ids.hint("shuffle_hash"), "id", "left_semi"), words), "sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
@@ -180,10 +181,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
 
 def similar_pairs(key: int, ids: np.ndarray, sizes: np.ndarray, bands: np.ndarray, sketch: np.ndarray,
-                  percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                  percent: int, sure_errors: float, apart: dict[int, list[int]]) -> Iterator[tuple[np.ndarray, ...]]:
     """Pairs of one bucket that may be linked and are not held together by others that surely are.
 
-    A pair that meets in several bands is left to the first of their buckets.
+    Yields both ids, and whether others rely on the link.  A pair that meets in
+    several bands is left to the first of their buckets.  ``apart`` has the ids
+    with which a text is known to have no link.
     """
     group = np.arange(len(ids))
     samples, whole = sketch[:, :SKETCH_WORDS], sketch[:, SKETCH_WORDS:]
@@ -191,27 +194,28 @@ def similar_pairs(key: int, ids: np.ndarray, sizes: np.ndarray, bands: np.ndarra
     for wanted in ("sure", "unsure"):  # all sure links first, as they leave fewer groups apart
         for i in range(len(ids) - 1):
             other = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
+            if apart and (known := apart.get(int(ids[i]))):
+                other = other[~np.isin(ids[other], known)]
             other = other[np.bitwise_count(samples[other] ^ samples[i]).sum(1) <= most_bits]
             if not len(other):
                 continue
-            apart = np.bitwise_count(whole[other] ^ whole[i]).sum(1)
+            unlike = np.bitwise_count(whole[other] ^ whole[i]).sum(1)
             mean, spread = differing_bits(unlike_share * (sizes[other] + sizes[i]), SET_WORDS)
-            sure = apart < mean - SURE * spread
+            sure = unlike < mean - sure_errors * spread
             if wanted == "sure":
                 found = other[sure]
                 found = found[np.unique(group[found], return_index=True)[1]]
                 group[np.isin(group, group[found])] = group[i]
             else:
-                found = other[apart <= mean + TOLERANCE * spread]
+                found = other[unlike <= mean + TOLERANCE * spread]
             found = found[bands[i][(bands[found] == bands[i]).argmax(1)] == key]
-            yield np.minimum(ids[found], ids[i]), np.maximum(ids[found], ids[i])
+            yield np.minimum(ids[found], ids[i]), np.maximum(ids[found], ids[i]), np.full(len(found), wanted == "sure")
 
 
-def _candidates(rows: DataFrame, percent: int) -> DataFrame:
-    """The ``similar_pairs`` of all buckets.
+def _candidates(rows: DataFrame, percent: int, sure_errors: float) -> DataFrame:
+    """The ``similar_pairs`` of all buckets, each once: ``a``, ``b`` and ``sure``.
 
-    ``rows`` has ``key``, ``part``, ``id``, ``n``, ``bands`` and ``sketch``, with
-    each part of a bucket together and in order.
+    ``rows`` has ``key``, ``part``, ``id``, ``n``, ``bands``, ``sketch`` and ``apart``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
@@ -223,18 +227,39 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
             ids, sizes = table["id"].to_numpy(), table["n"].to_numpy()
             bands, sketch = (table[c].combine_chunks().flatten().to_numpy().reshape(len(ids), -1) for c in ("bands", "sketch"))
             sketch = sketch.view(np.uint64)
-            found = [x for a, b in zip([0, *ends], ends)
-                     for x in similar_pairs(key[0, a], ids[a:b], sizes[a:b], bands[a:b], sketch[a:b], percent)]
+            apart = {} if table["apart"].null_count == len(ids) else {
+                i: known for i, known in zip(ids.tolist(), table["apart"].to_pylist()) if known}
+            found = [x for a, b in zip([0, *ends], ends) for x in similar_pairs(
+                key[0, a], ids[a:b], sizes[a:b], bands[a:b], sketch[a:b], percent, sure_errors, apart)]
             if found:
-                a, b = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["a", "b", "sure"])
             rest = table.slice(ends[-1] if ends else 0)
 
-    return rows.select("key", "part", "id", "n", "bands", "sketch").mapInArrow(run, "a long, b long")
+    together = rows.repartition("key", "part").sortWithinPartitions("key", "part", "id")
+    pairs = together.select("key", "part", "id", "n", "bands", "sketch", "apart").mapInArrow(run, "a long, b long, sure boolean")
+    return stored(pairs.groupBy("a", "b").agg(F.max("sure").alias("sure")), "pairs")
+
+
+def _links(rows: DataFrame, texts: DataFrame, words: int, percent: int, sure_errors: float) -> DataFrame:
+    """Confirmed links that lead from each text to all others of its group."""
+    links, refuted = None, None
+    now = rows.withColumn("apart", F.lit(None).cast("array<long>"))
+    while True:
+        pairs = _candidates(now, percent, sure_errors)
+        found = _confirmed(pairs, texts, words, percent)
+        links = found if links is None else links.unionByName(found)
+        wrong = stored(pairs.where("sure").select("a", "b").join(found, ["a", "b"], "left_anti"), "refuted")
+        if wrong.isEmpty():
+            return links
+        refuted = wrong if refuted is None else refuted.unionByName(wrong)
+        sides = lambda table: table.select(F.col("a").alias("id"), "b").union(table.select("b", "a"))
+        again = rows.join(sides(wrong).select("id").distinct(), "id", "left_semi").select("key").distinct()
+        apart = stored(sides(refuted).groupBy("id").agg(F.collect_set("b").alias("apart")), "apart")
+        now = rows.join(again, "key", "left_semi").join(apart, "id", "left")
 
 
 def near_copies(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS,
-                percent: int = SIMILAR_PERCENT, bucket_part: int = BUCKET_PART) -> DataFrame:
+                percent: int = SIMILAR_PERCENT, bucket_part: int = BUCKET_PART, sure_errors: float = SURE) -> DataFrame:
     """Groups of near copies: ``id_col``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Two texts are linked if at least ``percent`` of all their distinct shingles
@@ -256,8 +281,7 @@ def near_copies(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_
     parts = F.ceil(F.col("size") / bucket_part).cast("int")
     own = F.pmod(F.xxhash64("id"), parts).cast("int")
     meets = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.least(own, other) * parts + F.greatest(own, other))
-    rows = rows.withColumn("part", F.explode(meets)).repartition("key", "part").sortWithinPartitions("key", "part", "id")
-    links = _confirmed(_candidates(rows, percent), texts, words, percent)
+    links = _links(rows.withColumn("part", F.explode(meets)), texts, words, percent, sure_errors)
 
     of_set = sets.select("same", F.col("id").alias("node")).join(components(links), "node", "left").select(
         "same", F.coalesce("component", "node").alias("component"))
