@@ -15,11 +15,15 @@ from supplydesk.llm.tables import read, stored
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a number for each row, and its column.
+    """The documents and a column that tells their rows apart.
 
-    Rows are judged by it, as an id may be missing or repeated.  The numbers
-    are written, so that they stay the same when an executor is lost.
+    That is the id where each row has its own.  Where ids are missing or
+    repeated, rows get numbers, which are written, so that they stay the same
+    when an executor is lost.
     """
+    n, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if n == ids:
+        return docs, "doc_id"
     name = "row_number"
     while name in docs.columns:
         name += "_"
