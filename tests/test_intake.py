@@ -20,8 +20,8 @@ def test_file_requests_files_each_form_once(spark, small_dir):
     assert ids == list(range(top + 1, top + 1 + len(ids)))
     assert all(x[0] == x[1] for x in first)
     [snapshot] = os.listdir(state)
-    runs = os.listdir(os.path.join(state, snapshot, "runs"))
-    assert len(runs) == 1
+    written = os.listdir(os.path.join(state, snapshot, "snapshots"))
+    assert len(written) == 1
 
 
 def test_nightly_rollforward_composition(spark, small_dir):
