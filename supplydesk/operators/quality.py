@@ -116,3 +116,42 @@ def repeat_orders(r: DataFrame, within: int = REPEAT_DAYS) -> DataFrame:
     return (lines.join(per_day, [*key, "day"]).where(later | (F.col("gap") <= within))
             .select("id", F.when(later, F.col("first")).otherwise(F.col("before")).alias("repeats_id"),
                     F.when(later, F.lit(0)).otherwise(F.col("gap")).alias("days_since")))
+
+
+# Fields that ``repair_requests`` can change.
+REPAIRED_FIELDS = ("group_id", "executor", "executor_id")
+
+
+def repair_requests(r: DataFrame, u: DataFrame) -> DataFrame:
+    """``r`` with the repaired value of each of ``REPAIRED_FIELDS`` in ``new_<field>``.
+
+    A line without a request becomes its own, and a request without a head line
+    is numbered by its lowest line, so none merge or split.  A line with an
+    assignee's id but no name gets the name.  A name keeps the id if that is one
+    of its accounts, else takes its lowest; any other id is removed.  Accounts
+    are users with a user name; names compare ignoring case and trailing spaces.
+    """
+    headless = (r.where(F.col("group_id").isNotNull()).groupBy("group_id")
+                .agg(F.min("id").alias("_lowest"), F.max(F.col("id") == F.col("group_id")).alias("_headed"))
+                .where(~F.col("_headed")).select(F.col("group_id").alias("_group"), "_lowest"))
+    accounts = u.where(F.trim("username") != "")
+    by_id = accounts.select(F.col("id").alias("_uid"), F.col("username").alias("_username"))
+    by_name = (accounts.groupBy(name_key(F.col("username")).alias("_name"))
+               .agg(F.collect_set("id").alias("_ids"), F.min("id").alias("_first")))
+    joined = (r.join(headless, F.col("group_id") == F.col("_group"), "left")
+              .join(by_id, F.col("executor_id") == F.col("_uid"), "left")
+              .join(by_name, name_key(F.col("executor")) == F.col("_name"), "left"))
+    unnamed = F.trim(F.coalesce("executor", F.lit(""))).isin("", "0") & F.col("_uid").isNotNull()
+    own = F.coalesce(F.array_contains("_ids", F.col("executor_id")), F.lit(False))
+    return joined.select(
+        *r.columns, F.coalesce("_lowest", "group_id", "id").alias("new_group_id"),
+        F.when(unnamed, F.col("_username")).otherwise(F.col("executor")).alias("new_executor"),
+        F.when(unnamed | own, F.col("executor_id")).otherwise(F.col("_first")).alias("new_executor_id"))
+
+
+def repairs(repaired: DataFrame) -> DataFrame:
+    """One row per line and changed field, with both values as text."""
+    changes = [F.when(~F.col(f).eqNullSafe(F.col(f"new_{f}")), F.struct(
+        F.lit(f).alias("field"), F.col(f).cast("string").alias("old_value"), F.col(f"new_{f}").cast("string").alias("new_value")))
+        for f in REPAIRED_FIELDS]
+    return repaired.select("id", F.explode(F.filter(F.array(*changes), lambda c: c.isNotNull())).alias("c")).select("id", "c.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplydesk.operators import quality as Q
 from supplydesk.plans.descent import Snapshot
@@ -53,3 +54,15 @@ SELECT c.field, spelling, n, b.t AS canonical FROM c JOIN b ON b.field = c.field
 def repeat_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that order an item again for the same well within a week, with the line they repeat."""
     return Q.repeat_orders(load_table(spark, tables_dir, "requests"))
+
+
+def repair_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a requests snapshot in which every request has a head line and assignees' names and ids
+    agree, so that no line drops out of the queues; returns every changed value."""
+    r, u = load_table(spark, tables_dir, "requests"), load_table(spark, tables_dir, "users")
+    target = sinks.output_dir(spark, "repair_requests", out_dir)
+    repaired = Q.repair_requests(r, u)
+    sinks.write_parquet(Q.repairs(repaired), f"{target}/repairs")
+    mended = repaired.select(*[F.col(f"new_{c}").alias(c) if c in Q.REPAIRED_FIELDS else F.col(c) for c in r.columns])
+    Snapshot(spark, r).write_next(mended, target, "repair_requests")
+    return spark.read.parquet(f"{target}/repairs")
