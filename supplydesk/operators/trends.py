@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplydesk.functions import days
 from supplydesk.functions.statuses import CANCELLED, is_in
 from supplydesk.functions.text import NO_EXECUTOR, executor_label, spelling_key
+from supplydesk.operators.numbering import number_within_groups
 from supplydesk.settings import OVERDUE_DAYS
 
 # Statuses of lines whose work is done.
@@ -72,6 +73,12 @@ def backlog_by_day(r: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.sum(n["over"]).over(so_far).alias("waiting_over10"))
 
 
+def shop_of(ceh_krs: Column) -> Column:
+    """The workover shop, whatever its spelling; a dash for lines without one."""
+    key = spelling_key(ceh_krs)
+    return F.when(key.isNull() | (key == ""), F.lit(NO_EXECUTOR)).otherwise(key)
+
+
 def demand_forecast(r: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Lines that each workover shop will file per week, with a test on the last four weeks.
 
@@ -84,10 +91,8 @@ def demand_forecast(r: DataFrame, as_of: dt.datetime) -> DataFrame:
     """
     now = as_of.date() - dt.timedelta(days=as_of.weekday())
     test = now - dt.timedelta(weeks=TEST_WEEKS)
-    key = spelling_key(F.col("ceh_krs"))
-    shop = F.when(key.isNull() | (key == ""), F.lit(NO_EXECUTOR)).otherwise(key)
     weekly = (r.where(F.col("date_submitted") < F.lit(now))
-              .select(shop.alias("shop"), F.to_date(F.date_trunc("week", "date_submitted")).alias("week_start"))
+              .select(shop_of(F.col("ceh_krs")).alias("shop"), F.to_date(F.date_trunc("week", "date_submitted")).alias("week_start"))
               .groupBy("shop", "week_start").agg(F.count(F.lit(1)).alias("n")))
 
     middle = (HISTORY_WEEKS - 1) / 2
@@ -118,3 +123,32 @@ def demand_forecast(r: DataFrame, as_of: dt.datetime) -> DataFrame:
             .join(weekly, ["shop", "week_start"], "left")
             .select("shop", "week_start", "forecast",
                     F.when(F.col("week_start") < F.lit(now), F.coalesce("n", F.lit(0))).alias("actual")))
+
+
+def _seconds(at: Column) -> Column:
+    """Wall-clock seconds since 1970, without any time zone."""
+    return (F.datediff(at, F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + F.hour(at) * 3600 + F.minute(at) * 60
+            + F.second(at))
+
+
+def status_waits(r: DataFrame, history: DataFrame) -> DataFrame:
+    """How long lines stayed in each status before they moved on, per workover shop.
+
+    ``history`` is that of ``status_history``.  A line that was new at its first
+    change has been so since the start of its filing day.  Stays that have not
+    ended, or end before they begin, don't count.  ``p50_hours`` and ``p90_hours``
+    are the stays at half and nine tenths of their number, shortest first.
+    """
+    lines = r.select("id", shop_of(F.col("ceh_krs")).alias("shop"), F.col("date_submitted").cast("timestamp_ntz").alias("filed"))
+    rows = history.select("id", "seq", "change_no", "old_status", "new_status", "at", "until_at").join(lines, "id")
+    stay = lambda status, start, end: F.struct(status.alias("status"), (_seconds(end) - _seconds(start)).alias("seconds"))
+    first = (F.col("change_no") == 1) & (F.col("old_status") == "new")
+    stays = (rows.select("shop", "id", "seq", F.explode(F.array(
+        stay(F.col("new_status"), F.col("at"), F.col("until_at")), F.when(first, stay(F.lit("new"), F.col("filed"), F.col("at"))))).alias("s"))
+        .select("shop", "id", "seq", "s.*").where("seconds >= 0"))
+    ranked = number_within_groups(stays, ["shop", "status"], [F.asc("seconds"), F.asc("id"), F.asc("seq")], "place")
+    counts = ranked.groupBy("shop", "status").agg(F.count(F.lit(1)).alias("stays")).select(
+        F.col("shop").alias("_shop"), F.col("status").alias("_status"), "stays")
+    at = lambda tenths: F.max(F.when(F.col("place") == F.floor((F.col("stays") * tenths + 9) / 10), F.col("seconds") / 3600))
+    return (ranked.join(counts, (F.col("shop") == F.col("_shop")) & F.col("status").eqNullSafe(F.col("_status")))
+            .groupBy("shop", "status").agg(F.first("stays").alias("stays"), at(5).alias("p50_hours"), at(9).alias("p90_hours")))

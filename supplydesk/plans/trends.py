@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplydesk import settings
 from supplydesk.operators import trends as T
+from supplydesk.plans.changes import status_history
 from supplydesk.plans.sql_common import EXECUTOR_LABEL, REQUESTS_WITH_DAYS_CTE
 from supplydesk.sources.tables import load_table
 
@@ -43,3 +44,8 @@ FROM d JOIN g ON s <= day GROUP BY day"""
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected lines per shop for the coming four weeks, and for the last four with their actual count."""
     return T.demand_forecast(load_table(spark, tables_dir, "requests"), settings.as_of(spark))
+
+
+def status_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where requests get stuck: stays in each status per shop, with their median and 90th percentile."""
+    return T.status_waits(load_table(spark, tables_dir, "requests"), status_history(spark, tables_dir))
