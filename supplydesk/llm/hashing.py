@@ -16,8 +16,8 @@ import hashlib
 
 import numpy as np
 
-#: Longest span that is hashed by running sums alone.
-LONG_SPAN = 64
+#: Longest span that is hashed by running sums alone; look-alikes begin at about 1,000 symbols.
+LONG_SPAN = 256
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
