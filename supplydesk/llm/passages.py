@@ -38,8 +38,10 @@ from supplydesk.llm.tables import small_batches, stored, with_last
 LENGTH = 100
 #: Bytes of an anchor.
 ANCHOR = 24
-#: Bytes of segments that are transformed together, about.  Larger groups are split.
+#: Bytes of segments with the same anchor, at most.  Larger groups are split.
 BLOCK_BYTES = 1 << 20
+#: Bytes of small groups that are transformed together, about; so few that they stay in the processor's cache.
+TOGETHER_BYTES = 1 << 18
 
 
 def segments(text: np.ndarray, ends: np.ndarray, length: int = LENGTH,
@@ -81,9 +83,13 @@ def sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     known = 7
     while known < depth:
         rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-        rank = (rank << np.uint64(32)) | np.roll(rank, -known)
-        known *= 2
-    return np.argsort(rank, kind="stable")
+        if len(rank) < 1 << 21:  # three ranks fit into one number
+            rank = (rank << np.uint64(42)) | (np.roll(rank, -known) << np.uint64(21)) | np.roll(rank, -2 * known)
+            known *= 3
+        else:
+            rank = (rank << np.uint64(32)) | np.roll(rank, -known)
+            known *= 2
+    return np.argsort(rank)
 
 
 def window_ends(symbols: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
@@ -96,13 +102,16 @@ def window_ends(symbols: np.ndarray, suffixes: np.ndarray, length: int) -> np.nd
     parted = np.zeros(n + 1, bool)
     parted[[0, n]] = True
     low, high = np.array([0]), np.array([n])
+    reached, owners = np.zeros(n, bool), np.empty(n, np.int32)
     for _ in range(length):
         size = high - low
-        inside = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-        image, owner = before[inside], np.repeat(np.arange(len(size)), size)
-        order = np.argsort(image)
-        image, owner = image[order], owner[order]
-        cut = np.flatnonzero((np.diff(image) != 1) | (np.diff(owner) != 0) | (np.diff(head[image].astype(np.int32)) != 0))
+        image = before[np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        # No two images are the same, so marking their places sorts them.
+        reached[image], owners[image] = True, np.repeat(np.arange(len(size), dtype=np.int32), size)
+        image = np.flatnonzero(reached)
+        reached[image] = False
+        owner, symbol = owners[image], head[image]
+        cut = np.flatnonzero((image[1:] != image[:-1] + 1) | (owner[1:] != owner[:-1]) | (symbol[1:] != symbol[:-1]))
         low, high = image[np.append(0, cut + 1)], image[np.append(cut, len(image) - 1)] + 1
         new = ~parted[high]
         low, high = low[new], high[new]
@@ -249,7 +258,7 @@ def _transform(cuts: DataFrame, length: int) -> DataFrame:
         rest = None
         for table, final in with_last(batches):
             table = table if rest is None else pa.concat_tables([rest, table])
-            if not final and table["raw"].nbytes < BLOCK_BYTES:
+            if not final and table["raw"].nbytes < TOGETHER_BYTES:
                 rest = table
                 continue
             anchor = table["anchor"].to_numpy()
