@@ -24,6 +24,8 @@ ORDER = 4
 SMOOTHING = 2.0
 #: One decided address text in so many is left out of the models and sets the threshold.
 HELD_OUT = 5
+#: Weights that are sent to every task, at most (about 50 bytes each), and rows that share a gram in one task, about.
+BROADCAST_ROWS, GRAM_ROWS = 500_000, 1_000_000
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -56,17 +58,44 @@ def _grams(texts: DataFrame) -> DataFrame:
 
 
 def _weights(grams: DataFrame) -> DataFrame:
-    """For each gram, how much better the accepted model predicts its last character."""
-    counts = grams.groupBy("gram").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
-    logs = []
-    for side in ("allowed", "blocked"):
-        chance = F.lit(1 / 64)
-        for order in range(1, ORDER + 1):
-            seen = F.sum(side).over(Window.partitionBy(F.substring("gram", ORDER + 1 - order, order + 1)))
-            context = F.sum(side).over(Window.partitionBy(F.substring("gram", ORDER + 1 - order, order)))
-            chance = (seen + SMOOTHING * chance) / (context + SMOOTHING)
-        logs.append(F.log(chance))
-    return counts.select("gram", (logs[0] - logs[1]).alias("weight"))
+    """For each gram, how much better the accepted model predicts its last character, and how often it occurs.
+
+    Shorter grams are counted from the longer ones.  At each length, a context
+    and a shorter gram belong to no more rows than there are characters.
+    """
+    counts = [F.sum(c).alias(c) for c in ("allowed", "blocked", "times")]
+    levels = [stored(grams.withColumn("times", F.lit(1)).groupBy("gram").agg(*counts), "grams")]
+    for size in range(ORDER, 1, -1):
+        levels.append(levels[-1].groupBy(F.substring("gram", 2, size).alias("gram")).agg(*counts))
+    known = None
+    for size, level in zip(range(2, ORDER + 2), reversed(levels)):
+        if known is None:
+            level = level.withColumns({"if_allowed": F.lit(1 / 64), "if_blocked": F.lit(1 / 64)})
+        else:
+            level = level.withColumn("rest", F.substring("gram", 2, size - 1)).join(known.drop("times"), "rest")
+        context = Window.partitionBy(F.substring("gram", 1, size - 1))
+        chance = lambda side: (F.col(side) + SMOOTHING * F.col(f"if_{side}")) / (F.sum(side).over(context) + SMOOTHING)
+        level = level.select("gram", "times", chance("allowed").alias("if_allowed"), chance("blocked").alias("if_blocked"))
+        known = level.withColumnRenamed("gram", "rest")
+    return stored(level.select("gram", "times", (F.log("if_allowed") - F.log("if_blocked")).alias("weight")), "weights")
+
+
+def _scores(grams: DataFrame, weights: DataFrame, broadcast_rows: int) -> DataFrame:
+    """The mean weight of each address: ``n`` and ``score``.
+
+    Up to ``broadcast_rows`` weights are sent to every task.  More are joined by
+    gram; then each weight is copied so often that no copy of the most frequent
+    gram, such as the common beginning of addresses, meets more than ``GRAM_ROWS`` rows.
+    """
+    size = weights.agg(F.count("*").alias("rows"), F.coalesce(F.max("times"), F.lit(0)).alias("most")).first()
+    weights, grams = weights.select("gram", "weight"), grams.select("n", "gram")
+    if size.rows <= broadcast_rows:
+        weighed = grams.join(F.broadcast(weights), "gram")
+    else:
+        copies = size.most // GRAM_ROWS + 1
+        weights = weights.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        weighed = grams.withColumn("copy", F.pmod(F.xxhash64("n"), F.lit(copies)).cast("int")).join(weights, ["gram", "copy"])
+    return weighed.groupBy("n").agg(F.avg("weight").alias("score"))
 
 
 def _threshold(scored: DataFrame) -> float:
@@ -74,7 +103,8 @@ def _threshold(scored: DataFrame) -> float:
 
     Scores are counted in steps of 0.01, so the driver gets a bounded histogram.
     """
-    steps = (scored.where("held_out").groupBy(F.round(F.greatest(F.least("score", F.lit(20)), F.lit(-20)), 2).alias("s"))
+    decided = scored.where("held_out and all_allowed + all_blocked > 0")
+    steps = (decided.groupBy(F.round(F.greatest(F.least("score", F.lit(20)), F.lit(-20)), 2).alias("s"))
              .agg(F.sum("all_allowed").alias("a"), F.sum("all_blocked").alias("b")).orderBy("s").collect())
     allowed, blocked = sum(r.a for r in steps), sum(r.b for r in steps)
     if not allowed or not blocked:
@@ -88,7 +118,8 @@ def _threshold(scored: DataFrame) -> float:
     return threshold
 
 
-def judge_urls(df: DataFrame, id_col: str, url_col: str, rules: dict[str, str]) -> DataFrame:
+def judge_urls(df: DataFrame, id_col: str, url_col: str, rules: dict[str, str],
+               broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Judge every address: ``id_col``, ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     ``rules`` maps ``host/path`` texts to ``allow`` or ``block``; the longest
@@ -110,10 +141,10 @@ def judge_urls(df: DataFrame, id_col: str, url_col: str, rules: dict[str, str])
         F.count(F.when(F.col("ruled") == ALLOW, 1)).alias("all_allowed"),
         F.count(F.when(F.col("ruled") == BLOCK, 1)).alias("all_blocked")).withColumn("held_out", held_out)
     texts = stored(texts.withColumn("allowed", F.when(F.col("held_out"), 0).otherwise(F.col("all_allowed")))
-                   .withColumn("blocked", F.when(F.col("held_out"), 0).otherwise(F.col("all_blocked"))), "addresses")
+                   .withColumn("blocked", F.when(F.col("held_out"), 0).otherwise(F.col("all_blocked")))
+                   .withColumn("n", F.monotonically_increasing_id()), "addresses")
     grams = _grams(texts)
-    scored = stored(grams.join(_weights(grams), "gram").groupBy("address", "held_out", "all_allowed", "all_blocked")
-                    .agg(F.avg("weight").alias("score")), "scores")
+    scored = stored(texts.join(_scores(grams, _weights(grams), broadcast_rows), "n"), "scores")
     learned = F.when(F.col("score") >= _threshold(scored), ALLOW).otherwise(BLOCK)
     return pages.join(scored.select("address", "score"), "address", "left").select(
         F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), "score")
