@@ -155,20 +155,17 @@ def _effects(expanded: DataFrame) -> DataFrame:
     )
 
 
-def expand_to_lines(changes: DataFrame, r: DataFrame, u: DataFrame) -> DataFrame:
-    """One row per (action, line it acts on), with the user look-ups the action needs.
+def lines_hit(acts: DataFrame, r: DataFrame) -> DataFrame:
+    """One row per (action, line it acts on): the action, ``line_id`` and the line's stored state (``_s_...``).
 
     Line actions hit their target line if it exists.  ``confirm_group`` hits
     every line of the target line's group (just the target if it has no
     group); ``cancel_group`` the lines whose group or id equals the target,
-    each once; ``delete_group`` the lines of the target group.  Status
-    actions without a status alter nothing and are dropped.
+    each once; ``delete_group`` the lines of the target group.
 
     Actions that hit only their target take it from a join by id.  Only group
-    actions reach the join by group.  Each hit carries its line's stored state
-    columns, which the fold starts from.
+    actions reach the join by group.
     """
-    acts = changes.where(~(F.col("kind").isin(*STATUS_KINDS) & F.col("status").isNull()))
     state = [F.col(c).alias(f"_s_{c}") for c in STATE_COLUMNS]
     kind, target, group = F.col("kind"), F.col("target_id"), F.col("_t_group")
     by_id = r.select(F.col("id").alias("line_id"), F.col("group_id").alias("_t_group"), *state)
@@ -185,7 +182,17 @@ def expand_to_lines(changes: DataFrame, r: DataFrame, u: DataFrame) -> DataFrame
                .select(*acts.columns, group.alias("_group")))
     by_group = r.select(F.col("id").alias("line_id"), F.col("group_id").alias("_group"), *state)
     grouped = by_target.unionByName(by_line).join(by_group, "_group").select(*hit_columns)
-    hits = single.unionByName(grouped)
+    return single.unionByName(grouped)
+
+
+def expand_to_lines(changes: DataFrame, r: DataFrame, u: DataFrame) -> DataFrame:
+    """What each action does to each line it hits, with the user look-ups it needs.
+
+    Status actions without a status alter nothing and are dropped.  Each row
+    carries its line's stored state columns, which the fold starts from.
+    """
+    kind = F.col("kind")
+    hits = lines_hit(changes.where(~(kind.isin(*STATUS_KINDS) & F.col("status").isNull())), r)
     names = u.groupBy("id").agg(F.min("username").alias("id_name"))
     uids = u.groupBy("username").agg(F.min("id").alias("actor_uid"))
     # Only assignments by id need a name; the others get keys of their own, so they don't meet in one task.

@@ -33,6 +33,11 @@ COMMENTS = _struct(
     ("id", L), ("position_id", L), ("username", S), ("comment", S), ("created_at", TS),
 )
 
+# Comments as posted, not yet in ``comments``.
+NEW_COMMENTS = _struct(
+    ("seq", L), ("at", TS), ("position_id", L), ("username", S), ("comment", S),
+)
+
 NOTIFICATIONS = _struct(
     ("id", L), ("username", S), ("message", S), ("link", S), ("is_read", B), ("created_at", TS),
 )
@@ -73,6 +78,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "requests": REQUESTS,
     "users": USERS,
     "comments": COMMENTS,
+    "new_comments": NEW_COMMENTS,
     "notifications": NOTIFICATIONS,
     "request_changes": REQUEST_CHANGES,
     "submissions": SUBMISSIONS,
