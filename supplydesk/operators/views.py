@@ -272,20 +272,24 @@ def viewer_lists(r: DataFrame, u: DataFrame, as_of: dt.datetime, page_size: int
     """
     from supplydesk.operators.lines import with_age_flags
     from supplydesk.operators.numbering import number_within_groups
-    shared = {"technologist": "waiting_technologist", "chief": "chief"}
     names = (u.where((F.col("role") == "executor") & (F.trim("username") != ""))
-             .select(F.lit("executor").alias("role"), "username", name_key(F.col("username")).alias("_name")).distinct())
-    own = name_key(F.col("executor"))
-    cols = ["role", "username", "id", "date_submitted"]
-    listed = r.where(list_predicate(as_of, role="executor")).join(names, own == F.col("_name")).select(*cols)
-    counts = (r.where(count_predicate(as_of, role="executor")).groupBy(own.alias("_name"))
-              .agg(F.count(F.lit(1)).alias("total_count")).join(names, "_name")
-              .select("role", "username", "total_count"))
-    for role, view in shared.items():
-        labels = [F.lit(role).alias("role"), F.lit("").alias("username")]
-        listed = listed.unionByName(r.where(list_rules(as_of)[view]).select(*labels, "id", "date_submitted"))
-        counts = counts.unionByName(r.where(count_rules(as_of)[view]).agg(
-            F.count(F.lit(1)).alias("total_count")).select(*labels, "total_count"))
+             .groupBy(name_key(F.col("username")).alias("_name")).agg(F.collect_set("username").alias("_names")))
+    # Lines without an executor get keys of their own, so they don't meet in one task.
+    own = name_key(F.when(F.col("executor") != "", F.col("executor")))
+    lines = r.join(names, F.coalesce(own, F.concat(F.lit("line "), F.col("id"))) == F.col("_name"), "left")
+
+    def lists(of_executor: Column, rules: dict[str, Column]) -> Column:
+        """The lists that a line is in, by one set of rules."""
+        entry = lambda role, name: F.struct(F.lit(role).alias("role"), name.alias("username"))
+        shared = [F.when(rules[view], entry(role, F.lit("")))
+                  for role, view in (("technologist", "waiting_technologist"), ("chief", "chief"))]
+        executors = F.when(of_executor, F.transform("_names", lambda name: entry("executor", name)))
+        return F.explode(F.concat(F.coalesce(executors, F.array()), F.array_compact(F.array(*shared)))).alias("list")
+
+    listed = lines.select("id", "date_submitted", lists(list_predicate(as_of, role="executor"), list_rules(as_of))).select(
+        "list.*", "id", "date_submitted")
+    counts = (lines.select(lists(count_predicate(as_of, role="executor"), count_rules(as_of)))
+              .groupBy("list.role", "list.username").agg(F.count(F.lit(1)).alias("total_count")))
     numbered = number_within_groups(listed, ["role", "username"], [F.desc("id")], "row_no")
     total = F.coalesce("total_count", F.lit(0))
     return with_age_flags(numbered, as_of, "cumulative").join(counts, ["role", "username"], "left").select(
