@@ -1,4 +1,4 @@
-"""Plan checks over every job: no Python UDF, no cartesian product."""
+"""Plan checks over many jobs: no Python UDF, no cartesian product."""
 
 import importlib
 
@@ -8,13 +8,14 @@ JOB_MODULES = {
     "analytics": ["day_counts", "outcome_summary", "online_analytics", "dashboard_breakdown",
                   "drill_dimension", "top_executors", "turnaround_percentiles"],
     "lists": ["list_view_rows", "count_requests", "request_list_page", "search_rows",
-              "field_filters", "localize_list"],
+              "request_list_page_for_viewer", "field_filters", "localize_list"],
     "queues": ["intake_queue", "technologist_pending", "dispatcher_queue", "urgent_requests",
                "executor_workload_board", "executor_names", "lines_by_group"],
     "report": ["report_rows", "report_summary"],
     "inbox": ["inboxes", "unread_counts", "comment_threads"],
     "changes": ["replay_changes", "screen_changes", "fan_out_notifications"],
     "intake": ["normalize_submissions"],
+    "planning": ["supply_plan", "stalled_requests", "suggest_executors"],
 }
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
              "BroadcastNestedLoopJoin")
