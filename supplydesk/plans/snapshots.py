@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplydesk.functions.bitmaps import split_by_numbers
 from supplydesk.sources import sinks
 from supplydesk.sources.schemas import SNAPSHOT_TABLES
 from supplydesk.sources.tables import load_table
@@ -17,17 +18,16 @@ def split_bad_keys(df: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame
 
     Every copy of a repeated key is quarantined.  Key counts are a map-side
     aggregate, so one key repeated very often costs one row per task; only
-    the repeated keys are joined back.
+    rows that may have a repeated key are shuffled for the join with these.
     """
     repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(key, F.lit(True).alias("_dup")))
-    marked = df.join(repeated, key, "left")
-    reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
-              .when(F.col("_dup"), F.lit("repeated_key")))
-    marked = marked.withColumn("_reason", reason).drop("_dup")
-    good = marked.where(F.col("_reason").isNull()).drop("_reason")
-    bad = marked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return good.select(*df.columns), bad.select(*df.columns, "reason")
+    suspects, others = split_by_numbers(df, {key: repeated.select(key)})
+    marked = suspects.join(repeated, key, "left")
+    good = others.where(F.col(key).isNotNull()).unionByName(marked.where(F.col("_dup").isNull()).select(*df.columns))
+    bad = (others.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
+           .unionByName(marked.where("_dup").withColumn("reason", F.lit("repeated_key")).drop("_dup")))
+    return good, bad.select(*df.columns, "reason")
 
 
 def write_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
