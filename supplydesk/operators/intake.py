@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplydesk.functions.bitmaps import split_by_numbers
 from supplydesk.functions.dates import (parse_edit_time, parse_form_time, parse_iso_date,
                                         parse_ru_date)
 from supplydesk.functions.text import form_trim
@@ -124,6 +125,13 @@ def update_headers(r: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame
     group's lowest-id line also gets type and description.  Returns
     ``(snapshot, edited_lines, skipped_edits)``.
     """
+    named, others = split_by_numbers(r, {"group_id": edits.select("group_id")})
+    changed, edited, skipped = update_headers_of(named, edits)
+    return others.unionByName(changed), edited, skipped
+
+
+def update_headers_of(r: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``update_headers`` for lines that are mostly edited: all of them take part in the join."""
     e = latest_edits(edits, "group_id")
     typed = e.select(
         F.col("group_id").alias("_g"),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplydesk.functions.bitmaps import PLACES, split_by_numbers
+from supplydesk.operators import intake as I
 from supplydesk.plans.snapshots import split_bad_keys
 from supplydesk.sources.schemas import REQUESTS
 
@@ -61,3 +62,12 @@ def test_load_shuffles_only_repeated_keys(spark):
     rows, shuffled = shuffled_bytes(good)
     assert len(rows) == LINES - 1 and shuffled < WIDE / 4
     assert [(x["id"], x["reason"]) for x in bad.collect()] == [(7, "repeated_key")] * 2
+
+
+def test_header_edits_shuffle_only_edited_requests(spark):
+    edit = spark.createDataFrame([(1, 7, "1")], "seq long, group_id long, shift string")
+    names = ("date_submitted", *I.FORM_TEXT_FIELDS, "required_date", "required_time", "type", "description")
+    edits = edit.select("*", *[F.lit("").alias(c) for c in names if c != "shift"])
+    rows, shuffled = shuffled_bytes(I.update_headers(snapshot(spark), edits)[0])
+    assert len(rows) == LINES and shuffled < WIDE / 4
+    assert [x["id"] for x in rows if x["shift"] == "1"] == [7]
