@@ -175,7 +175,8 @@ def screen_patches(r: DataFrame, patches: DataFrame,
                      F.date_format(parse_ru_date(value), "yyyy-MM-dd"))
               .when(field == "required_time", parse_edit_time(value))
               .otherwise(value))
-    known = r.select("id", F.lit(True).alias("_known"))
+    named, _ = split_by_numbers(r.select("id"), {"id": patches.select("id")})
+    known = named.withColumn("_known", F.lit(True))
     checked = once.join(known, "id", "left").withColumn("stored", stored)
     reason = (F.when(~field.isin(*allowed), F.lit("field_not_editable"))
               .when(value.isNull(), F.lit("null_value"))
@@ -194,6 +195,12 @@ def latest_patches(screened: DataFrame) -> DataFrame:
 
 def patch_fields(r: DataFrame, winners: DataFrame) -> DataFrame:
     """The snapshot with each line's winning patches applied (dates and times typed)."""
+    patched, others = split_by_numbers(r, {"id": winners.select("id")})
+    return others.unionByName(patch_fields_of(patched, winners))
+
+
+def patch_fields_of(r: DataFrame, winners: DataFrame) -> DataFrame:
+    """``patch_fields`` for lines that are mostly patched: all of them take part in the join."""
     wide = winners.groupBy("id").agg(*[
         F.max(F.when(F.col("field") == f, F.struct(F.lit(True).alias("set"),
                                                    F.col("value").alias("v")))).alias(f"_p_{f}")

@@ -71,3 +71,10 @@ def test_header_edits_shuffle_only_edited_requests(spark):
     rows, shuffled = shuffled_bytes(I.update_headers(snapshot(spark), edits)[0])
     assert len(rows) == LINES and shuffled < WIDE / 4
     assert [x["id"] for x in rows if x["shift"] == "1"] == [7]
+
+
+def test_patches_shuffle_only_patched_lines(spark):
+    winners = spark.createDataFrame([(7, "kust", "K-1", 1)], "id long, field string, value string, seq long")
+    rows, shuffled = shuffled_bytes(I.patch_fields(snapshot(spark), winners))
+    assert len(rows) == LINES and shuffled < WIDE / 4
+    assert [x["id"] for x in rows if x["kust"] == "K-1"] == [7]
