@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplydesk.functions.bitmaps import split_by_numbers
 from supplydesk.functions.statuses import CANCELLED, is_in
 from supplydesk.functions.text import form_trim, name_key, spelling_key
 
@@ -138,7 +139,10 @@ def repair_requests(r: DataFrame, u: DataFrame) -> DataFrame:
     by_id = accounts.select(F.col("id").alias("_uid"), F.col("username").alias("_username"))
     by_name = (accounts.groupBy(name_key(F.col("username")).alias("_name"))
                .agg(F.collect_set("id").alias("_ids"), F.min("id").alias("_first")))
-    joined = (r.join(headless, F.col("group_id") == F.col("_group"), "left")
+    # Only lines of requests without a head are shuffled to find it.
+    lost, others = split_by_numbers(r, {"group_id": headless.select("_group")})
+    headed = others.withColumn("_lowest", F.lit(None).cast("long"))
+    joined = (lost.join(headless, F.col("group_id") == F.col("_group"), "left").drop("_group").unionByName(headed)
               .join(by_id, F.col("executor_id") == F.col("_uid"), "left")
               .join(by_name, name_key(F.col("executor")) == F.col("_name"), "left"))
     unnamed = F.trim(F.coalesce("executor", F.lit(""))).isin("", "0") & F.col("_uid").isNotNull()

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from supplydesk.functions.bitmaps import PLACES, split_by_numbers
 from supplydesk.operators import intake as I
+from supplydesk.operators import quality as Q
 from supplydesk.plans.snapshots import split_bad_keys
 from supplydesk.sources.schemas import REQUESTS
+from tests.test_desk_rules import users
 
 LINES = 20_000
 #: Bytes of a wide text in all lines together; it hardly compresses.
@@ -78,3 +80,11 @@ def test_patches_shuffle_only_patched_lines(spark):
     rows, shuffled = shuffled_bytes(I.patch_fields(snapshot(spark), winners))
     assert len(rows) == LINES and shuffled < WIDE / 4
     assert [x["id"] for x in rows if x["kust"] == "K-1"] == [7]
+
+
+def test_repairs_shuffle_only_requests_without_head(spark):
+    r = snapshot(spark, group_id=F.expr("if(id = 7, 99999, id)"))
+    repaired = Q.repair_requests(r, users(spark, (1, "ann", "executor")).hint("broadcast"))
+    rows, shuffled = shuffled_bytes(repaired.select("id", "note", "new_group_id"))
+    assert len(rows) == LINES and [x["new_group_id"] for x in rows if x["id"] == 7] == [7]
+    assert shuffled < WIDE / 4
