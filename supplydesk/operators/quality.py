@@ -19,9 +19,8 @@ REPEAT_DAYS = 7
 
 
 def _problems(rules: dict[str, Column]) -> Column:
-    """One value for each rule that holds."""
-    return F.explode(F.filter(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]),
-                              lambda p: p.isNotNull()))
+    """The names of the rules that hold."""
+    return F.filter(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]), lambda p: p.isNotNull())
 
 
 def audit_records(r: DataFrame, u: DataFrame, comments: DataFrame) -> DataFrame:
@@ -39,17 +38,23 @@ def audit_records(r: DataFrame, u: DataFrame, comments: DataFrame) -> DataFrame:
     executor = F.col("executor")
     lines = (r.select("id", "group_id", "executor", "executor_id", "archived", "status", "actual_time",
                       "date_submitted")
-             .join(heads, F.col("group_id") == F.col("_head"), "left")
              .join(names, name_key(executor) == F.col("_name"), "left")
              .join(by_id, F.col("executor_id") == F.col("_uid"), "left"))
-    on_lines = lines.select(_problems({
-        "no_head": F.col("_head").isNull(),
+    judged = lines.select("id", "group_id", _problems({
         "unknown_executor": ~executor.isin("", "0") & F.col("_name").isNull(),
         "executor_conflict": F.col("_id_name") != name_key(F.coalesce(executor, F.lit(""))),
         "hidden_new": F.col("archived") & F.col("status").isin("new", "pending"),
         "fulfilled_early": F.to_date("actual_time") < F.col("date_submitted"),
-    }).alias("problem"), F.lit("requests").alias("table_name"), "id")
-    orphans = comments.join(r.select(F.col("id").alias("position_id")), "position_id", "left_anti").select(
+    }).alias("_found"))
+    # A head line without another problem needs no look-up, and lines without a request have nothing to look up.
+    asking = judged.where("group_id is not null and (id is distinct from group_id or size(_found) > 0)")
+    looked_up = asking.join(heads, F.col("group_id") == F.col("_head"), "left")
+    alone = judged.where("group_id is null").withColumn("_head", F.lit(None).cast("long"))
+    no_head = F.when(F.col("_head").isNull(), F.array(F.lit("no_head"))).otherwise(F.array().cast("array<string>"))
+    on_lines = looked_up.unionByName(alone).select(
+        F.explode(F.concat(no_head, "_found")).alias("problem"), F.lit("requests").alias("table_name"), "id")
+    commented, _ = split_by_numbers(r.select("id"), {"id": comments.select("position_id")})
+    orphans = comments.join(commented.withColumnRenamed("id", "position_id"), "position_id", "left_anti").select(
         F.lit("orphan_comment").alias("problem"), F.lit("comments").alias("table_name"), "id")
     same = Window.partitionBy(name_key(F.col("username")))
     shared = (u.where("username is not null").withColumn("_n", F.count(F.lit(1)).over(same)).where("_n > 1")

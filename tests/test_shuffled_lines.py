@@ -88,3 +88,12 @@ def test_repairs_shuffle_only_requests_without_head(spark):
     rows, shuffled = shuffled_bytes(repaired.select("id", "note", "new_group_id"))
     assert len(rows) == LINES and [x["new_group_id"] for x in rows if x["id"] == 7] == [7]
     assert shuffled < WIDE / 4
+
+
+def test_audit_looks_up_only_lines_that_need_a_head(spark):
+    group = F.expr("CASE WHEN id % 4 = 0 THEN NULL WHEN id = 7 THEN 99999 WHEN id = 9 THEN 5 ELSE id END")
+    r = snapshot(spark, wide="status", group_id=group, archived=F.lit(True))
+    comments = spark.createDataFrame([(1, 7), (2, LINES + 1), (3, None)], "id long, position_id long")
+    rows, shuffled = shuffled_bytes(Q.audit_records(r, users(spark, (1, "ann", "executor")), comments))
+    assert {(x["problem"], x["id"]) for x in rows} == {("no_head", i) for i in (7, *range(4, LINES + 1, 4))} | {("orphan_comment", 2), ("orphan_comment", 3)}
+    assert len(rows) == LINES // 4 + 3 and shuffled < WIDE / 4
