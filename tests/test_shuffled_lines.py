@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplydesk.functions.bitmaps import PLACES, split_by_numbers
+from supplydesk.operators import changes as C
 from supplydesk.operators import intake as I
 from supplydesk.operators import quality as Q
 from supplydesk.plans.snapshots import split_bad_keys
@@ -82,6 +83,13 @@ def test_patches_shuffle_only_patched_lines(spark):
     assert [x["id"] for x in rows if x["kust"] == "K-1"] == [7]
 
 
+def test_actions_shuffle_only_touched_lines(spark):
+    updated = snapshot(spark).where("id = 7").select("id", *C.STATE_COLUMNS).withColumn("status", F.lit("completed"))
+    rows, shuffled = shuffled_bytes(C.apply_to_snapshot(snapshot(spark), updated))
+    assert len(rows) == LINES and shuffled < WIDE / 4
+    assert [x["id"] for x in rows if x["status"] == "completed"] == [7]
+
+
 def test_repairs_shuffle_only_requests_without_head(spark):
     r = snapshot(spark, group_id=F.expr("if(id = 7, 99999, id)"))
     repaired = Q.repair_requests(r, users(spark, (1, "ann", "executor")).hint("broadcast"))
