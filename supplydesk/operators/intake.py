@@ -86,7 +86,7 @@ def group_heads_values(r: DataFrame, groups: DataFrame | None = None) -> DataFra
     """
     if groups is not None:
         keys = groups.select("group_id").where(F.col("group_id").isNotNull()).distinct()
-        r = r.join(keys, "group_id", "left_semi")
+        r = split_by_numbers(r, {"group_id": keys})[0].join(keys, "group_id", "left_semi")
     return (r.where(F.col("group_id").isNotNull()).groupBy("group_id")
             .agg(F.min_by(F.struct(*HEADER_FIELDS), F.col("id")).alias("h"))
             .select("group_id", "h.*"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplydesk.functions.bitmaps import number_bitmaps
+from supplydesk.functions.bitmaps import number_bitmaps, split_by_numbers
 from supplydesk.functions.dates import parse_ru_date
 from supplydesk.functions.text import form_trim
 from supplydesk.operators import changes as C
@@ -285,16 +285,13 @@ def nightly_rollforward(spark: SparkSession, tables_dir: str,
     sinks.write_parquet(added.select(*cols), f"{target}/new_lines/added")
     r2 = r1.unionByName(spark.read.schema(REQUESTS).parquet(f"{target}/new_lines/added"))
 
-    r3, _, skipped_edits = I.update_headers(r2, day["header_edits"])
-    sinks.write_parquet(skipped_edits, f"{target}/rejected/header_edits")
-
     # Edits leave ids alone, so the lines before them tell which ids exist.
     screened = I.screen_patches(r2, day["field_patches"])
     sinks.write_parquet(screened, f"{target}/screened_patches")
     screened = spark.read.parquet(f"{target}/screened_patches")
     sinks.write_parquet(screened.where(F.col("reason").isNotNull()), f"{target}/rejected/patches")
     sinks.write_parquet(I.latest_patches(screened), f"{target}/applied_patches")
-    r4 = I.patch_fields(r3, spark.read.parquet(f"{target}/applied_patches"))
+    patches = spark.read.parquet(f"{target}/applied_patches")
 
     actions = C.screen_changes(C.normalize_changes(day["request_changes"]), u)
     sinks.write_parquet(actions.where(~F.col("accepted")).drop("accepted"),
@@ -303,6 +300,13 @@ def nightly_rollforward(spark: SparkSession, tables_dir: str,
     sinks.write_parquet(C.fold_effects(C.expand_to_lines(accepted, r0, u)),
                         f"{target}/action_results")
     updated = spark.read.parquet(f"{target}/action_results")
-    written = snapshot.write_next(C.apply_to_snapshot(r4, updated).select(*cols), target, "nightly_rollforward",
+
+    # Lines that no edit, patch or action concerns go straight into the new snapshot.
+    changing, others = split_by_numbers(r2, {"group_id": day["header_edits"].select("group_id"),
+                                             "id": patches.select("id").unionByName(updated.select("id"))})
+    r3, _, skipped_edits = I.update_headers_of(changing, day["header_edits"])
+    sinks.write_parquet(skipped_edits, f"{target}/rejected/header_edits")
+    changed = C.apply_to_lines(I.patch_fields_of(r3, patches), updated)
+    written = snapshot.write_next(others.unionByName(changed).select(*cols), target, "nightly_rollforward",
                                   {log: number_bitmaps(rows) for log, rows in day.items()})
     return spark.read.parquet(written)

@@ -1,5 +1,7 @@
 """Jobs that change or check a few lines of a large snapshot don't shuffle the others."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +107,9 @@ def test_audit_looks_up_only_lines_that_need_a_head(spark):
     rows, shuffled = shuffled_bytes(Q.audit_records(r, users(spark, (1, "ann", "executor")), comments))
     assert {(x["problem"], x["id"]) for x in rows} == {("no_head", i) for i in (7, *range(4, LINES + 1, 4))} | {("orphan_comment", 2), ("orphan_comment", 3)}
     assert len(rows) == LINES // 4 + 3 and shuffled < WIDE / 4
+
+
+def test_added_lines_shuffle_only_the_requests_they_name(spark):
+    groups = spark.createDataFrame([(7,)], "group_id long")
+    rows, shuffled = shuffled_bytes(I.group_heads_values(snapshot(spark, wide="master"), groups))
+    assert [x["group_id"] for x in rows] == [7] and shuffled < WIDE / 4
