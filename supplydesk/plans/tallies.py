@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplydesk import settings
+from supplydesk.functions.bitmaps import split_by_numbers
 from supplydesk.operators import changes as C
 from supplydesk.operators import tallies as T
 from supplydesk.plans.batches import Batches
@@ -50,6 +51,6 @@ def _changed(r: DataFrame, state: ChangeState, since: int) -> tuple[DataFrame, D
     earlier, now = state.lines_after(since), state.lines()
     if earlier is not None:
         now = now.join(earlier.select("id", "last_seq"), ["id", "last_seq"], "left_anti")
-    stored = r.join(now.select("id"), "id", "left_semi")
-    before = stored if earlier is None else C.apply_to_snapshot(stored, earlier.drop("last_seq"))
-    return before, C.apply_to_snapshot(stored, now.drop("last_seq"))
+    stored = split_by_numbers(r, {"id": now.select("id")})[0].join(now.select("id"), "id", "left_semi")
+    before = stored if earlier is None else C.apply_to_lines(stored, earlier.drop("last_seq"))
+    return before, C.apply_to_lines(stored, now.drop("last_seq"))

@@ -10,6 +10,7 @@ from supplydesk.operators import changes as C
 from supplydesk.operators import intake as I
 from supplydesk.operators import quality as Q
 from supplydesk.plans.snapshots import split_bad_keys
+from supplydesk.plans.tallies import _changed
 from supplydesk.sources.schemas import REQUESTS
 from tests.test_desk_rules import users
 
@@ -113,3 +114,11 @@ def test_added_lines_shuffle_only_the_requests_they_name(spark):
     groups = spark.createDataFrame([(7,)], "group_id long")
     rows, shuffled = shuffled_bytes(I.group_heads_values(snapshot(spark, wide="master"), groups))
     assert [x["group_id"] for x in rows] == [7] and shuffled < WIDE / 4
+
+
+def test_tallies_shuffle_only_changed_lines(spark):
+    now = snapshot(spark).where("id = 7").select("id", *C.STATE_COLUMNS, F.lit(1).cast("long").alias("last_seq"))
+    state = SimpleNamespace(lines_after=lambda n: None, lines=lambda: now)
+    for changed in _changed(snapshot(spark, wide="brigade"), state, 0):
+        rows, shuffled = shuffled_bytes(changed)
+        assert [x["id"] for x in rows] == [7] and shuffled < WIDE / 4
